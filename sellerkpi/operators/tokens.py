@@ -63,7 +63,12 @@ MEASURES = ["tokens", "eu_tokens", "na_tokens", "fe_tokens",
 
 def status_counts(tokens: DataFrame) -> DataFrame:
     """One row per status (true, false): token counts and holder counts."""
-    row = _status_measures(token_holder_pairs(tokens))
+    return status_counts_from_pairs(token_holder_pairs(tokens))
+
+
+def status_counts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`status_counts` from (status, client_id, region, token_rows, auth_rows) rows."""
+    row = _status_measures(pairs)
     per_status = [
         F.struct(F.lit(value).alias("status"),
                  *[F.col(f"{label}_{m}").alias(m) for m in MEASURES])
