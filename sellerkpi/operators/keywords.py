@@ -46,18 +46,23 @@ def keyword_count_histogram(products: DataFrame, keywords: DataFrame) -> DataFra
 
 
 def approx_keywords_per_client(products: DataFrame, keywords: DataFrame,
-                               rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct phrases per client (relative std. error ``rsd``).
-
-    One shuffle keyed by client carrying fixed-size sketches, instead of the
-    (client, phrase) shuffle of the exact count. Exactly 0 for clients without
-    phrases.
+                               lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct phrases per client.
+
+    Apache DataSketches HLL (``hll_sketch_agg``): a small client's sketch is a
+    short list of hashed phrases, so its estimate is exact and its buffer small;
+    a large client's sketch has at most 2^lg_config_k buckets (relative standard
+    error about 0.8% at the default). One shuffle keyed by client carries the
+    partial sketches instead of every distinct (client, phrase) pair. Clients
+    without phrases get exactly 0.
     """
+    sketch = F.hll_sketch_agg("phrase_id", lg_config_k)
     return client_phrases(products, keywords).groupBy("client_id") \
-        .agg(F.approx_count_distinct("phrase_id", rsd).cast("double").alias("keywords"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("keywords"))
 
 
-def approx_avg_keyword(products: DataFrame, keywords: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_avg_keyword(products: DataFrame, keywords: DataFrame,
+                       lg_config_k: int = 14) -> DataFrame:
     """Mean of the per-client estimates of :func:`approx_keywords_per_client`."""
-    return approx_keywords_per_client(products, keywords, rsd) \
+    return approx_keywords_per_client(products, keywords, lg_config_k) \
         .agg(F.avg("keywords").cast("double").alias("avg_keyword"))

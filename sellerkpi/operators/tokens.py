@@ -144,20 +144,26 @@ def token_region_matrix(tokens: DataFrame) -> DataFrame:
     )
 
 
-def approx_token_holders(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per status, HyperLogLog estimates of the holder counts (relative std. error ``rsd``).
-
-    One scan and a single-row aggregate of sketches: no shuffle by client.
+def approx_token_holders(tokens: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per status, HLL sketch estimates of the holder counts.
+
+    Apache DataSketches HLL sketches (``hll_sketch_agg``) with 2^lg_config_k
+    buckets: relative standard error about 1.04 / 2^(lg_config_k / 2), i.e. 0.8%
+    at the default, and exact for small sets, where the sketch keeps a list of
+    hashed items. One scan and a single-row aggregate of compact sketches: no
+    shuffle by client. A pair is keyed by a 64-bit hash of (client_id, region),
+    so the NULL client is a value of its own.
     """
-    pair = F.struct(F.col("client_id"), F.col("region"))
+    pair = F.xxhash64("client_id", "region")
     cols: list[Column] = []
     for label, value in STATUSES:
         of_status = F.col("status") == F.lit(value)
         seen = F.count(F.when(of_status, 1)) > 0
 
         def estimate(cond: Column, name: str) -> Column:
-            est = F.approx_count_distinct(F.when(of_status & cond, pair), rsd)
-            return F.when(seen, est.cast("double")).alias(f"{label}_{name}")
+            sketch = F.hll_sketch_agg(F.when(of_status & cond, pair), lg_config_k)
+            return F.when(seen, F.hll_sketch_estimate(sketch).cast("double")) \
+                .alias(f"{label}_{name}")
 
         cols.append(estimate(F.col("client_id").isNotNull(), "holders"))
         for region in REPORT_REGIONS:

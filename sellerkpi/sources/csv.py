@@ -2,7 +2,8 @@
 
 Fields holding commas, quotes or line breaks are quoted with doubled quotes; an
 empty unquoted field is NULL; timestamps are ISO-8601 text. The text ``NA`` is
-kept as the region code, never read as missing. ``multiLine`` is required for
+kept as the region code, never read as missing, and surrounding spaces are kept
+(the writer would otherwise trim them). ``multiLine`` is required for
 embedded line breaks and makes each file one read task, so large exports should
 arrive as many files.
 """
@@ -13,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# A text that never occurs in the data. Used as the reader's NULL marker, it leaves
+# the parser's own rule in force: an unquoted empty field is NULL and a quoted ""
+# is an empty string.
+NO_NULL_MARKER = "\u0000"
 
 
 def csv_options() -> dict[str, str]:
@@ -21,9 +26,10 @@ def csv_options() -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
-        "nullValue": "",
-        "emptyValue": "",
+        "nullValue": NO_NULL_MARKER,
         "timestampFormat": ISO_TIMESTAMP,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
     }
 
@@ -38,6 +44,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     opts = csv_options()
     (df.write.mode("overwrite")
        .option("header", "true").option("quote", '"').option("escape", '"')
-       .option("nullValue", None).option("emptyValue", '""')
+       .option("nullValue", "").option("emptyValue", '""')
        .option("timestampFormat", opts["timestampFormat"])
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
