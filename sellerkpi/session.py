@@ -40,3 +40,10 @@ def _fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist yet."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)

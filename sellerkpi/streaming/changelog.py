@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerkpi.session import path_exists
+from sellerkpi.session import ensure_dir, path_exists
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,12 @@ def read_current(spark: SparkSession, layout: StreamLayout, name: str, schema: T
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """An append-only stream of the Parquet files arriving under ``path``."""
+    """An append-only stream of the Parquet files arriving under ``path``.
+
+    The landing folder is created when it does not exist yet, so a stream can
+    start before its first file arrives.
+    """
+    ensure_dir(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
