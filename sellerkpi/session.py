@@ -7,6 +7,7 @@ use a fresh folder under the cluster's shared checkpoint directory
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: a local folder is shared by all its executors.
+        folder = tempfile.mkdtemp(prefix="sellerkpi-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
     )
