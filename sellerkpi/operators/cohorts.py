@@ -48,12 +48,33 @@ def recent_sellers(sales: DataFrame) -> DataFrame:
     return positive_latest_sales(sales).select("client_id", "purchase_month").distinct()
 
 
+def _paid_plan_counts(subscriptions: DataFrame) -> DataFrame:
+    """Paid subscription rows per (client_id, plan_id): ``plan_rows``."""
+    return paid_subscriptions(subscriptions).groupBy("client_id", "plan_id") \
+        .agg(F.count(F.lit(1)).alias("plan_rows"))
+
+
+def _started_account_counts(accounts: DataFrame) -> DataFrame:
+    """Started account rows per non-null client: ``started_rows``."""
+    return accounts.where((F.col("profits_started") == F.lit(True))
+                          & F.col("client_id").isNotNull()) \
+        .groupBy("client_id").agg(F.count(F.lit(1)).alias("started_rows"))
+
+
 def started_paid_clients(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Started accounts once per paid subscription of the same non-null client."""
-    started = accounts.where(F.col("profits_started") == F.lit(True)) \
-        .select("client_id", "profits_started")
-    return started.join(paid_subscriptions(subscriptions), "client_id", "inner") \
-        .select("client_id", "profits_started", "plan_id")
+    """Started accounts once per paid subscription of the same non-null client.
+
+    Each (started account row, paid subscription row) pair of a client is one
+    output row. Both sides are counted per key first -- accounts per client,
+    subscriptions per (client, plan) -- and the rows are generated from the
+    products of the counts, so no join pairs up a client's rows.
+    """
+    joined = _paid_plan_counts(subscriptions).join(_started_account_counts(accounts),
+                                                   "client_id", "inner")
+    rows = joined.select("client_id", "plan_id",
+                         (F.col("plan_rows") * F.col("started_rows")).alias("_n"))
+    return repeat_rows(rows, "_n").select("client_id", F.lit(True).alias("profits_started"),
+                                          "plan_id")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -91,16 +112,28 @@ def paid_seller_start_join(sales: DataFrame, subscriptions: DataFrame,
                            accounts: DataFrame) -> DataFrame:
     """The literal merge of paid sellers with started paid clients (NULL matching NULL).
 
-    A seller with k paid subscriptions and c started account rows gives
-    k * max(k * c, 1) rows; this is the row set whose matched share is the
-    profit-start rate.
+    Left rows: each recent seller once per paid subscription row. Right rows:
+    each started account row once per paid subscription row. A seller with k
+    paid subscriptions and c started account rows gives k * max(k * c, 1) rows;
+    their matched share is the profit-start rate. The rows are generated from
+    per-(client, plan) counts joined per client, so the join output is one row
+    per pair of distinct plans, not per pair of rows.
     """
-    left = paid_sellers(sales, subscriptions)
-    right = started_paid_clients(accounts, subscriptions) \
-        .withColumnRenamed("plan_id", "started_plan_id")
-    joined = _null_safe_join(left, right, "left")
-    return joined.select("l.client_id", "l.purchase_month", "l.plan_id",
-                         "r.profits_started", "r.started_plan_id")
+    plans = _paid_plan_counts(subscriptions)
+    sellers = recent_sellers(sales)
+    left = _null_safe_join(sellers, plans, "inner").select(
+        "l.client_id", "l.purchase_month", "r.plan_id", F.col("r.plan_rows").alias("left_rows"))
+    started = _started_account_counts(accounts)
+    right = plans.join(started, "client_id", "inner").select(
+        "client_id", F.col("plan_id").alias("started_plan_id"),
+        (F.col("plan_rows") * F.col("started_rows")).alias("right_rows"))
+    joined = _null_safe_join(left, right, "left").select(
+        "l.client_id", "l.purchase_month", "l.plan_id",
+        F.when(F.col("r.right_rows").isNotNull(), F.lit(True)).alias("profits_started"),
+        "r.started_plan_id",
+        (F.col("l.left_rows") * F.coalesce(F.col("r.right_rows"), F.lit(1))).alias("_n"))
+    return repeat_rows(joined, "_n").select("client_id", "purchase_month", "plan_id",
+                                            "profits_started", "started_plan_id")
 
 
 def paid_client_tokens(subscriptions: DataFrame, tokens: DataFrame,
@@ -137,12 +170,15 @@ def paid_seller_tokens(subscriptions: DataFrame, tokens: DataFrame, accounts: Da
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
 
-    Expands in two steps -- chunks of at most ``chunk`` copies, then copies --
-    so no single array holds more than ``chunk`` elements.
+    Rows first expand into chunks of at most ``chunk`` copies; the chunk rows --
+    about one per input row unless a count is large -- are hash-partitioned on
+    all their columns, so the chunks of one very large count are generated by
+    many tasks, and no array holds more than ``chunk`` elements.
     """
     n = F.col(count_col)
     chunks = df.where(n >= 1).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
+    spread = chunks.repartition(*[F.col(c) for c in chunks.columns])
     size = F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))) \
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))) \
         .drop("_chunk", "_copy")
