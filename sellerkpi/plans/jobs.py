@@ -24,6 +24,7 @@ from sellerkpi.operators.snapshot import user_property_snapshot
 from sellerkpi.operators.tokens import snapshots_from_measures, status_measures
 from sellerkpi.plans.publish import publish_snapshot
 from sellerkpi.session import new_work_dir
+from sellerkpi.sources.quality import parquet_schemas, require_declared_schemas
 from sellerkpi.sources.staging import stage_sources
 from sellerkpi.sources.tables import SourceSet, as_source_set
 
@@ -63,6 +64,21 @@ def _output(spark: SparkSession, output_dir: str | None, database: str | None,
     return output_dir.rstrip("/"), database
 
 
+def checked_sources(spark: SparkSession, sources: SourceSet | str,
+                    names=tuple(schemas.SOURCES)) -> SourceSet:
+    """A SourceSet; for a Parquet folder, after checking the stored schemas of ``names``.
+
+    Reading with a declared schema silently yields NULLs for a missing column, so
+    stored schemas are compared with the declarations first (footers only) and a
+    mismatch stops the job before anything is written.
+    """
+    if isinstance(sources, SourceSet):
+        return sources
+    found = parquet_schemas(spark, sources, names)
+    require_declared_schemas(found, {n: schemas.SOURCES[n] for n in names})
+    return as_source_set(spark, sources)
+
+
 def _token_rows(published: DataFrame, status: str, day) -> DataFrame:
     s = status
     cols = [F.lit(s).alias("snapshot"),
@@ -85,7 +101,7 @@ def run_token_snapshot_job(spark: SparkSession, sources: SourceSet | str, as_of=
     is scanned once. ``on_published(dataset)`` runs after each write. Returns the
     two published rows for the day, read back through the catalog.
     """
-    src = as_source_set(spark, sources)
+    src = checked_sources(spark, sources, ("auth_tokens",))
     day_of = resolve_as_of(as_of)
     out, db = _output(spark, output_dir, database, "token-snapshots")
     measures = status_measures(src.table("auth_tokens")).cache()
@@ -118,7 +134,7 @@ def run_user_property_job(spark: SparkSession, sources: SourceSet | str, as_of=N
     :class:`EmptyCohortError` without writing when a rate is NULL. Returns the
     published row of the day.
     """
-    src = as_source_set(spark, sources)
+    src = checked_sources(spark, sources)
     if staging_dir is not None:
         src = stage_sources(src, staging_dir)
     day_of = resolve_as_of(as_of)

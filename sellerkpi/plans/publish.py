@@ -49,12 +49,22 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def _partition_spec(values: dict) -> str:
+    def lit(v):
+        return f"'{v}'" if not isinstance(v, int) else str(v)
+    return ", ".join(f"`{k}` = {lit(v)}" for k, v in values.items())
+
+
 def register_table(spark: SparkSession, table: str, schema: T.StructType, path: str,
+                   partitions: list[dict] | None = None,
                    partition_columns=PARTITION_COLUMNS) -> None:
-    """Create the external partitioned table if missing and load its partitions.
+    """Create the external partitioned table if missing and register partitions.
 
-    An existing table must point at ``path``; otherwise ``ValueError`` is raised
-    rather than publishing to a table that reads another location.
+    A new table over existing files loads every partition found under ``path``;
+    an existing table gets only ``partitions`` added (or all found ones when
+    ``partitions`` is None). An existing table must point at ``path``; otherwise
+    ``ValueError`` is raised rather than publishing to a table that reads
+    another location.
     """
     if "." in table:
         database = table.split(".")[0]
@@ -63,13 +73,20 @@ def register_table(spark: SparkSession, table: str, schema: T.StructType, path:
         location = _table_location(spark, table)
         if location is not None and not _same_location(location, path):
             raise ValueError(f"table {table} points at {location}, not {path}")
+        created = False
     else:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ", ".join(f"`{c}`" for c in partition_columns)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({columns}) USING parquet "
                   f"PARTITIONED BY ({parts}) LOCATION '{path}'")
-    # Adds partitions found under the location and keeps the ones already registered.
-    spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+        created = True
+    if created or partitions is None:
+        # Adds every partition found under the location; registered ones stay.
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+    else:
+        for values in partitions:
+            spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION "
+                      f"({_partition_spec(values)})")
     spark.catalog.refreshTable(table)
 
 
@@ -86,12 +103,20 @@ def publish_snapshot(df: DataFrame, schema: T.StructType, path: str,
                      table: str | None = None) -> DataFrame:
     """Cast, write (replacing only the snapshot's days), register, and read back.
 
-    Returns every stored row of the dataset, through the catalog when ``table``
-    is given, else by path -- columns in declared order.
+    The cast snapshot is cached while it is written and its partition values are
+    read, so its inputs are computed once. Returns every stored row of the
+    dataset, through the catalog when ``table`` is given, else by path --
+    columns in declared order.
     """
     spark = df.sparkSession
-    write_partitions(cast_to_schema(df, schema), path)
-    if table is None:
-        return read_snapshots(spark, path, schema)
-    register_table(spark, table, schema, path)
+    out = cast_to_schema(df, schema).cache()
+    try:
+        write_partitions(out, path)
+        if table is None:
+            return read_snapshots(spark, path, schema)
+        partitions = [row.asDict() for row in
+                      out.select(*PARTITION_COLUMNS).distinct().collect()]
+    finally:
+        out.unpersist()
+    register_table(spark, table, schema, path, partitions)
     return spark.table(table).select(*schema.fieldNames())

@@ -36,3 +36,31 @@ def test_rerun_replaces_only_its_day(spark):
     files = spark.read.parquet(f"{work}/snap").inputFiles()
     assert files and all(".snappy.parquet" in f for f in files)
     assert set(spark.read.parquet(f"{work}/snap").columns) == {"value", "year", "month", "date"}
+
+
+def test_job_stops_before_writing_when_a_column_is_missing(spark, data_dir):
+    import os
+
+    import pytest
+
+    from sellerkpi.plans.jobs import run_token_snapshot_job
+    from sellerkpi.sources.quality import SchemaMismatch
+
+    work = new_work_dir(spark, "schema-stop")
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.001", "auth_tokens.parquet"))
+    src.drop("status").write.parquet(f"{work}/in/auth_tokens.parquet")
+    with pytest.raises(SchemaMismatch):
+        run_token_snapshot_job(spark, f"{work}/in", "2025-01-10", f"{work}/out")
+    from sellerkpi.session import path_exists
+    assert not path_exists(spark, f"{work}/out/active_mws_tokens")
+
+
+def test_repeat_rows_expands_large_counts(spark):
+    from sellerkpi.operators.cohorts import repeat_rows
+
+    df = spark.createDataFrame([(1, 10_000), (2, 1), (3, 0), (4, 4096), (5, 4097)],
+                               "k int, n long")
+    counts = {r["k"]: r["c"] for r in
+              repeat_rows(df, "n", chunk=4096).groupBy("k").count()
+              .withColumnRenamed("count", "c").collect()}
+    assert counts == {1: 10_000, 2: 1, 4: 4096, 5: 4097}
