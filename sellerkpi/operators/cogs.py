@@ -98,6 +98,27 @@ def seller_cogs_profile(listings: DataFrame, tokens: DataFrame, sales: DataFrame
     )
 
 
+def token_cost_gaps(listings: DataFrame) -> DataFrame:
+    """Per token: active listing rows, and those missing a product or a shipping cost."""
+    return active_listings(listings).groupBy("token_id").agg(
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.count_if(F.col("product_cost").isNull()).alias("missing_product_cost"),
+        F.count_if(F.col("shipping_cost").isNull()).alias("missing_shipping_cost"),
+        F.count_if(F.col("product_cost").isNull() | F.col("shipping_cost").isNull())
+        .alias("zeroed_rows"),
+    )
+
+
+def listing_cogs_gaps(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
+                      subscriptions: DataFrame) -> DataFrame:
+    """Per qualifying client: active listing rows on its tokens, those missing each cost,
+    and those whose cost of goods is zeroed by a missing cost."""
+    pairs = qualifying_token_clients(tokens, sales, subscriptions)
+    return pairs.join(token_cost_gaps(listings), "token_id", "inner").groupBy("client_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ("listing_rows", "missing_product_cost", "missing_shipping_cost", "zeroed_rows")])
+
+
 def bounded_broadcast(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Broadcast hint on ``keys`` only when its row count is checked to be <= ``max_rows``."""
     if keys.count() <= max_rows:

@@ -23,6 +23,18 @@ def paid_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(is_paid_plan("plan_id")).select("client_id", "plan_id")
 
 
+def plan_mix(subscriptions: DataFrame) -> DataFrame:
+    """Per stored plan_id (NULL one group): subscription rows, distinct clients, rows in
+    state 'active', and whether the plan counts as paid -- an audit of the paid test."""
+    return subscriptions.groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("subscription_rows"),
+        F.count_distinct("client_id").alias("clients"),
+        F.sum(F.when(F.col("state") == F.lit("active"), 1).otherwise(0)).cast("bigint")
+        .alias("active_rows"),
+    ).select("plan_id", is_paid_plan("plan_id").alias("paid"), "subscription_rows", "clients",
+             "active_rows")
+
+
 def latest_month(sales: DataFrame) -> Column:
     """The table-wide maximum purchase month, as a lazy scalar subquery."""
     return sales.select(F.max("purchase_month")).scalar()

@@ -30,6 +30,10 @@ def paid_subscriptions(spark, source_dir) -> DataFrame:
     return cohorts.paid_subscriptions(_src(spark, source_dir).table("plan_subscriptions"))
 
 
+def plan_mix(spark, source_dir) -> DataFrame:
+    return cohorts.plan_mix(_src(spark, source_dir).table("plan_subscriptions"))
+
+
 def latest_sales_month(spark, source_dir) -> DataFrame:
     return cohorts.latest_sales_month(_src(spark, source_dir).table("monthly_sales"))
 
@@ -149,6 +153,10 @@ def seller_cogs_profile(spark, source_dir) -> DataFrame:
     return cogs.seller_cogs_profile(*_cogs_inputs(spark, source_dir))
 
 
+def listing_cogs_gaps(spark, source_dir) -> DataFrame:
+    return cogs.listing_cogs_gaps(*_cogs_inputs(spark, source_dir))
+
+
 def sampled_cogs_adoption(spark, source_dir) -> DataFrame:
     return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir))
 
