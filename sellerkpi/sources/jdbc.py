@@ -112,6 +112,25 @@ class SplitPlan:
     num_partitions: int
 
 
+def bounds_query(table: str, column: str) -> str:
+    """SQL returning the minimum and maximum of ``column`` and the row count of ``table``."""
+    return f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n FROM {table}"
+
+
+def discover_split(spark: SparkSession, connection: JdbcConnection, table: str, column: str,
+                   rows_per_partition: int = 1_000_000) -> SplitPlan | None:
+    """A split plan from the key's bounds at the source (one small query, one row back).
+
+    Returns None for an empty table or a NULL-only key; the scan then reads in
+    one range.
+    """
+    row = jdbc_query_scan(spark, connection, bounds_query(table, column)).first()
+    if row is None or row["lo"] is None or row["hi"] is None:
+        return None
+    parts = max(1, min(10_000, -(-int(row["n"]) // rows_per_partition)))
+    return SplitPlan(int(row["lo"]), int(row["hi"]) + 1, parts)
+
+
 def jdbc_sources(spark: SparkSession, connections: Mapping[str, JdbcConnection],
                  tables: Mapping[str, str] | None = None,
                  splits: Mapping[str, SplitPlan] | None = None,

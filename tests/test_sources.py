@@ -96,3 +96,9 @@ def test_source_profile_on_odd_extract(spark, data_dir):
         df = src.table(name)
         assert prof[name]["row_count"] == df.count()
         assert prof[name]["distinct_rows"] == df.distinct().count()
+
+
+def test_bounds_query_text():
+    from sellerkpi.sources.jdbc import bounds_query
+    assert bounds_query("listings", "token_id") == \
+        "SELECT MIN(token_id) AS lo, MAX(token_id) AS hi, COUNT(*) AS n FROM listings"
