@@ -134,43 +134,81 @@ def paid_seller_listings(listings: DataFrame, tokens: DataFrame, sales: DataFram
     return listing_cogs(listings).join(keys, "token_id", "left_semi")
 
 
-def sample_size_for(abs_error: float, z: float) -> int:
-    """Rows needed so a share's estimate is within ``abs_error`` at normal quantile ``z``
-    for the worst case p = 0.5."""
-    return int((z * 0.5 / abs_error) ** 2) + 1
+def _file_stats(rows: DataFrame) -> tuple[int, int, float, float, float, int]:
+    """Per-file qualifying rows y and positive rows x, summed: n, Y, X, Σy², Σx², Σxy.
+
+    One Spark job; only the six sums come back to the driver.
+    """
+    per_file = rows.groupBy(F.input_file_name().alias("_file")).agg(
+        F.count(F.lit(1)).cast("double").alias("y"),
+        F.sum(F.when(F.col("cogs") > 0, 1).otherwise(0)).cast("double").alias("x"))
+    r = per_file.agg(F.count(F.lit(1)), F.sum("y"), F.sum("x"), F.sum(F.col("y") * F.col("y")),
+                     F.sum(F.col("x") * F.col("x")), F.sum(F.col("x") * F.col("y"))).first()
+    return tuple(0 if v is None else v for v in r)
+
+
+def ratio_half_width(n: int, total_files: int, y: float, x: float, yy: float, xx: float,
+                     xy: float, z: float) -> float:
+    """Half-width of the normal confidence interval of the ratio x / y estimated from a
+    simple random sample of n of total_files files (ratio estimator, with the
+    finite-population correction)."""
+    if n >= total_files:
+        return 0.0
+    if n < 2 or y <= 0:
+        return float("inf")
+    r = x / y
+    ss = max(xx - 2 * r * xy + r * r * yy, 0.0) / (n - 1)
+    mean_y = y / n
+    var = (1 - n / total_files) * ss / (n * mean_y * mean_y)
+    return z * var ** 0.5
 
 
 def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
                           subscriptions: DataFrame, abs_error: float = 0.01,
-                          z: float = 2.576, seed: int = 17,
+                          z: float = 2.576, min_files: int = 30, seed: int = 17,
                           max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Estimate cogs_adoption from a row-level Bernoulli sample of qualifying listings.
-
-    Row-level sampling keeps every row's inclusion independent, so a token holding
-    a large share of rows does not bias or widen the estimate. A pilot sample
-    sizes the final fraction so that the sample holds at least the rows needed
-    for ``abs_error`` at confidence ``z`` (2.576 = 99%); when the qualifying rows
-    are fewer than that, every row is used and the result is exact.
+    """Estimate cogs_adoption from a random sample of the listing files.
+
+    Whole files are the sampling units, so only the sampled files are read. Files
+    are drawn at random in growing batches; after each batch the ratio estimate
+    and its confidence interval are computed from per-file totals, which accounts
+    for rows of one token being clustered in some files. Sampling stops once the
+    half-width at normal quantile ``z`` (2.576 = 99%) is within ``abs_error`` and at
+    least ``min_files`` files were read; when every file has been read the result
+    is exact. ``sample_rows`` is the number of qualifying rows used. A listings
+    frame that is not a plain file scan is read whole.
     """
-    need = sample_size_for(abs_error, z)
+    import random
+
+    spark = listings.sparkSession
     keys = bounded_broadcast(qualifying_tokens(tokens, sales, subscriptions), max_broadcast_keys)
-    active = active_listings(listings).select("token_id", cogs().alias("cogs"))
 
-    def estimate(fraction: float) -> DataFrame:
-        rows = active if fraction >= 1.0 else active.sample(fraction=fraction, seed=seed)
-        return rows.join(keys, "token_id", "left_semi").agg(
+    def qualifying(frame: DataFrame) -> DataFrame:
+        return active_listings(frame).select("token_id", cogs().alias("cogs")) \
+            .join(keys, "token_id", "left_semi")
+
+    files = sorted(listings.inputFiles())
+    random.Random(seed).shuffle(files)
+    schema = "cogs_adoption double, sample_rows bigint"
+    if len(files) <= min_files:
+        return qualifying(listings).agg(
             F.try_divide(F.sum(F.when(F.col("cogs") > 0, 1).otherwise(0)).cast("double"),
                          F.count(F.lit(1)).cast("double")).alias("cogs_adoption"),
-            F.count(F.lit(1)).alias("sample_rows"),
-        )
-
-    total = listings.count()
-    fraction = 1.0 if total == 0 else min(1.0, 20.0 * need / total)
-    while fraction < 1.0:
-        pilot_rows = estimate(fraction).select("sample_rows").first()[0]
-        # 1.5x margin over the expected sample size keeps the final sample above `need`.
-        wanted = fraction * 1.5 * need / max(pilot_rows, 1)
-        if pilot_rows >= 1.5 * need:
+            F.count(F.lit(1)).alias("sample_rows"))
+
+    totals = [0, 0.0, 0.0, 0.0, 0.0, 0.0]
+    used = 0
+    step = min_files
+    while used < len(files):
+        batch = files[used:used + step]
+        used += len(batch)
+        stats = _file_stats(qualifying(spark.read.schema(listings.schema).parquet(*batch)))
+        totals = [a + b for a, b in zip(totals, stats)]
+        # Files without qualifying rows still count as sampled units (y = x = 0).
+        n = used
+        if ratio_half_width(n, len(files), *totals[1:], z=z) <= abs_error:
             break
-        fraction = min(1.0, max(wanted, fraction * 4))
-    return estimate(fraction)
+        step = used
+    y, x = totals[1], totals[2]
+    rate = x / y if y > 0 else None
+    return spark.createDataFrame([(rate, int(y))], schema)

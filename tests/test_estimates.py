@@ -66,27 +66,58 @@ def test_sampled_cogs_adoption(src):
     assert abs(row["cogs_adoption"] - exact) <= 0.01
 
 
-def test_sampling_uses_a_fraction_when_rows_are_plentiful(spark):
-    # Made-up listings: one hot token holds most rows; positives are every third row.
-    n = 400_000
-    listings = spark.range(n).select(
-        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).cast("bigint")
-        .alias("token_id"),
-        F.lit("A000000000").alias("asin"),
-        F.when(F.col("id") % 3 == 0, 5.0).otherwise(0.0).alias("product_cost"),
-        F.lit(0.0).alias("shipping_cost"), F.lit(True).alias("is_active"))
-    toks = spark.range(50).select(F.col("id").alias("token_id"), F.lit(7).cast("bigint")
-                                  .alias("client_id"))
-    sales = spark.createDataFrame([(7, "2024-12-01", 10.0)], "client_id bigint, m string, g double") \
-        .select("client_id", F.to_date("m").alias("purchase_month"), F.col("g").alias("gross_sales"))
+def _many_file_listings(spark, positive_rule):
+    """Made-up listings in about 200 files; token 1 holds 70% of rows and fills files of
+    its own, and each other token sits in files of its own too."""
+    from sellerkpi import schemas
+    from sellerkpi.session import new_work_dir
+    from sellerkpi.sources.tables import read_declared
+
+    token = F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50 + 2)
+    made = spark.range(400_000).select(
+        token.cast("bigint").alias("token_id"), F.lit("A000000000").alias("asin"),
+        F.when(positive_rule(token), 5.0).otherwise(0.0).alias("product_cost"),
+        F.lit(0.0).alias("shipping_cost"), F.lit(True).alias("is_active"),
+        F.lit(None).cast("string").alias("sku"), F.lit(None).cast("string").alias("title"),
+        F.lit(None).cast("timestamp").alias("updated_at"), F.xxhash64("id").alias("_spread"))
+    path = new_work_dir(spark, "sample-files")
+    made.repartitionByRange(200, "token_id", "_spread").drop("_spread").write.parquet(path)
+    listings = read_declared(spark, path, schemas.LISTINGS)
+    toks = spark.range(60).select(F.col("id").alias("token_id"),
+                                  F.lit(7).cast("bigint").alias("client_id"))
+    sales = spark.createDataFrame([(7, "2024-12-01", 10.0)],
+                                  "client_id bigint, m string, g double") \
+        .select("client_id", F.to_date("m").alias("purchase_month"),
+                F.col("g").alias("gross_sales"))
     subs = spark.createDataFrame([(7, "Gold")], "client_id bigint, plan_id string")
-    exact = cogs.cogs_adoption(listings, toks, sales, subs).first()[0]
-    row = cogs.sampled_cogs_adoption(listings, toks, sales, subs).first()
-    assert row["sample_rows"] < n
-    assert row["sample_rows"] >= cogs.sample_size_for(0.01, 2.576)
+    return listings, toks, sales, subs
+
+
+def test_sampling_reads_a_fraction_of_many_files(spark):
+    args = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
+    assert len(args[0].inputFiles()) > 100
+    exact = cogs.cogs_adoption(*args).first()[0]
+    row = cogs.sampled_cogs_adoption(*args).first()
+    assert 0 < row["sample_rows"] < 400_000
     assert abs(row["cogs_adoption"] - exact) <= 0.01
 
 
+def test_sampling_reads_everything_when_files_differ_widely(spark):
+    # Shares of 0 or 1 per file: no sample small enough meets the bound.
+    args = _many_file_listings(spark, lambda token: token % 2 == 0)
+    exact = cogs.cogs_adoption(*args).first()[0]
+    row = cogs.sampled_cogs_adoption(*args).first()
+    assert row["sample_rows"] == 400_000
+    assert row["cogs_adoption"] == pytest.approx(exact)
+
+
+def test_ratio_half_width():
+    # Every sampled file has the same share: no spread, so the interval is 0.
+    assert cogs.ratio_half_width(10, 100, 100.0, 50.0, 1000.0, 250.0, 500.0, 2.576) == 0.0
+    assert cogs.ratio_half_width(100, 100, 1.0, 1.0, 1.0, 1.0, 1.0, 2.576) == 0.0
+    assert cogs.ratio_half_width(1, 100, 10.0, 5.0, 100.0, 25.0, 50.0, 2.576) == float("inf")
+
+
 def test_listing_preview_rows_come_from_listings(src):
     listings = src.table("listings")
     preview = sets.preview(listings, 5)
