@@ -5,6 +5,11 @@ changed in batch ``n`` to ``<changes>/batch_id=<n>`` with overwrite mode. A batc
 replayed after a failure recomputes the same rows from the checkpointed state
 and overwrites the same folder, so nothing is counted twice. The current table
 is the latest version of every key.
+
+Compaction (:func:`compact_changelog`) writes the current table as a base at
+``<root>/<name>/base/upto=<n>``; readers take the latest base and only the
+batches after it, so the cost of reading no longer grows with the stream's age.
+Old batch folders can then be removed by a retention job.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ class StreamLayout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}/checkpoint"
 
+    def base(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}/base"
+
 
 def start_changelog(aggregate: DataFrame, layout: StreamLayout, name: str,
                     available_now: bool = True,
@@ -57,22 +65,68 @@ def start_changelog(aggregate: DataFrame, layout: StreamLayout, name: str,
     return writer.start()
 
 
+def _with_long(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
+
+
+def _versions(spark: SparkSession, layout: StreamLayout, name: str,
+              schema: T.StructType) -> DataFrame | None:
+    """Every stored version of every key, with its ``batch_id``: the latest base (if any)
+    as of its batch, plus the change-log batches after it."""
+    changes_dir, base_dir = layout.changes(name), layout.base(name)
+    changes = spark.read.schema(_with_long(schema, "batch_id")).parquet(changes_dir) \
+        if path_exists(spark, changes_dir) else None
+    if not path_exists(spark, base_dir):
+        return changes
+    bases = spark.read.schema(_with_long(schema, "upto")).parquet(base_dir)
+    upto = bases.select(F.max("upto")).scalar()
+    base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    if changes is None:
+        return base
+    return base.unionByName(changes.where(F.col("batch_id") > upto))
+
+
 def read_current(spark: SparkSession, layout: StreamLayout, name: str, schema: T.StructType,
                  keys: Sequence[str]) -> DataFrame:
     """The latest version of every key in change log ``name`` (NULL keys are keys)."""
-    target = layout.changes(name)
-    if not path_exists(spark, target):
+    versions = _versions(spark, layout, name, schema)
+    if versions is None:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(with_batch).parquet(target)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
-        return changes.select(*keys).distinct()
-    latest = changes.groupBy(*keys).agg(
+        return versions.select(*keys).distinct()
+    latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_changelog(spark: SparkSession, layout: StreamLayout, name: str,
+                      schema: T.StructType, keys: Sequence[str]) -> int | None:
+    """Write the current table of change log ``name`` as a new base; return its batch id.
+
+    Safe while the stream runs: the base covers batches up to the last one found
+    at the start, and later batches are read on top of it. Rerunning it rewrites
+    the same base folder. Returns None when nothing has been written yet.
+    """
+    changes_dir = layout.changes(name)
+    if not path_exists(spark, changes_dir):
+        return None
+    upto = spark.read.schema(_with_long(schema, "batch_id")).parquet(changes_dir) \
+        .agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    versions = _versions(spark, layout, name, schema).where(F.col("batch_id") <= upto)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    if values:
+        current = versions.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")) \
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    else:
+        current = versions.select(*keys).distinct()
+    current.write.mode("overwrite").parquet(f"{layout.base(name)}/upto={upto}")
+    return int(upto)
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """An append-only stream of the Parquet files arriving under ``path``.

@@ -90,3 +90,25 @@ def test_cogs_and_keywords_streams_match_batch(spark, src):
         q.awaitTermination()
     want = keywords.avg_keyword(products, phrases).first()[0]
     assert kpis.current_avg_keyword(spark, layout).first()[0] == pytest.approx(want)
+
+
+def test_compaction_keeps_the_current_table(spark, src):
+    from sellerkpi.streaming.changelog import compact_changelog
+
+    work = new_work_dir(spark, "t-stream-compact")
+    layout, feed = StreamLayout(f"{work}/state"), f"{work}/in"
+    rows = src.table("auth_tokens")
+    first = F.col("token_id") % 2 == 0
+    _append(rows.where(first), feed)
+    kpis.start_token_counts(spark, feed, layout, 1).awaitTermination()
+    upto = compact_changelog(spark, layout, "token_pairs", kpis.PAIR_STATE,
+                             ["status", "client_id", "region"])
+    assert upto is not None
+    assert _sorted(kpis.current_token_counts(spark, layout)) == \
+        _sorted(tokens.status_counts(rows.where(first)))
+    _append(rows.where(~first), feed)
+    kpis.start_token_counts(spark, feed, layout, 1).awaitTermination()
+    assert _sorted(kpis.current_token_counts(spark, layout)) == _sorted(tokens.status_counts(rows))
+    assert compact_changelog(spark, layout, "token_pairs", kpis.PAIR_STATE,
+                             ["status", "client_id", "region"]) > upto
+    assert _sorted(kpis.current_token_counts(spark, layout)) == _sorted(tokens.status_counts(rows))
