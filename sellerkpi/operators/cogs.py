@@ -82,7 +82,16 @@ def token_cogs_profile(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
 def cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
                   subscriptions: DataFrame) -> DataFrame:
     """One row: share of qualifying active listing rows with positive cogs."""
-    profile = token_cogs_profile(listings, tokens, sales, subscriptions)
+    return cogs_adoption_for_clients(listings, tokens, qualifying_clients(sales, subscriptions))
+
+
+def cogs_adoption_for_clients(listings: DataFrame, tokens: DataFrame,
+                              clients: DataFrame) -> DataFrame:
+    """:func:`cogs_adoption` for an already computed set of qualifying ``clients``
+    (non-null ``client_id``), e.g. taken from the seller adoption profile."""
+    keys = client_tokens(tokens).join(clients.select("client_id"), "client_id", "left_semi") \
+        .select("token_id").distinct()
+    profile = token_listing_counts(listings).join(keys, "token_id", "inner")
     return profile.agg(F.try_divide(F.sum("cogs_rows").cast("double"),
                                     F.sum("listing_rows").cast("double")).alias("cogs_adoption"))
 
