@@ -80,18 +80,33 @@ def jdbc_table_scan(spark: SparkSession, connection: JdbcConnection, table: str,
 
 
 def query_scan_options(connection: JdbcConnection, query: str,
-                       fetch_size: int = DEFAULT_FETCH_SIZE) -> dict[str, str]:
+                       fetch_size: int = DEFAULT_FETCH_SIZE, split_column: str | None = None,
+                       split: "SplitPlan | None" = None) -> dict[str, str]:
+    """Reader options for running ``query`` at the source.
+
+    Unsplit, the text goes to the database as is (``query`` option). Split, it is
+    sent unchanged inside a derived table, ``(query) AS q``, because Spark does not
+    combine the ``query`` option with range partitioning; each range adds a
+    predicate on ``split_column`` of the query's result.
+    """
     opts = connection.options()
-    opts["query"] = query
     opts["fetchsize"] = str(fetch_size)
+    if split_column is None or split is None:
+        opts["query"] = query
+        return opts
+    opts["dbtable"] = f"({query}) AS q"
+    opts.update({"partitionColumn": split_column, "lowerBound": str(split.lower),
+                 "upperBound": str(split.upper), "numPartitions": str(split.num_partitions)})
     return opts
 
 
 def jdbc_query_scan(spark: SparkSession, connection: JdbcConnection, query: str,
-                    fetch_size: int = DEFAULT_FETCH_SIZE) -> DataFrame:
-    """The result of ``query``, run at the source as written, with its column names."""
-    return spark.read.format("jdbc").options(**query_scan_options(connection, query,
-                                                                  fetch_size)).load()
+                    fetch_size: int = DEFAULT_FETCH_SIZE, split_column: str | None = None,
+                    split: "SplitPlan | None" = None) -> DataFrame:
+    """The result of ``query``, run at the source as written, with its column names;
+    read in parallel ranges of ``split_column`` when a ``split`` is given."""
+    opts = query_scan_options(connection, query, fetch_size, split_column, split)
+    return spark.read.format("jdbc").options(**opts).load()
 
 
 # Paid subscriptions joined to tokens and accounts, run at the main database; the

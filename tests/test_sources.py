@@ -102,3 +102,13 @@ def test_bounds_query_text():
     from sellerkpi.sources.jdbc import bounds_query
     assert bounds_query("listings", "token_id") == \
         "SELECT MIN(token_id) AS lo, MAX(token_id) AS hi, COUNT(*) AS n FROM listings"
+
+
+def test_split_query_scan_wraps_the_text_unchanged():
+    from sellerkpi.sources.jdbc import PAID_CLIENT_TOKENS_QUERY, SplitPlan
+    conn = JdbcConnection("jdbc:postgresql://db.example/main")
+    opts = query_scan_options(conn, PAID_CLIENT_TOKENS_QUERY, 100, "token_id",
+                              SplitPlan(1, 10_000, 8))
+    assert opts["dbtable"] == f"({PAID_CLIENT_TOKENS_QUERY}) AS q"
+    assert "query" not in opts and opts["partitionColumn"] == "token_id"
+    assert opts["numPartitions"] == "8" and opts["fetchsize"] == "100"
