@@ -50,9 +50,21 @@ def require_declared_schemas(found: Mapping[str, T.StructType],
 
 def parquet_schemas(spark: SparkSession, directory: str,
                     names=tuple(schemas.SOURCES)) -> dict[str, T.StructType]:
-    """Stored schemas of ``<directory>/<name>.parquet`` (footer metadata only)."""
+    """Stored schemas of ``<directory>/<name>.parquet`` (footer metadata only).
+
+    The tables are inspected concurrently: each inference is a small independent
+    Spark job, and the scheduler runs jobs from several threads side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     base = directory.rstrip("/")
-    return {name: spark.read.parquet(f"{base}/{name}.parquet").schema for name in names}
+
+    def stored(name: str) -> T.StructType:
+        return spark.read.parquet(f"{base}/{name}.parquet").schema
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        found = list(pool.map(stored, names))
+    return dict(zip(names, found))
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:
