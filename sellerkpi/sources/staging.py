@@ -17,16 +17,25 @@ from sellerkpi.sources.tables import SourceSet, conform, read_declared
 
 
 def stage_sources(sources: SourceSet, staging_dir: str,
-                  names=tuple(schemas.SOURCES)) -> SourceSet:
-    """Write every source once to ``staging_dir`` and return a SourceSet over the copies."""
+                  names=tuple(schemas.SOURCES), parallel: int = 4) -> SourceSet:
+    """Write every source once to ``staging_dir`` and return a SourceSet over the copies.
+
+    Up to ``parallel`` tables are copied at the same time (independent Spark jobs
+    writing to separate folders).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = sources.spark
     base = staging_dir.rstrip("/")
-    for name in names:
-        target = f"{base}/{name}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        conform(sources.table(name), schemas.SOURCES[name]) \
-            .write.mode("overwrite").option("compression", "snappy").parquet(target)
+    pending = [name for name in names if not path_exists(spark, f"{base}/{name}/_SUCCESS")]
+    frames = {name: sources.table(name) for name in pending}
+
+    def copy(name: str) -> None:
+        conform(frames[name], schemas.SOURCES[name]) \
+            .write.mode("overwrite").option("compression", "snappy").parquet(f"{base}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(pending) or 1))) as pool:
+        list(pool.map(copy, pending))
     loaders = {name: (lambda p=f"{base}/{name}", s=schemas.SOURCES[name]:
                       read_declared(spark, p, s)) for name in names}
     return SourceSet(spark, loaders, description=f"staged:{base}")
