@@ -37,3 +37,36 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
                       if line.startswith("ReadSchema") and "product_cost" in line]
     assert listing_schema and "title" not in listing_schema[0] and "sku" not in listing_schema[0]
     assert "EqualTo(purchase_month,ScalarSubquery" in text
+
+
+def _ancestors(tree: str, marker: str) -> list[str]:
+    """Operators above the first plan line containing ``marker``, nearest first."""
+    lines = tree.splitlines()
+    idx = next(i for i, line in enumerate(lines) if marker in line)
+
+    def indent(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    chain, level = [], indent(lines[idx])
+    for line in reversed(lines[:idx]):
+        if indent(line) < level:
+            chain.append(line.strip(" :+-"))
+            level = indent(line)
+    return chain
+
+
+@pytest.mark.parametrize("name", ["cogs_adoption", "token_cogs_profile", "seller_cogs_profile"])
+def test_listings_are_reduced_per_token_before_any_shuffle(spark, data_dir, name):
+    df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.01"))
+    df.collect()
+    tree = df._jdf.queryExecution().executedPlan().toString()
+    chain = _ancestors(tree, "FileScan parquet [token_id")
+    first_exchange = next(i for i, op in enumerate(chain) if "Exchange" in op)
+    below = chain[:first_exchange]
+    assert any("HashAggregate" in op and "partial_count" in op for op in below), chain
+
+
+def test_token_counts_scan_tokens_once(spark, data_dir):
+    df = reports.token_counts(spark, os.path.join(data_dir, "sf0.01"))
+    tree = df._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("FileScan parquet") == 1
