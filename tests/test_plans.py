@@ -39,10 +39,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(purchase_month,ScalarSubquery" in text
 
 
-def _ancestors(tree: str, marker: str) -> list[str]:
-    """Operators above the first plan line containing ``marker``, nearest first."""
+def _ancestors(tree: str, *markers: str) -> list[str]:
+    """Operators above the first plan line containing every marker, nearest first."""
     lines = tree.splitlines()
-    idx = next(i for i, line in enumerate(lines) if marker in line)
+    idx = next(i for i, line in enumerate(lines) if all(m in line for m in markers))
 
     def indent(line: str) -> int:
         return len(line) - len(line.lstrip(" :+-"))
@@ -60,7 +60,7 @@ def test_listings_are_reduced_per_token_before_any_shuffle(spark, data_dir, name
     df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.01"))
     df.collect()
     tree = df._jdf.queryExecution().executedPlan().toString()
-    chain = _ancestors(tree, "FileScan parquet [token_id")
+    chain = _ancestors(tree, "FileScan parquet", "product_cost")
     first_exchange = next(i for i, op in enumerate(chain) if "Exchange" in op)
     below = chain[:first_exchange]
     assert any("HashAggregate" in op and "partial_count" in op for op in below), chain
