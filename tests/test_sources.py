@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sellerkpi import schemas
 from sellerkpi.operators.sets import union_shards
