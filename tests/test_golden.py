@@ -117,3 +117,12 @@ def test_snapshot_stamp(spark, as_of, session_tz, expected):
     from sellerkpi.functions.stamp import snapshot_stamp_columns
     row = spark.range(1).select(*snapshot_stamp_columns(as_of, session_tz)).first()
     assert tuple(row) == expected
+
+
+def test_semi_join_without_broadcast_gives_the_same_rows(src):
+    t = src.table
+    args = (t("listings"), t("auth_tokens"), t("monthly_sales"), t("plan_subscriptions"))
+    broadcast = cogs.paid_seller_listings(*args)
+    shuffled = cogs.paid_seller_listings(*args, max_broadcast_keys=0)
+    assert sorted(map(tuple, broadcast.collect()), key=str) == \
+        sorted(map(tuple, shuffled.collect()), key=str)

@@ -112,3 +112,41 @@ def test_compaction_keeps_the_current_table(spark, src):
     assert compact_changelog(spark, layout, "token_pairs", kpis.PAIR_STATE,
                              ["status", "client_id", "region"]) > upto
     assert _sorted(kpis.current_token_counts(spark, layout)) == _sorted(tokens.status_counts(rows))
+
+
+def test_replayed_batch_is_not_counted_twice(spark, src):
+    work = new_work_dir(spark, "t-stream-replay")
+    layout, feed = StreamLayout(f"{work}/state"), f"{work}/in"
+    rows = src.table("auth_tokens")
+    _append(rows, feed)
+    kpis.start_token_counts(spark, feed, layout, 1).awaitTermination()
+    want = _sorted(tokens.status_counts(rows))
+    assert _sorted(kpis.current_token_counts(spark, layout)) == want
+    # Drop the commit record of the last batch, as after a crash before the commit:
+    # the restarted query runs that batch again from its logged offsets.
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{layout.checkpoint('token_pairs')}/commits")
+    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last = max(int(s.getPath().getName()) for s in fs.listStatus(commits)
+               if s.getPath().getName().isdigit())
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{commits.toString()}/{last}"), False)
+    kpis.start_token_counts(spark, feed, layout, 1).awaitTermination()
+    assert _sorted(kpis.current_token_counts(spark, layout)) == want
+
+
+def test_continuous_trigger_keeps_up(spark, src):
+    work = new_work_dir(spark, "t-stream-continuous")
+    layout, feed = StreamLayout(f"{work}/state"), f"{work}/in"
+    listings = src.table("listings")
+    first = F.col("asin") < F.lit("M")
+    _append(listings.where(first), feed)
+    query = kpis.start_token_listings(spark, feed, layout, available_now=False)
+    try:
+        query.processAllAvailable()
+        _append(listings.where(~first), feed)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    args = (src.table("auth_tokens"), src.table("monthly_sales"), src.table("plan_subscriptions"))
+    got = kpis.current_cogs_adoption(spark, layout, *args).first()[0]
+    assert got == pytest.approx(cogs.cogs_adoption(listings, *args).first()[0])
