@@ -74,6 +74,7 @@ def test_schema_check_passes_on_sources_and_catches_mismatch(spark, data_dir):
 
 
 def test_jdbc_scan_options_split_and_fetch():
+    # Made-up connection details; nothing connects to them.
     conn = JdbcConnection("jdbc:postgresql://db.example/main", user="reader", password="pw")
     opts = table_scan_options(conn, "auth_tokens", "token_id", 1, 1000, 16, 500,
                               schemas.AUTH_TOKENS)
@@ -105,6 +106,7 @@ def test_bounds_query_text():
 
 def test_split_query_scan_wraps_the_text_unchanged():
     from sellerkpi.sources.jdbc import PAID_CLIENT_TOKENS_QUERY, SplitPlan
+    # A made-up address; nothing connects to it.
     conn = JdbcConnection("jdbc:postgresql://db.example/main")
     opts = query_scan_options(conn, PAID_CLIENT_TOKENS_QUERY, 100, "token_id",
                               SplitPlan(1, 10_000, 8))
