@@ -27,63 +27,76 @@ def _src(spark: SparkSession, source_dir: str) -> SourceSet:
 # --- cohorts -----------------------------------------------------------------------------
 
 def paid_subscriptions(spark, source_dir) -> DataFrame:
+    """Subscription rows on paid plans: the paying-customer cohort of every adoption rate."""
     return cohorts.paid_subscriptions(_src(spark, source_dir).table("plan_subscriptions"))
 
 
 def plan_mix(spark, source_dir) -> DataFrame:
+    """Per stored plan name: whether it counts as paid, with its rows, clients and active rows."""
     return cohorts.plan_mix(_src(spark, source_dir).table("plan_subscriptions"))
 
 
 def latest_sales_month(spark, source_dir) -> DataFrame:
+    """The latest purchase month of the sales table, which defines the recent sellers."""
     return cohorts.latest_sales_month(_src(spark, source_dir).table("monthly_sales"))
 
 
 def latest_month_sales(spark, source_dir) -> DataFrame:
+    """Every sales row of the table-wide latest month, before any other filter."""
     return cohorts.latest_month_sales(_src(spark, source_dir).table("monthly_sales"))
 
 
 def recent_sellers(spark, source_dir) -> DataFrame:
+    """Sellers with a positive sales row in the latest month, once each."""
     return cohorts.recent_sellers(_src(spark, source_dir).table("monthly_sales"))
 
 
 def started_paid_clients(spark, source_dir) -> DataFrame:
+    """Accounts that started the profit dashboard, once per paid subscription."""
     t = _src(spark, source_dir).table
     return cohorts.started_paid_clients(t("accounts"), t("plan_subscriptions"))
 
 
 def seller_plan_join(spark, source_dir) -> DataFrame:
+    """Recent sellers left-joined to paid subscriptions, NULL client matching NULL."""
     t = _src(spark, source_dir).table
     return cohorts.seller_plan_join(t("monthly_sales"), t("plan_subscriptions"))
 
 
 def paid_sellers(spark, source_dir) -> DataFrame:
+    """Recent sellers once per paid subscription row."""
     t = _src(spark, source_dir).table
     return cohorts.paid_sellers(t("monthly_sales"), t("plan_subscriptions"))
 
 
 def not_started_sellers(spark, source_dir) -> DataFrame:
+    """Paid recent seller rows whose client has not started the profit dashboard."""
     t = _src(spark, source_dir).table
     return cohorts.not_started_sellers(t("monthly_sales"), t("plan_subscriptions"), t("accounts"))
 
 
 def paid_client_tokens(spark, source_dir) -> DataFrame:
+    """(client, token) rows of paid subscriptions, tokens of any status and accounts."""
     t = _src(spark, source_dir).table
     return cohorts.paid_client_tokens(t("plan_subscriptions"), t("auth_tokens"), t("accounts"))
 
 
 def paid_seller_tokens(spark, source_dir) -> DataFrame:
+    """(client, token) rows of paid clients that are recent sellers."""
     t = _src(spark, source_dir).table
     return cohorts.paid_seller_tokens(t("plan_subscriptions"), t("auth_tokens"), t("accounts"),
                                       t("monthly_sales"))
 
 
 def paid_seller_start_join(spark, source_dir) -> DataFrame:
+    """The row set whose matched share is the profit-start rate."""
     t = _src(spark, source_dir).table
     return cohorts.paid_seller_start_join(t("monthly_sales"), t("plan_subscriptions"),
                                           t("accounts"))
 
 
 def cohort_sizes_by_month(spark, source_dir) -> DataFrame:
+    """Monthly funnel: sellers with positive sales, on a paid plan, and started."""
     t = _src(spark, source_dir).table
     return monthly.cohort_sizes_by_month(t("monthly_sales"), t("plan_subscriptions"),
                                          t("accounts"))
@@ -92,34 +105,40 @@ def cohort_sizes_by_month(spark, source_dir) -> DataFrame:
 # --- adoption rates ------------------------------------------------------------------------
 
 def profit_started_rate(spark, source_dir) -> DataFrame:
+    """Share of paid recent sellers that started profits, fan-out weighted."""
     t = _src(spark, source_dir).table
     return adoption.profit_started_rate(t("monthly_sales"), t("plan_subscriptions"),
                                         t("accounts"))
 
 
 def notification_flags(spark, source_dir) -> DataFrame:
+    """Whether each settings row has any summary e-mail on (a NULL flag counts as on)."""
     return adoption.notification_flags(_src(spark, source_dir).table("notification_settings"))
 
 
 def summary_email_subscriptions(spark, source_dir) -> DataFrame:
+    """Share of started paid recent sellers with summary e-mails on."""
     t = _src(spark, source_dir).table
     return adoption.summary_email_subscriptions(t("monthly_sales"), t("plan_subscriptions"),
                                                 t("accounts"), t("notification_settings"))
 
 
 def started_seller_notifications(spark, source_dir) -> DataFrame:
+    """The row set whose share with the flag on is the summary-email rate."""
     t = _src(spark, source_dir).table
     return adoption.started_seller_notifications(t("monthly_sales"), t("plan_subscriptions"),
                                                  t("accounts"), t("notification_settings"))
 
 
 def seller_adoption_profile(spark, source_dir) -> DataFrame:
+    """Per paid recent seller: the counts that define both fan-out rates."""
     t = _src(spark, source_dir).table
     return adoption.seller_adoption_profile(t("monthly_sales"), t("plan_subscriptions"),
                                             t("accounts"), t("notification_settings"))
 
 
 def adoption_rates_by_month(spark, source_dir) -> DataFrame:
+    """The three adoption rates with each purchase month as the cohort month."""
     t = _src(spark, source_dir).table
     return monthly.adoption_rates_by_month(t("monthly_sales"), t("plan_subscriptions"),
                                            t("accounts"), t("notification_settings"),
@@ -134,34 +153,42 @@ def _cogs_inputs(spark, source_dir):
 
 
 def listing_cogs(spark, source_dir) -> DataFrame:
+    """Active listings with their cost of goods."""
     return cogs.listing_cogs(_src(spark, source_dir).table("listings"))
 
 
 def paid_seller_listings(spark, source_dir) -> DataFrame:
+    """Active listings on tokens of paid recent sellers, each row once."""
     return cogs.paid_seller_listings(*_cogs_inputs(spark, source_dir))
 
 
 def cogs_adoption(spark, source_dir) -> DataFrame:
+    """Share of paid recent sellers' active listing rows with a positive cost of goods."""
     return cogs.cogs_adoption(*_cogs_inputs(spark, source_dir))
 
 
 def token_cogs_profile(spark, source_dir) -> DataFrame:
+    """Per qualifying token: active listing rows and those with cost of goods."""
     return cogs.token_cogs_profile(*_cogs_inputs(spark, source_dir))
 
 
 def seller_cogs_profile(spark, source_dir) -> DataFrame:
+    """Per paid recent seller: active listing rows on its tokens and those with cost of goods."""
     return cogs.seller_cogs_profile(*_cogs_inputs(spark, source_dir))
 
 
 def listing_cogs_gaps(spark, source_dir) -> DataFrame:
+    """Per paid recent seller: active listing rows missing a product or shipping cost."""
     return cogs.listing_cogs_gaps(*_cogs_inputs(spark, source_dir))
 
 
 def sampled_cogs_adoption(spark, source_dir) -> DataFrame:
+    """The COGS rate estimated from a random sample of listing files (±0.01 at 99%)."""
     return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir))
 
 
 def listing_preview(spark, source_dir) -> DataFrame:
+    """Five listing rows, in no defined order, to inspect an extract."""
     return sets.preview(_src(spark, source_dir).table("listings"), 5)
 
 
@@ -173,22 +200,27 @@ def _kw_inputs(spark, source_dir):
 
 
 def keywords_per_client(spark, source_dir) -> DataFrame:
+    """Distinct tracked phrases per client with a tracked product."""
     return keywords.keywords_per_client(*_kw_inputs(spark, source_dir))
 
 
 def avg_keyword(spark, source_dir) -> DataFrame:
+    """Mean distinct tracked phrases per tracking client."""
     return keywords.avg_keyword(*_kw_inputs(spark, source_dir))
 
 
 def keyword_count_histogram(spark, source_dir) -> DataFrame:
+    """How many clients track each number of distinct phrases."""
     return keywords.keyword_count_histogram(*_kw_inputs(spark, source_dir))
 
 
 def approx_keywords_per_client(spark, source_dir) -> DataFrame:
+    """Sketch estimate of distinct tracked phrases per client."""
     return keywords.approx_keywords_per_client(*_kw_inputs(spark, source_dir))
 
 
 def approx_avg_keyword(spark, source_dir) -> DataFrame:
+    """Mean of the per-client sketch estimates of distinct phrases."""
     return keywords.approx_avg_keyword(*_kw_inputs(spark, source_dir))
 
 
@@ -199,30 +231,37 @@ def _tokens(spark, source_dir) -> DataFrame:
 
 
 def token_counts(spark, source_dir) -> DataFrame:
+    """Per status: tokens with an auth token and token rows in EU, NA and FE."""
     return tokens.token_counts(_tokens(spark, source_dir))
 
 
 def token_holder_counts(spark, source_dir) -> DataFrame:
+    """Per status: distinct (client, region) holders, in total and per region."""
     return tokens.token_holder_counts(_tokens(spark, source_dir))
 
 
 def token_holder_pairs(spark, source_dir) -> DataFrame:
+    """Distinct (status, client, region) with their token rows."""
     return tokens.token_holder_pairs(_tokens(spark, source_dir)).drop("auth_rows")
 
 
 def token_region_matrix(spark, source_dir) -> DataFrame:
+    """Per stored (status, region): rows, rows with auth, holders, NULL-client rows."""
     return tokens.token_region_matrix(_tokens(spark, source_dir))
 
 
 def approx_token_holders(spark, source_dir) -> DataFrame:
+    """Per status: sketch estimates of the holder counts."""
     return tokens.approx_token_holders(_tokens(spark, source_dir))
 
 
 def active_token_snapshot(spark, source_dir, as_of=None) -> DataFrame:
+    """The one-row active-token snapshot for a run date (default today, UTC)."""
     return tokens.active_token_snapshot(_tokens(spark, source_dir), as_of)
 
 
 def inactive_token_snapshot(spark, source_dir, as_of=None) -> DataFrame:
+    """The one-row inactive-token snapshot for a run date (default today, UTC)."""
     return tokens.inactive_token_snapshot(_tokens(spark, source_dir), as_of)
 
 
@@ -235,31 +274,45 @@ def snapshot_stamp(spark, source_dir) -> DataFrame:
 # --- snapshots and jobs ----------------------------------------------------------------------
 
 def user_property_snapshot(spark, source_dir, as_of=None) -> DataFrame:
+    """The one-row user-property snapshot for a run date (default today, UTC)."""
     return _user_property_snapshot(_src(spark, source_dir), as_of)
 
 
 def token_snapshot_job(spark, source_dir, as_of=None, output_dir=None,
                        database=None) -> DataFrame:
+    """Run the token snapshot job (publish both datasets) and return the two rows published.
+
+    Without ``output_dir`` the datasets go to a new folder under the shared
+    checkpoint folder, registered in a new catalog database.
+    """
     return run_token_snapshot_job(spark, source_dir, as_of, output_dir, database)
 
 
 def user_property_job(spark, source_dir, as_of=None, output_dir=None,
                       database=None) -> DataFrame:
+    """Run the user-property job (publish the day's row) and return the row published.
+
+    Without ``output_dir`` the dataset goes to a new folder under the shared
+    checkpoint folder, registered in a new catalog database.
+    """
     return run_user_property_job(spark, source_dir, as_of, output_dir, database)
 
 
 # --- sources ---------------------------------------------------------------------------------
 
 def source_profile(spark, source_dir) -> DataFrame:
+    """Per source: rows, distinct rows and rows missing their key."""
     src = _src(spark, source_dir)
     return quality.source_profile({name: src.table(name) for name in src.names()})
 
 
 def source_schema_check(spark, source_dir) -> DataFrame:
+    """Each declared source column with the type found in the stored table."""
     return quality.source_schema_check(spark, quality.parquet_schemas(spark, source_dir))
 
 
 def source_staging_extract(spark, source_dir, staging_dir=None) -> DataFrame:
+    """Stage every source once as Parquet; rows staged per source."""
     target = staging_dir or new_work_dir(spark, "staging")
     staged = staging.stage_sources(_src(spark, source_dir), target)
     return staging.staged_row_counts(staged)
