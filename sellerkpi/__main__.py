@@ -21,6 +21,7 @@ from sellerkpi.sources.catalog import catalog_sql
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Arguments of the three commands."""
     parser = argparse.ArgumentParser(prog="python -m sellerkpi")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("token-snapshot", "user-property"):
@@ -42,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; ``spark`` defaults to the active or a new session."""
     args = build_parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"sellerkpi-{args.command}").getOrCreate()
     if args.command == "token-snapshot":

@@ -29,12 +29,14 @@ def as_of_column(as_of: dt.date | str | Column | None) -> Column:
 
 
 def today_utc() -> dt.date:
+    """Today's date in UTC, the default run date."""
     return dt.datetime.now(dt.timezone.utc).date()
 
 
 def snapshot_date(as_of: dt.date | str | Column | None,
                   session_tz: str = DEFAULT_SESSION_TZ,
                   report_tz: str = DEFAULT_REPORT_TZ) -> Column:
+    """The snapshot ``date`` column: run-date midnight in ``session_tz`` seen in ``report_tz``."""
     midnight = as_of_column(as_of).cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.lit(session_tz), F.lit(report_tz), midnight))
 

@@ -26,6 +26,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 
 
 def active_listings(listings: DataFrame) -> DataFrame:
+    """Listing rows with ``is_active`` true (false and NULL are left out)."""
     return listings.where(F.col("is_active") == F.lit(True))
 
 

@@ -111,11 +111,13 @@ def _snapshot_from_measures(counts: DataFrame, status: str, as_of, session_tz: s
 
 def active_token_snapshot(tokens: DataFrame, as_of=None, session_tz: str = DEFAULT_SESSION_TZ,
                           report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    """The published one-row snapshot of active tokens for ``as_of``."""
     return token_snapshot_row(tokens, "active", as_of, session_tz, report_tz)
 
 
 def inactive_token_snapshot(tokens: DataFrame, as_of=None, session_tz: str = DEFAULT_SESSION_TZ,
                             report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    """The published one-row snapshot of inactive tokens for ``as_of``."""
     return token_snapshot_row(tokens, "inactive", as_of, session_tz, report_tz)
 
 

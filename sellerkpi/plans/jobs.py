@@ -37,6 +37,7 @@ class EmptyCohortError(RuntimeError):
 
 
 def resolve_as_of(as_of: dt.date | str | None) -> dt.date:
+    """The run date as a ``date``; None means today in UTC."""
     if as_of is None:
         return today_utc()
     if isinstance(as_of, dt.datetime):
@@ -47,6 +48,7 @@ def resolve_as_of(as_of: dt.date | str | None) -> dt.date:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a catalog database if missing, optionally at ``location``."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 

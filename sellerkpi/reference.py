@@ -17,10 +17,12 @@ def _files() -> dict[str, Path]:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL text of query ``name``."""
     files = _files()
     if name not in files:
         raise KeyError(f"no reference SQL named {name!r}")

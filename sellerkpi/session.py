@@ -44,6 +44,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 

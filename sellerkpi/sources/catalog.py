@@ -33,4 +33,5 @@ def catalog_sql(spark: SparkSession, query: str, database: str | None = None) ->
 
 
 def daily_kpi_overview(spark: SparkSession, database: str) -> DataFrame:
+    """The daily KPI overview over the three snapshot tables of ``database``."""
     return catalog_sql(spark, DAILY_KPI_OVERVIEW_SQL, database)

@@ -21,6 +21,7 @@ NO_NULL_MARKER = "\u0000"
 
 
 def csv_options() -> dict[str, str]:
+    """Reader options of the export dialect."""
     return {
         "header": "true",
         "quote": '"',

@@ -45,6 +45,7 @@ class JdbcConnection:
 
 
 def custom_schema(schema: T.StructType) -> str:
+    """A JDBC ``customSchema`` string for the declared column types."""
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 

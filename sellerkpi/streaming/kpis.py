@@ -44,6 +44,7 @@ PHRASE_STATE = T.StructType([
 def start_token_counts(spark: SparkSession, tokens_path: str, layout: StreamLayout,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
+    """Start or resume the per-(status, client, region) token aggregate."""
     rows = file_stream(spark, tokens_path, schemas.AUTH_TOKENS, max_files_per_trigger)
     pairs = rows.where(F.col("status").isNotNull()) \
         .groupBy("status", "client_id", "region") \
@@ -63,6 +64,7 @@ def current_token_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame
 def start_seller_months(spark: SparkSession, sales_path: str, layout: StreamLayout,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
+    """Start or resume the per-(month, client) positive-sales aggregate."""
     rows = file_stream(spark, sales_path, schemas.MONTHLY_SALES, max_files_per_trigger)
     positive = F.coalesce(F.col("gross_sales") > 0, F.lit(False))
     months = rows.where(F.col("purchase_month").isNotNull()) \
@@ -93,6 +95,7 @@ def current_profit_started_rate(spark: SparkSession, layout: StreamLayout,
 def start_token_listings(spark: SparkSession, listings_path: str, layout: StreamLayout,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
+    """Start or resume the per-token active listing counts."""
     rows = file_stream(spark, listings_path, schemas.LISTINGS, max_files_per_trigger)
     per_token = rows.where(F.col("is_active") == F.lit(True)).groupBy("token_id").agg(
         F.count(F.lit(1)).alias("listing_rows"),
@@ -102,6 +105,7 @@ def start_token_listings(spark: SparkSession, listings_path: str, layout: Stream
 
 def current_cogs_adoption(spark: SparkSession, layout: StreamLayout, tokens: DataFrame,
                           sales: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The COGS rate over processed listings, for the current qualifying tokens."""
     per_token = read_current(spark, layout, "token_listings", TOKEN_LISTING_STATE, ["token_id"])
     qualifying = per_token.join(qualifying_tokens(tokens, sales, subscriptions), "token_id")
     return qualifying.agg(F.try_divide(F.sum("cogs_rows").cast("double"),
@@ -127,6 +131,7 @@ def start_keyword_tracker(spark: SparkSession, products_path: str, keywords_path
 
 
 def current_avg_keyword(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Mean distinct phrases per client over processed products and keyword rows."""
     products = read_current(spark, layout, "products", PRODUCT_STATE, ["product_id", "client_id"])
     phrases = read_current(spark, layout, "phrases", PHRASE_STATE, ["product_id", "phrase_id"])
     return kw.avg_keyword(products, phrases)
