@@ -26,10 +26,19 @@ LEFT JOIN user_property u ON u.date = d.date
 
 
 def catalog_sql(spark: SparkSession, query: str, database: str | None = None) -> DataFrame:
-    """Run Spark SQL ``query`` with ``database`` as the current database."""
-    if database is not None:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(query)
+    """Run Spark SQL ``query`` with ``database`` as the current database.
+
+    Table names are resolved when the query is parsed and analysed, so the
+    session's previous current database is restored before returning.
+    """
+    if database is None:
+        return spark.sql(query)
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(query)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def daily_kpi_overview(spark: SparkSession, database: str) -> DataFrame:

@@ -18,3 +18,16 @@ def test_cli_jobs_and_sql(spark, data_dir, capsys):
     out = capsys.readouterr().out
     assert "2025-01-09" in out
     assert spark.table(f"{db}.active_mws_tokens").count() == 1
+
+
+def test_catalog_sql_leaves_the_current_database(spark, data_dir):
+    from sellerkpi.plans.jobs import run_token_snapshot_job
+    from sellerkpi.sources.catalog import catalog_sql
+
+    work = new_work_dir(spark, "catalog")
+    db = "cat_" + work.rsplit("-", 1)[-1]
+    run_token_snapshot_job(spark, os.path.join(data_dir, "sf0.001"), "2025-01-10", work, db)
+    before = spark.catalog.currentDatabase()
+    df = catalog_sql(spark, "SELECT total_active_mws_tokens, date FROM active_mws_tokens", db)
+    assert spark.catalog.currentDatabase() == before
+    assert df.count() == 1
