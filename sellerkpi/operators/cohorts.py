@@ -73,6 +73,17 @@ def _started_account_counts(accounts: DataFrame) -> DataFrame:
         .groupBy("client_id").agg(F.count(F.lit(1)).alias("started_rows"))
 
 
+def marketplace_sales_mix(sales: DataFrame) -> DataFrame:
+    """Per marketplace in the table-wide latest month: recent sellers (distinct clients with
+    a positive row there, NULL one), positive rows and their gross sales in cents precision."""
+    return positive_latest_sales(sales).groupBy("marketplace").agg(
+        F.count_distinct(F.coalesce(F.col("client_id").cast("string"), F.lit("null")))
+        .alias("recent_sellers"),
+        F.count(F.lit(1)).alias("positive_rows"),
+        F.round(F.sum("gross_sales"), 2).alias("gross_sales"),
+    )
+
+
 def started_paid_clients(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Started accounts once per paid subscription of the same non-null client.
 

@@ -51,6 +51,11 @@ def recent_sellers(spark, source_dir) -> DataFrame:
     return cohorts.recent_sellers(_src(spark, source_dir).table("monthly_sales"))
 
 
+def marketplace_sales_mix(spark, source_dir) -> DataFrame:
+    """Per marketplace in the latest month: recent sellers, positive rows and gross sales."""
+    return cohorts.marketplace_sales_mix(_src(spark, source_dir).table("monthly_sales"))
+
+
 def started_paid_clients(spark, source_dir) -> DataFrame:
     """Accounts that started the profit dashboard, once per paid subscription."""
     t = _src(spark, source_dir).table
