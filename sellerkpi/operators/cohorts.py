@@ -100,20 +100,21 @@ def started_paid_clients(accounts: DataFrame, subscriptions: DataFrame) -> DataF
                                           "plan_id")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on client_id with NULL matching NULL; columns are qualified ``l.`` and ``r.``."""
     lhs, rhs = left.alias("l"), right.alias("r")
     return lhs.join(rhs, F.col("l.client_id").eqNullSafe(F.col("r.client_id")), how)
 
 
 def seller_plan_join(sales: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Recent sellers left-joined to paid subscriptions, NULL client matching NULL."""
-    joined = _null_safe_join(recent_sellers(sales), paid_subscriptions(subscriptions), "left")
+    joined = null_safe_join(recent_sellers(sales), paid_subscriptions(subscriptions), "left")
     return joined.select("l.client_id", "l.purchase_month", "r.plan_id")
 
 
 def paid_sellers(sales: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Recent sellers once per paid subscription row, NULL client matching NULL."""
-    joined = _null_safe_join(recent_sellers(sales), paid_subscriptions(subscriptions), "inner")
+    joined = null_safe_join(recent_sellers(sales), paid_subscriptions(subscriptions), "inner")
     return joined.select("l.client_id", "l.purchase_month", "r.plan_id")
 
 
@@ -144,13 +145,13 @@ def paid_seller_start_join(sales: DataFrame, subscriptions: DataFrame,
     """
     plans = _paid_plan_counts(subscriptions)
     sellers = recent_sellers(sales)
-    left = _null_safe_join(sellers, plans, "inner").select(
+    left = null_safe_join(sellers, plans, "inner").select(
         "l.client_id", "l.purchase_month", "r.plan_id", F.col("r.plan_rows").alias("left_rows"))
     started = _started_account_counts(accounts)
     right = plans.join(started, "client_id", "inner").select(
         "client_id", F.col("plan_id").alias("started_plan_id"),
         (F.col("plan_rows") * F.col("started_rows")).alias("right_rows"))
-    joined = _null_safe_join(left, right, "left").select(
+    joined = null_safe_join(left, right, "left").select(
         "l.client_id", "l.purchase_month", "l.plan_id",
         F.when(F.col("r.right_rows").isNotNull(), F.lit(True)).alias("profits_started"),
         "r.started_plan_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sellerkpi.functions.columns import is_paid_plan
 from sellerkpi.operators.adoption import client_counts, fanout_rate_columns
 from sellerkpi.operators.cogs import client_tokens, token_listing_counts
+from sellerkpi.operators.cohorts import null_safe_join
 
 
 def seller_months(sales: DataFrame) -> DataFrame:
@@ -26,11 +27,6 @@ def seller_months(sales: DataFrame) -> DataFrame:
         .agg(F.max(positive).alias("positive"))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    l, r = left.alias("l"), right.alias("r")
-    return l.join(r, F.col("l.client_id").eqNullSafe(F.col("r.client_id")), how)
-
-
 def cohort_sizes_by_month(sales: DataFrame, subscriptions: DataFrame,
                           accounts: DataFrame) -> DataFrame:
     """Per month: recent sellers, those on a paid plan, and paid ones that started profits."""
@@ -41,7 +37,7 @@ def cohort_sizes_by_month(sales: DataFrame, subscriptions: DataFrame,
         .select("client_id", F.lit(0).alias("paid"), F.lit(1).alias("started"))
     attrs = paid.unionByName(started).groupBy("client_id") \
         .agg(F.max("paid").alias("paid"), F.max("started").alias("started"))
-    joined = _null_safe(seller_months(sales), attrs, "left")
+    joined = null_safe_join(seller_months(sales), attrs, "left")
     is_seller = F.col("l.positive")
     is_paid = is_seller & (F.coalesce(F.col("r.paid"), F.lit(0)) == 1)
     is_started = is_paid & (F.coalesce(F.col("r.started"), F.lit(0)) == 1) \
@@ -65,7 +61,7 @@ def adoption_rates_by_month(sales: DataFrame, subscriptions: DataFrame, accounts
     cohort = months.where("positive").select("purchase_month", "client_id")
     counts = client_counts(subscriptions, accounts, notification_settings) \
         .where(F.col("paid_subscriptions") > 0)
-    paid_cohort = _null_safe(cohort, counts, "inner").select(
+    paid_cohort = null_safe_join(cohort, counts, "inner").select(
         "l.purchase_month", "l.client_id", "r.paid_subscriptions", "r.started_rows",
         "r.settings_rows", "r.settings_on")
     rates = paid_cohort.groupBy("purchase_month").agg(*fanout_rate_columns())
