@@ -49,6 +49,14 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def check_table_location(spark: SparkSession, table: str, path: str) -> None:
+    """Raise ``ValueError`` when ``table`` exists and reads a location other than ``path``."""
+    if spark.catalog.tableExists(table):
+        location = _table_location(spark, table)
+        if location is not None and not _same_location(location, path):
+            raise ValueError(f"table {table} points at {location}, not {path}")
+
+
 def _partition_spec(values: dict) -> str:
     def lit(v):
         return f"'{v}'" if not isinstance(v, int) else str(v)
@@ -70,9 +78,7 @@ def register_table(spark: SparkSession, table: str, schema: T.StructType, path:
         database = table.split(".")[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(table):
-        location = _table_location(spark, table)
-        if location is not None and not _same_location(location, path):
-            raise ValueError(f"table {table} points at {location}, not {path}")
+        check_table_location(spark, table, path)
         created = False
     else:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -109,6 +115,9 @@ def publish_snapshot(df: DataFrame, schema: T.StructType, path: str,
     columns in declared order.
     """
     spark = df.sparkSession
+    if table is not None:
+        # Refuse before writing anything when the table reads another location.
+        check_table_location(spark, table, path)
     out = cast_to_schema(df, schema).cache()
     try:
         write_partitions(out, path)

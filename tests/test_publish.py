@@ -63,3 +63,18 @@ def test_repeat_rows_expands_large_counts(spark):
               repeat_rows(df, "n", chunk=4096).groupBy("k").count()
               .withColumnRenamed("count", "c").collect()}
     assert counts == {1: 10_000, 2: 1, 4: 4096, 5: 4097}
+
+
+def test_table_pointing_elsewhere_is_refused(spark):
+    import pytest
+
+    work = new_work_dir(spark, "publish-elsewhere")
+    db = "pubx_" + work.rsplit("-", 1)[-1]
+    ensure_database(spark, db, f"{work}/_catalog")
+    day = dt.date(2024, 1, 10)
+    publish_snapshot(_day(spark, 1, day), SCHEMA, f"{work}/first", f"{db}.snap")
+    with pytest.raises(ValueError):
+        publish_snapshot(_day(spark, 2, day), SCHEMA, f"{work}/second", f"{db}.snap")
+    assert [r["value"] for r in spark.table(f"{db}.snap").collect()] == [1]
+    from sellerkpi.session import path_exists
+    assert not path_exists(spark, f"{work}/second")
