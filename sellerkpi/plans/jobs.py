@@ -22,7 +22,7 @@ from sellerkpi.functions.stamp import (
 )
 from sellerkpi.operators.snapshot import user_property_snapshot
 from sellerkpi.operators.tokens import snapshots_from_measures, status_measures
-from sellerkpi.plans.publish import publish_snapshot
+from sellerkpi.plans.publish import check_table_location, publish_snapshot
 from sellerkpi.session import new_work_dir
 from sellerkpi.sources.quality import parquet_schemas, require_declared_schemas
 from sellerkpi.sources.staging import stage_sources
@@ -106,6 +106,8 @@ def run_token_snapshot_job(spark: SparkSession, sources: SourceSet | str, as_of=
     src = checked_sources(spark, sources, ("auth_tokens",))
     day_of = resolve_as_of(as_of)
     out, db = _output(spark, output_dir, database, "token-snapshots")
+    for dataset in TOKEN_DATASETS.values():
+        check_table_location(spark, f"{db}.{dataset}", f"{out}/{dataset}")
     measures = status_measures(src.table("auth_tokens")).cache()
     try:
         rows = snapshots_from_measures(measures, day_of, session_tz, report_tz)

@@ -58,3 +58,17 @@ def test_staging_resumes_without_rewriting_finished_tables(spark, data_dir):
     for name in schemas.SOURCES:
         assert staged.table(name).exceptAll(src.table(name)).count() == 0
         assert staged.table(name).schema == schemas.SOURCES[name]
+
+
+def test_token_job_writes_nothing_when_a_table_points_elsewhere(spark, data_dir):
+    from sellerkpi.plans.jobs import ensure_database
+
+    work = new_work_dir(spark, "job-elsewhere")
+    db = "jx_" + work.rsplit("-", 1)[-1]
+    ensure_database(spark, db, f"{work}/_catalog")
+    source_dir = os.path.join(data_dir, "sf0.001")
+    run_token_snapshot_job(spark, source_dir, "2025-01-09", f"{work}/other", db)
+    # Both tables now read another folder than the next run's output.
+    with pytest.raises(ValueError):
+        run_token_snapshot_job(spark, source_dir, "2025-01-10", f"{work}/out", db)
+    assert not path_exists(spark, f"{work}/out/active_mws_tokens")
