@@ -2,7 +2,9 @@
 
 A :class:`SourceSet` maps each source name to a DataFrame. Each DataFrame is
 created once per set, so every KPI computed from one set sees one read of each
-source, and Spark can reuse identical scans and exchanges inside a plan.
+source, and Spark can reuse identical scans and exchanges inside a plan. A
+Parquet source's files are listed when its DataFrame is created, so every scan
+of it within a set reads the same files even if new ones arrive meanwhile.
 """
 
 from __future__ import annotations
