@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sellerkpi.functions.stamp import DEFAULT_REPORT_TZ, DEFAULT_SESSION_TZ, snapshot_stamp_columns
-from sellerkpi.operators.adoption import fanout_rate_columns, seller_adoption_profile
-from sellerkpi.operators.cogs import cogs_adoption_for_clients
+from sellerkpi.operators.adoption import adoption_rates
+from sellerkpi.operators.cogs import cogs_adoption
 from sellerkpi.operators.keywords import avg_keyword
 from sellerkpi.sources.tables import SourceSet
 
@@ -19,16 +18,14 @@ def user_property_snapshot(sources: SourceSet, as_of=None, session_tz: str = DEF
 
     Each metric is a global aggregate with exactly one row; the cogs and keyword
     values enter the rates row as scalar subqueries, so the row is assembled
-    without a join. The seller profile (one row per paid recent seller) feeds both
-    the two fan-out rates and, through its non-null clients, the COGS rate, so
-    its aggregation is planned once and its exchange reused.
+    without a join. The COGS rate finds its clients with a lighter aggregate
+    (sales and subscriptions only) than the rates' seller profile.
     """
     t = sources.table
-    profile = seller_adoption_profile(t("monthly_sales"), t("plan_subscriptions"),
-                                      t("accounts"), t("notification_settings"))
-    rates = profile.agg(*fanout_rate_columns())
-    clients = profile.where(F.col("client_id").isNotNull()).select("client_id")
-    cogs = cogs_adoption_for_clients(t("listings"), t("auth_tokens"), clients).scalar()
+    rates = adoption_rates(t("monthly_sales"), t("plan_subscriptions"), t("accounts"),
+                           t("notification_settings"))
+    cogs = cogs_adoption(t("listings"), t("auth_tokens"), t("monthly_sales"),
+                         t("plan_subscriptions")).scalar()
     keywords = avg_keyword(t("tracked_products"), t("tracked_keywords")).scalar()
     return rates.select(
         "profit_started_rate",
