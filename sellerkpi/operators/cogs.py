@@ -176,7 +176,8 @@ def ratio_half_width(n: int, total_files: int, y: float, x: float, yy: float, xx
 def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
                           subscriptions: DataFrame, abs_error: float = 0.01,
                           z: float = 2.576, min_files: int = 30, seed: int = 17,
-                          max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+                          max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+                          listings_path: str | None = None) -> DataFrame:
     """Estimate cogs_adoption from a random sample of the listing files.
 
     Whole files are the sampling units, so only the sampled files are read. Files
@@ -185,8 +186,10 @@ def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFra
     for rows of one token being clustered in some files. Sampling stops once the
     half-width at normal quantile ``z`` (2.576 = 99%) is within ``abs_error`` and at
     least ``min_files`` files were read; when every file has been read the result
-    is exact. ``sample_rows`` is the number of qualifying rows used. A listings
-    frame that is not a plain file scan is read whole.
+    is exact. ``sample_rows`` is the number of qualifying rows used.
+
+    Files are sampled from ``listings_path`` (Parquet with the listings columns);
+    without it, ``listings`` is read whole and the result is exact.
     """
     import random
 
@@ -197,7 +200,9 @@ def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFra
         return active_listings(frame).select("token_id", cogs().alias("cogs")) \
             .join(keys, "token_id", "left_semi")
 
-    files = sorted(listings.inputFiles())
+    files = []
+    if listings_path is not None:
+        files = sorted(spark.read.schema(listings.schema).parquet(listings_path).inputFiles())
     random.Random(seed).shuffle(files)
     schema = "cogs_adoption double, sample_rows bigint"
     if len(files) <= min_files:

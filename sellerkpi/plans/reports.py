@@ -189,7 +189,8 @@ def listing_cogs_gaps(spark, source_dir) -> DataFrame:
 
 def sampled_cogs_adoption(spark, source_dir) -> DataFrame:
     """The COGS rate estimated from a random sample of listing files (±0.01 at 99%)."""
-    return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir))
+    return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir),
+                                      listings_path=f"{source_dir.rstrip('/')}/listings.parquet")
 
 
 def listing_preview(spark, source_dir) -> DataFrame:

@@ -90,23 +90,23 @@ def _many_file_listings(spark, positive_rule):
         .select("client_id", F.to_date("m").alias("purchase_month"),
                 F.col("g").alias("gross_sales"))
     subs = spark.createDataFrame([(7, "Gold")], "client_id bigint, plan_id string")
-    return listings, toks, sales, subs
+    return (listings, toks, sales, subs), path
 
 
 def test_sampling_reads_a_fraction_of_many_files(spark):
-    args = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
+    args, path = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
     assert len(args[0].inputFiles()) > 100
     exact = cogs.cogs_adoption(*args).first()[0]
-    row = cogs.sampled_cogs_adoption(*args).first()
+    row = cogs.sampled_cogs_adoption(*args, listings_path=path).first()
     assert 0 < row["sample_rows"] < 400_000
     assert abs(row["cogs_adoption"] - exact) <= 0.01
 
 
 def test_sampling_reads_everything_when_files_differ_widely(spark):
     # Shares of 0 or 1 per file: no sample small enough meets the bound.
-    args = _many_file_listings(spark, lambda token: token % 2 == 0)
+    args, path = _many_file_listings(spark, lambda token: token % 2 == 0)
     exact = cogs.cogs_adoption(*args).first()[0]
-    row = cogs.sampled_cogs_adoption(*args).first()
+    row = cogs.sampled_cogs_adoption(*args, listings_path=path).first()
     assert row["sample_rows"] == 400_000
     assert row["cogs_adoption"] == pytest.approx(exact)
 
@@ -131,3 +131,12 @@ def test_listing_preview_rows_come_from_listings(src):
         for c, v in zip(listings.columns, row):
             cond = cond & F.col(c).eqNullSafe(F.lit(v))
         assert listings.where(cond).count() >= n
+
+
+def test_sampling_without_a_path_reads_everything(spark):
+    args, _ = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
+    filtered = args[0].where(F.col("token_id") != 1)
+    exact = cogs.cogs_adoption(filtered, *args[1:]).first()[0]
+    row = cogs.sampled_cogs_adoption(filtered, *args[1:]).first()
+    assert row["sample_rows"] == filtered.count()
+    assert row["cogs_adoption"] == pytest.approx(exact)
