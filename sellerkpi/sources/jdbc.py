@@ -141,10 +141,20 @@ def discover_split(spark: SparkSession, connection: JdbcConnection, table: str,
     one range.
     """
     row = jdbc_query_scan(spark, connection, bounds_query(table, column)).first()
-    if row is None or row["lo"] is None or row["hi"] is None:
+    if row is None:
         return None
-    parts = max(1, min(10_000, -(-int(row["n"]) // rows_per_partition)))
-    return SplitPlan(int(row["lo"]), int(row["hi"]) + 1, parts)
+    return split_from_bounds(row["lo"], row["hi"], row["n"], rows_per_partition)
+
+
+def split_from_bounds(lo: int | None, hi: int | None, rows: int | None,
+                      rows_per_partition: int = 1_000_000,
+                      max_partitions: int = 10_000) -> SplitPlan | None:
+    """Ranges for a key between ``lo`` and ``hi`` holding ``rows`` rows: about
+    ``rows_per_partition`` rows each, at most ``max_partitions`` ranges."""
+    if lo is None or hi is None:
+        return None
+    parts = max(1, min(max_partitions, -(-int(rows or 0) // rows_per_partition)))
+    return SplitPlan(int(lo), int(hi) + 1, parts)
 
 
 def jdbc_sources(spark: SparkSession, connections: Mapping[str, JdbcConnection],

@@ -113,3 +113,11 @@ def test_split_query_scan_wraps_the_text_unchanged():
     assert opts["dbtable"] == f"({PAID_CLIENT_TOKENS_QUERY}) AS q"
     assert "query" not in opts and opts["partitionColumn"] == "token_id"
     assert opts["numPartitions"] == "8" and opts["fetchsize"] == "100"
+
+
+def test_split_from_bounds():
+    from sellerkpi.sources.jdbc import SplitPlan, split_from_bounds
+    assert split_from_bounds(1, 5_000_000, 3_500_000) == SplitPlan(1, 5_000_001, 4)
+    assert split_from_bounds(10, 10, 1) == SplitPlan(10, 11, 1)
+    assert split_from_bounds(None, None, 0) is None
+    assert split_from_bounds(0, 10**12, 10**13).num_partitions == 10_000
