@@ -126,3 +126,23 @@ def test_semi_join_without_broadcast_gives_the_same_rows(src):
     shuffled = cogs.paid_seller_listings(*args, max_broadcast_keys=0)
     assert sorted(map(tuple, broadcast.collect()), key=str) == \
         sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_shared_token_counts_for_each_client_but_once_in_the_rate(spark):
+    import datetime as dt
+    # Made-up rows: token 1 is held by clients 1 and 2, both paid recent sellers.
+    listings = spark.createDataFrame(
+        [(1, "A", 1.0, 1.0, True), (1, "B", None, 1.0, True), (2, "C", 1.0, 0.0, True)],
+        "token_id bigint, asin string, product_cost double, shipping_cost double, "
+        "is_active boolean")
+    toks = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 2)],
+                                 "token_id bigint, client_id bigint")
+    sales = spark.createDataFrame([(1, dt.date(2024, 5, 1), 3.0), (2, dt.date(2024, 5, 1), 1.0)],
+                                  "client_id bigint, purchase_month date, gross_sales double")
+    subs = spark.createDataFrame([(1, "Gold"), (2, "Gold"), (2, "Gold")],
+                                 "client_id bigint, plan_id string")
+    profile = {r["client_id"]: (r["listing_rows"], r["cogs_rows"]) for r in
+               cogs.seller_cogs_profile(listings, toks, sales, subs).collect()}
+    assert profile == {1: (2, 1), 2: (3, 2)}
+    rate = cogs.cogs_adoption(listings, toks, sales, subs).first()[0]
+    assert rate == pytest.approx(2 / 3)
