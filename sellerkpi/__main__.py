@@ -24,8 +24,12 @@ def build_parser() -> argparse.ArgumentParser:
     """Arguments of the three commands."""
     parser = argparse.ArgumentParser(prog="python -m sellerkpi")
     sub = parser.add_subparsers(dest="command", required=True)
+    helps = {
+        "token-snapshot": "publish the day's active and inactive token snapshots",
+        "user-property": "publish the day's adoption rates and mean keywords",
+    }
     for name in ("token-snapshot", "user-property"):
-        job = sub.add_parser(name)
+        job = sub.add_parser(name, help=helps[name])
         job.add_argument("--sources", required=True, help="folder of <name>.parquet extracts")
         job.add_argument("--output", required=True, help="folder of the published datasets")
         job.add_argument("--database", required=True, help="catalog database of the tables")
@@ -35,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         if name == "user-property":
             job.add_argument("--staging", default=None,
                              help="folder for one consistent copy of the sources")
-    sql = sub.add_parser("sql")
+    sql = sub.add_parser("sql", help="run Spark SQL over published tables")
     sql.add_argument("--database", default=None)
     sql.add_argument("--rows", type=int, default=50, help="rows to print")
     sql.add_argument("query")
