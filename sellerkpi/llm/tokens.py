@@ -52,36 +52,41 @@ def _rule(spec: dict):
     return None
 
 
-class WordTokenizer:
-    """A tokenizer that remembers the ids of words."""
+class WordEncoder:
+    """Ids of texts from the ids of their words, each distinct word encoded once."""
 
-    def __init__(self, spec: str):
-        self.library = Tokenizer.from_str(spec)
-        self.library.no_truncation()
-        self.library.no_padding()
-        parsed = json.loads(spec)
-        self.rule = _rule(parsed)
-        # A special token without the usual marks could hide inside a word.
-        if any(not t["content"].startswith("<|") for t in parsed.get("added_tokens", [])):
-            self.rule = None
+    def __init__(self):
         self._forget()
 
+    def words_of(self, texts: pa.Array) -> pa.Array:
+        """The words of each text, in order."""
+        raise NotImplementedError
+
+    def left_whole(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text must be encoded whole."""
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` in a row, and the number of ids of each."""
+        raise NotImplementedError
+
+    def encode_text(self, text: str) -> list[int]:
+        """The ids of one text that is left whole."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        encoded = self.library.encode(words.to_pylist(), is_pretokenized=True,
-                                      add_special_tokens=False)
-        of_word = np.fromiter(encoded.word_ids, np.int64, len(encoded))
-        counts = np.bincount(of_word, minlength=len(words))
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        ids, counts = self.encode_words(words.to_pylist())
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         self.words = pa.concat_arrays([self.words, words])
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = self.rule[0](texts)
+        lists = self.words_of(texts)
         words = lists.flatten().dictionary_encode()
         known = pc.index_in(words.dictionary, value_set=self.words)
         if known.null_count:
@@ -99,7 +104,7 @@ class WordTokenizer:
         return ids, ends[bounds - bounds[0]]
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(self.library.encode(t, add_special_tokens=False).ids, np.uint32)
+        found = [np.array(self.encode_text(t), np.uint32)
                  for t in texts.to_pylist()]
         return (np.concatenate([np.empty(0, np.uint32), *found]),
                 np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64))
@@ -116,8 +121,7 @@ class WordTokenizer:
             done = sizes[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
             part = texts.slice(first, last - first)
-            whole = np.ones(len(part), bool) if self.rule is None else pc.match_substring_regex(
-                part, self.rule[1]).to_numpy(zero_copy_only=False)
+            whole = self.left_whole(part)
             if whole.all():
                 yield first, *self._whole(part)
             elif not whole.any():
@@ -133,6 +137,37 @@ class WordTokenizer:
             first = last
 
 
+class WordTokenizer(WordEncoder):
+    """A tokenizer of the ``tokenizers`` library that remembers the ids of words."""
+
+    def __init__(self, spec: str):
+        super().__init__()
+        self.library = Tokenizer.from_str(spec)
+        self.library.no_truncation()
+        self.library.no_padding()
+        parsed = json.loads(spec)
+        self.rule = _rule(parsed)
+        # A special token without the usual marks could hide inside a word.
+        if any(not t["content"].startswith("<|") for t in parsed.get("added_tokens", [])):
+            self.rule = None
+
+    def words_of(self, texts: pa.Array) -> pa.Array:
+        return self.rule[0](texts)
+
+    def left_whole(self, texts: pa.Array) -> np.ndarray:
+        if self.rule is None:
+            return np.ones(len(texts), bool)
+        return pc.match_substring_regex(texts, self.rule[1]).to_numpy(zero_copy_only=False)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        of_word = np.fromiter(encoded.word_ids, np.int64, len(encoded))
+        return np.array(encoded.ids, np.uint32), np.bincount(of_word, minlength=len(words))
+
+    def encode_text(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(spec: str) -> WordTokenizer:
     """The process's own ``WordTokenizer`` for a tokenizer's JSON text."""
