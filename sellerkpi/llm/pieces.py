@@ -182,7 +182,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """doc_id and text of every row of ``encoded`` (doc_id, ids); NULL ids give the empty text.
+    """Every row of ``encoded`` (doc_id, ids) with its text; NULL ids give the empty text.
 
     A text's U+2581 characters come back as spaces, which the model cannot tell from them.
     """
@@ -193,7 +193,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         encoder = piece_encoder(content)
         for batch in batches:
             texts = [encoder.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())],
-                                             ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                             ["doc_id", "ids", "text"])
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, text string")
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

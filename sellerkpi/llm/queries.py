@@ -9,14 +9,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerkpi.session import new_work_dir
 
 from .exact_dedup import exact_duplicates
+from .id_files import read_id_files, write_id_files
+from .licences import scan_licences
+from .near_dedup import near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack_documents
+from .pieces import decode_pieces, encode_pieces
+from .quality import quality_scores
 from .sharding import shard_documents
 from .token_counts import count_tokens
 
+#: Documents whose labels are kept for measuring; the classifier never learns from them.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 1"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -45,3 +55,41 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents dealt to 24 shards of equal size."""
     return shard_documents(_table(spark, sf_dir, "documents"), 24)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of each document, and whether its label was held out."""
+    scores = quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"),
+                            f"not ({HELD_OUT})")
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of each document, and the checksum of the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_table(spark, sf_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                          F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence names and licence texts found in each document."""
+    return scan_licences(_table(spark, sf_dir, "documents"))
+
+
+def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, and the one of each that stays."""
+    return near_duplicates(_table(spark, sf_dir, "documents"), width=2)
+
+
+def document_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids to binary files and list what the files hold."""
+    folder = new_work_dir(spark, "id-files")
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_id_files(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), folder, 1, shards)
+    return read_id_files(spark, folder)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector."""
+    return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
