@@ -25,6 +25,14 @@ from .common import text_or_empty
 from .tokens import WordEncoder
 
 SPACE, END = "▁", "\0"
+#: Characters whose suffixes are sorted together.
+BATCH_CHARACTERS = 1 << 19
+#: Ids decoded at once.
+DECODE_IDS = 1 << 20
+#: Words with more characters are relaxed one by one.
+LONG_WORD = 64
+#: More than the longest piece of a model; an edge's key is its start times this, plus its length.
+STRIDE = 1 << 10
 
 
 def sorted_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -72,13 +80,18 @@ class PieceEncoder(WordEncoder):
         texts = [library.id_to_piece(i) for i in plain]
         self.piece_ids = np.array(plain)
         self.scores = [library.get_score(i) for i in size]
+        # Equal scores have equal ranks; the best is 0.
+        self.ranks = np.unique(-np.array(self.scores), return_inverse=True)[1].astype(np.int64)
         self.lengths = np.array([len(t) for t in texts])
         self.pieces = np.zeros((len(texts), self.lengths.max()), np.uint32)
         for row, text in zip(self.pieces, texts):
             row[:len(text)] = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         self.bytes = {b: library.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
-        self.symbols = {i: library.id_to_piece(i) for i in size}
-        self.values = {i: b for b, i in self.bytes.items()}
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)])
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        spellings = [values.get(i, library.id_to_piece(i).replace(SPACE, " ").encode()) for i in size]
+        self.spelling = np.frombuffer(b"".join(spellings), np.uint8)
+        self.spelling_starts = np.concatenate([[0], np.cumsum([len(x) for x in spellings])])
         self.joined = any(re.search(f"[^{SPACE}]{SPACE}", t) for t in texts)
 
     def words_of(self, texts: pa.Array) -> pa.Array:
@@ -93,34 +106,96 @@ class PieceEncoder(WordEncoder):
             return np.ones(len(texts), bool)
         return pc.match_substring(texts, END).to_numpy(zero_copy_only=False)
 
-    def encode_text(self, text: str) -> list[int]:
-        return self.encode_words([SPACE + text.replace(" ", SPACE)] if text else [""])[0].tolist()
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.encode_words([SPACE + t.replace(" ", SPACE) if t else t for t in texts])
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts, first = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        sizes = np.cumsum([len(w) for w in words])
+        while first < len(words):
+            done = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, done + BATCH_CHARACTERS, "right")))
+            for out, part in zip((ids, counts), self._match(words[first:last])):
+                out.append(part)
+            first = last
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _match(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         codes = np.frombuffer((END.join(words) + END).encode("utf-32-le"), np.uint32)
         suffixes = sorted_suffixes(codes, self.pieces.shape[1])
         low, high = occurrences(codes, suffixes, self.pieces, self.lengths)
         found = high - low
         first = np.repeat(low - np.concatenate([[0], np.cumsum(found)[:-1]]), found)
-        starts = suffixes[first + np.arange(found.sum())]
-        keys = starts * 64 + np.repeat(self.lengths, found)
+        keys = suffixes[first + np.arange(found.sum())] * STRIDE + np.repeat(self.lengths, found)
         order = np.argsort(keys)
-        edges = dict(zip(keys[order].tolist(), np.repeat(self.piece_ids, found)[order].tolist()))
-        ids, counts, at = [], [], 0
-        for word in words:
-            own = self._relax(word, at, edges)
-            ids.extend(own)
-            counts.append(len(own))
-            at += len(word) + 1
-        return np.array(ids, np.uint32), np.array(counts, np.int64)
-
-    def _relax(self, word: str, at: int, edges: dict[int, int]) -> list[int]:
-        """Join the symbols of the word at ``at`` along ``edges``, best and leftmost first."""
+        keys, pieces = keys[order], np.repeat(self.piece_ids, found)[order]
+        sizes = np.array([len(w) for w in words])
+        starts = np.concatenate([[0], np.cumsum(sizes + 1)])
+        long = np.flatnonzero(sizes > LONG_WORD)
+        ids, counts = self._relax(codes, starts, np.where(sizes > LONG_WORD, 0, sizes), keys, pieces)
+        if not len(long):
+            return ids, counts
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for i in long:
+            own = slice(*np.searchsorted(keys, starts[i:i + 2] * STRIDE))
+            edges = dict(zip(keys[own].tolist(), pieces[own].tolist()))
+            parts[i] = np.array(self._relax_long(words[i], int(starts[i]), edges))
+        return np.concatenate(parts), np.array([len(x) for x in parts])
+
+    def _relax(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray,
+               pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join symbols along the edges, in each turn the best and leftmost pair of every word."""
+        none = np.iinfo(np.int64).max
+
+        def edge(at: np.ndarray, length: np.ndarray) -> np.ndarray:
+            wanted = at * STRIDE + np.minimum(length, STRIDE - 1)
+            near = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+            return np.where(keys[near] == wanted, pieces[near], -1) if len(keys) else np.full(len(at), -1)
+
+        def cost(at: np.ndarray, length: np.ndarray) -> np.ndarray:
+            piece = edge(at, length)
+            return np.where(piece >= 0, self.ranks[piece] << 32 | at, none)
+
+        place = np.arange(len(codes))
+        word = np.repeat(np.arange(len(sizes)), np.diff(starts))
+        limit = (starts[:-1] + sizes)[word]
+        end, before = place + 1, place - 1
+        end[place >= limit] = 0
+        pair = np.full(len(codes), none)
+        inner = np.flatnonzero(place + 1 < limit)
+        pair[inner] = cost(inner, np.full(len(inner), 2))
+        open_words = np.arange(len(sizes))
+        while len(open_words):
+            best = np.minimum.reduceat(pair, starts[:-1])[open_words]
+            open_words, best = open_words[best < none], best[best < none]
+            left = best & 0xFFFFFFFF
+            right = end[left]
+            stop = end[right]
+            end[left], end[right], pair[right], pair[left] = stop, 0, none, none
+            on = stop < limit[left]
+            before[stop[on]] = left[on]
+            pair[left[on]] = cost(left[on], end[stop[on]] - left[on])
+            back = before[left]
+            on = back >= starts[:-1][open_words]
+            pair[back[on]] = cost(back[on], stop[on] - back[on])
+        symbols = np.flatnonzero(end)
+        piece = edge(symbols, end[symbols] - symbols)
+        code = codes[symbols]
+        spelt = piece < 0
+        width = np.where(spelt, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
+        ids = np.repeat(piece, width)
+        if spelt.any():
+            text = code[spelt].tobytes().decode("utf-32-le").encode()
+            ids[np.repeat(spelt, width)] = self.byte_ids[np.frombuffer(text, np.uint8)]
+        return ids, np.bincount(word[symbols], width, len(sizes)).astype(np.int64)
+
+    def _relax_long(self, word: str, at: int, edges: dict[int, int]) -> list[int]:
+        """As ``_relax`` for one word of any length, with the possible joins in a heap."""
         n, scores, longest = len(word), self.scores, self.pieces.shape[1]
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waiting = []
         for i in range(n - 1):
-            piece = edges.get((at + i) * 64 + 2)
+            piece = edges.get((at + i) * STRIDE + 2)
             if piece is not None:
                 waiting.append((-scores[piece], i, i + 2))
         heapq.heapify(waiting)
@@ -134,12 +209,12 @@ class PieceEncoder(WordEncoder):
                 before[end] = left
             for a, b in ((before[left], end), (left, ends[end] if end < n else 0)):
                 if a >= 0 and 0 < b - a <= longest:
-                    piece = edges.get((at + a) * 64 + b - a)
+                    piece = edges.get((at + a) * STRIDE + b - a)
                     if piece is not None:
                         heapq.heappush(waiting, (-scores[piece], a, b))
         ids, i = [], 0
         while i < n:
-            piece = edges.get((at + i) * 64 + ends[i] - i)
+            piece = edges.get((at + i) * STRIDE + ends[i] - i)
             if piece is None:
                 ids.extend(self.bytes[b] for b in word[i:ends[i]].encode())
             else:
@@ -147,11 +222,24 @@ class PieceEncoder(WordEncoder):
             i = ends[i]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``: pieces joined, byte pieces as UTF-8, without the first space."""
-        values, symbols = self.values, self.symbols
-        parts = [bytes([values[i]]) if i in values else symbols[i].encode() for i in ids]
-        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts of ``ids[bounds[i]:bounds[i + 1]]``: pieces joined, without the first space."""
+        sizes = np.diff(self.spelling_starts)[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        flat = self.spelling[np.arange(ends[-1]) + np.repeat(self.spelling_starts[ids] - ends[:-1], sizes)]
+        starts = ends[bounds]
+        led = starts[:-1][starts[:-1] < starts[1:]]
+        drop = np.zeros(len(flat) + 1, np.int64)
+        drop[led[flat[led] == ord(" ")] + 1] = 1
+        keep = np.ones(len(flat), bool)
+        keep[np.flatnonzero(drop) - 1] = False
+        starts = starts - np.cumsum(drop)[starts]
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(starts), pa.py_buffer(flat[keep])])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text encodes to may spell broken characters
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -192,8 +280,16 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(content)
         for batch in batches:
-            texts = [encoder.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            first = 0
+            while first < batch.num_rows:
+                done = sizes[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(sizes, done + DECODE_IDS, "right")))
+                part = batch.slice(first, last - first)
+                ids = part.column(1).flatten().to_numpy(zero_copy_only=False)
+                bounds = np.concatenate([[0], sizes[first:last] - done]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns, encoder.decode(ids, bounds)],
+                                                 ["doc_id", "ids", "text"])
+                first = last
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerkpi.session import new_work_dir
 
+from .common import stored
 from .exact_dedup import exact_duplicates
 from .id_files import read_id_files, write_id_files
 from .licences import scan_licences
@@ -67,7 +68,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and the checksum of the text that they decode to."""
     model = _tokenizer("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(_table(spark, sf_dir, "documents"), model), model)
+    # Stored in between, so that a task never runs the encoder and the decoder side by side.
+    ids = stored(encode_pieces(_table(spark, sf_dir, "documents"), model), "piece-ids")
+    decoded = decode_pieces(ids, model)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
                           F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 

@@ -70,8 +70,8 @@ class WordEncoder:
         """All ids of ``words`` in a row, and the number of ids of each."""
         raise NotImplementedError
 
-    def encode_text(self, text: str) -> list[int]:
-        """The ids of one text that is left whole."""
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, for texts that are left whole."""
         raise NotImplementedError
 
     def _forget(self) -> None:
@@ -86,6 +86,8 @@ class WordEncoder:
         self.words = pa.concat_arrays([self.words, words])
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not len(texts):
+            return np.empty(0, np.uint32), np.zeros(1, np.int64)
         lists = self.words_of(texts)
         words = lists.flatten().dictionary_encode()
         known = pc.index_in(words.dictionary, value_set=self.words)
@@ -103,12 +105,6 @@ class WordEncoder:
         bounds = lists.offsets.to_numpy().astype(np.int64)
         return ids, ends[bounds - bounds[0]]
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(self.encode_text(t), np.uint32)
-                 for t in texts.to_pylist()]
-        return (np.concatenate([np.empty(0, np.uint32), *found]),
-                np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64))
-
     def encode(self, texts: pa.Array):
         """Yield (first text, ids, bounds) for slices of ``texts``.
 
@@ -122,18 +118,16 @@ class WordEncoder:
             last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
             part = texts.slice(first, last - first)
             whole = self.left_whole(part)
-            if whole.all():
-                yield first, *self._whole(part)
-            elif not whole.any():
-                yield first, *self._cut(part)
-            else:
-                for i in range(len(part)):
-                    if whole[i]:
-                        yield first + i, *self._whole(part.slice(i, 1))
-                    elif i == 0 or whole[i - 1]:
-                        rest = np.flatnonzero(whole[i:])
-                        run = int(rest[0]) if len(rest) else len(part) - i
-                        yield first + i, *self._cut(part.slice(i, run))
+            ids, bounds = self._cut(part.filter(pa.array(~whole)))
+            if whole.any():
+                more, counts = self.encode_texts(part.filter(pa.array(whole)).to_pylist())
+                starts, sizes = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
+                starts[~whole], sizes[~whole] = bounds[:-1], np.diff(bounds)
+                starts[whole], sizes[whole] = len(ids) + np.cumsum(counts) - counts, counts
+                bounds = np.concatenate([[0], np.cumsum(sizes)])
+                ids = np.concatenate([ids, more.astype(np.uint32)])[
+                    np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)]
+            yield first, ids, bounds
             first = last
 
 
@@ -164,8 +158,9 @@ class WordTokenizer(WordEncoder):
         of_word = np.fromiter(encoded.word_ids, np.int64, len(encoded))
         return np.array(encoded.ids, np.uint32), np.bincount(of_word, minlength=len(words))
 
-    def encode_text(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(x) for x in found])
 
 
 @lru_cache(maxsize=2)
