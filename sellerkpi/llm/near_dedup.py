@@ -1,9 +1,10 @@
 """Near-duplicate groups by similarity sketches, banding and exact verification.
 
 Equal shingle sets fold into one class first. Classes that share a band of their sketches are
-candidates. In a bucket each class is first compared with the smallest one only. Pairs that this
-leaves in different groups are then compared too, so no pair that a band brings together is
-lost, while a bucket of many copies costs one comparison per member. Links are confirmed on the
+candidates. In a bucket each class is compared with one member at a time, as long as this joins groups
+and many pairs are left. The pairs still in different groups are then compared one by one, so no
+pair that a band brings together is lost, while a bucket of many copies costs a few comparisons
+per member. Links are confirmed on the
 full shingle sets.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,15 @@ from .common import stored
 from .components import connected_components
 from .shingles import mixed, shingle_sets, similarity_sketches
 
-#: Coordinates of a sketch, and of one band. A pair of similarity 0.8 shares none of the 32 bands
-#: with a probability of 5e-8.
-COORDINATES, BAND = 128, 4
+#: Coordinates of a sketch, and of one band. A pair of similarity 0.8 shares none of the 42 bands
+#: with a probability of 3e-6.
+COORDINATES, BAND = 256, 6
 #: Pairs whose sketches agree in fewer coordinates than this many standard deviations below the
-#: threshold are not compared in full (probability of losing a link: 3e-7).
-DEVIATIONS = 5
+#: threshold are not compared in full (probability of losing a link: 3e-6).
+DEVIATIONS = 4.5
+#: Members of a bucket that meet in one task, and pairs per member from which on a bucket's members are
+#: compared with single ones first.
+MEET, MANY = 2_000, 50
 
 SKETCH = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
 
@@ -39,7 +44,7 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
                 values = similarity_sketches(shingles, bounds, COORDINATES)
                 bands = np.zeros((len(values), COORDINATES // BAND), np.uint64)
                 for k in range(BAND):
-                    bands = mixed(bands ^ values[:, k::BAND], k)
+                    bands = mixed(bands ^ values[:, k:bands.shape[1] * BAND:BAND], k)
                 bands = mixed(bands + np.arange(bands.shape[1], dtype=np.uint64))
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles, s))])
                         for s in (1, 2)]
@@ -57,12 +62,15 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH)
 
 
+def _least_matches(percent: int) -> float:
+    """Fewest equal bytes in the sketches of two sets that may be similar enough."""
+    expected = percent / 100 + (1 - percent / 100) / 256
+    return COORDINATES * expected - DEVIATIONS * np.sqrt(COORDINATES * expected * (1 - expected))
+
+
 def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose set sizes and sketches allow the wanted similarity."""
-    share = percent / 100
-    random_match = 1 / 256
-    expected = share + (1 - share) * random_match
-    least = COORDINATES * expected - DEVIATIONS * np.sqrt(COORDINATES * expected * (1 - expected))
+    least = _least_matches(percent)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +86,37 @@ def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(near, "a long, b long"))
 
 
+def _promising_within(apart: DataFrame, sizes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """As ``_promising``, for all pairs of one band but different components.
+
+    Members meet in memory, in blocks of about ``MEET`` each, so only promising pairs become rows.
+    """
+    least = _least_matches(percent)
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        ids, component, n, block = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
+        sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, COORDINATES)
+        crossing = group["low"].iloc[0] != group["high"].iloc[0]
+        parts = [np.zeros((0, 2), np.int64)]
+        for i in range(len(ids) - 1):
+            rest = slice(i + 1, None)
+            ok = (component[rest] != component[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
+            if crossing:
+                ok &= block[rest] != block[i]
+            at = np.flatnonzero(ok) + i + 1
+            at = at[(sketch[at] == sketch[i]).sum(axis=1) >= least]
+            parts.append(np.column_stack([np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])]))
+        return pd.DataFrame(np.concatenate(parts), columns=["a", "b"])
+
+    blocks = F.ceil(F.col("n") / MEET)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    meeting = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
+        F.least(other, F.col("block")).alias("low"), F.greatest(other, F.col("block")).alias("high"))))
+    rows = apart.join(sizes.select("band", "n"), "band").withColumn("block", own).withColumn("at", meeting)
+    return rows.join(sketches, "doc_id").select("band", "at.*", "block", "doc_id", "component", "n_shingles", "sketch") \
+        .groupBy("band", "low", "high").applyInPandas(meet, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are similar enough."""
 
@@ -119,27 +158,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = stored(one_each.select("doc_id", "n_shingles", "sketch").join(
         members.select("doc_id").distinct(), "doc_id", "left_semi"), "near-sketches")
 
-    stars = members.where("doc_id <> centre").select(
-        F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = stored(_promising(stars, sketches, percent), "near-pairs")
-    # Pairs left over by the first turn lie among the members of the same buckets.
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
         sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-    links = stored(_confirmed(stars, texts, width, percent), "near-links")
-    groups = connected_components(links)
-
-    labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("band")
-    labelled = labelled.join(split, "band", "left_semi")
-    others = labelled.select("band", F.col("doc_id").alias("other"), F.col("component").alias("its"))
-    rest = labelled.join(others, "band").where("component < its").select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    rest = stored(_promising(rest, sketches, percent), "near-pairs")
-    links = links.union(_confirmed(rest, texts, width, percent))
-    groups = connected_components(links)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(_confirmed(pairs.distinct(), texts, width, percent), "near-links")
+
+    links = confirmed(_promising(members.where("doc_id <> centre").select(
+        F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, percent))
+    groups, turn, more = connected_components(links), 0, True
+    while more:
+        labelled = members.select("band", "doc_id").join(
+            groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        sizes = stored(labelled.groupBy("band", "component").count().groupBy("band").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("inner"),
+            F.count("*").alias("components")).where("components > 1"), "near-buckets")
+        waiting, left = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first()
+        if not waiting:
+            break
+        turn += 1
+        apart = stored(labelled.join(sizes.select("band"), "band", "left_semi"), "near-buckets")
+        found = None
+        if left > MANY * waiting:
+            # Large buckets: compare their members with another one of them first.
+            centre = apart.groupBy("band").agg(F.min_by(
+                F.struct(F.col("doc_id").alias("a"), F.col("component").alias("its")),
+                F.xxhash64("doc_id", F.lit(turn))).alias("centre")).select("band", "centre.*")
+            found = confirmed(_promising(apart.join(centre, "band").where("component <> its").select(
+                F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), sketches, percent))
+            more = not found.isEmpty()
+        if found is None or not more:
+            found, more = confirmed(_promising_within(apart, sizes, sketches, percent)), False
+        links = links.union(found)
+        groups = connected_components(links)
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         F.col("content").alias("_content"), F.col("n_shingles").alias("_n"),
