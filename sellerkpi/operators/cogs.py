@@ -7,9 +7,8 @@ month. The rate counts listing rows (repeats each time), not clients.
 ``listings`` is the largest table and one token may hold a large share of it, so
 listings are first reduced to one row per token (``token_listing_counts``) with
 map-side partial aggregation; only those per-token rows meet the qualifying
-token set. Row-level results (``paid_seller_listings``) broadcast the qualifying
-token set when its row count is checked to be below a bound and otherwise use a
-shuffle semi join, whose skewed partitions adaptive execution splits.
+token set. Row-level results (``paid_seller_listings``) use a semi join; Spark broadcasts the
+token set if it is small, and otherwise splits the partitions of large tokens.
 """
 
 from __future__ import annotations
@@ -20,10 +19,6 @@ from pyspark.sql import functions as F
 from sellerkpi.functions.columns import cogs, is_paid_plan
 from sellerkpi.operators.cohorts import positive_latest_sales
 
-# Largest key set broadcast to every executor: 8 bytes per token id, so well under
-# the default broadcast limits even with per-row overhead.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 def active_listings(listings: DataFrame) -> DataFrame:
     """Listing rows with ``is_active`` true (false and NULL are left out)."""
@@ -129,101 +124,30 @@ def listing_cogs_gaps(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
           ("listing_rows", "missing_product_cost", "missing_shipping_cost", "zeroed_rows")])
 
 
-def bounded_broadcast(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Broadcast hint on ``keys`` only when its row count is checked to be <= ``max_rows``."""
-    if keys.count() <= max_rows:
-        return F.broadcast(keys)
-    return keys
-
-
 def paid_seller_listings(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
-                         subscriptions: DataFrame,
-                         max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+                         subscriptions: DataFrame) -> DataFrame:
     """Active listing rows (token_id, asin, cogs) whose token qualifies, each row once."""
-    keys = bounded_broadcast(qualifying_tokens(tokens, sales, subscriptions), max_broadcast_keys)
+    keys = qualifying_tokens(tokens, sales, subscriptions)
     return listing_cogs(listings).join(keys, "token_id", "left_semi")
 
 
-def _file_stats(rows: DataFrame) -> tuple[int, int, float, float, float, int]:
-    """Per-file qualifying rows y and positive rows x, summed: n, Y, X, Σy², Σx², Σxy.
-
-    One Spark job; only the six sums come back to the driver.
-    """
-    per_file = rows.groupBy(F.input_file_name().alias("_file")).agg(
-        F.count(F.lit(1)).cast("double").alias("y"),
-        F.sum(F.when(F.col("cogs") > 0, 1).otherwise(0)).cast("double").alias("x"))
-    r = per_file.agg(F.count(F.lit(1)), F.sum("y"), F.sum("x"), F.sum(F.col("y") * F.col("y")),
-                     F.sum(F.col("x") * F.col("x")), F.sum(F.col("x") * F.col("y"))).first()
-    return tuple(0 if v is None else v for v in r)
-
-
-def ratio_half_width(n: int, total_files: int, y: float, x: float, yy: float, xx: float,
-                     xy: float, z: float) -> float:
-    """Half-width of the normal confidence interval of the ratio x / y estimated from a
-    simple random sample of n of total_files files (ratio estimator, with the
-    finite-population correction)."""
-    if n >= total_files:
-        return 0.0
-    if n < 2 or y <= 0:
-        return float("inf")
-    r = x / y
-    ss = max(xx - 2 * r * xy + r * r * yy, 0.0) / (n - 1)
-    mean_y = y / n
-    var = (1 - n / total_files) * ss / (n * mean_y * mean_y)
-    return z * var ** 0.5
-
-
 def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFrame,
-                          subscriptions: DataFrame, abs_error: float = 0.01,
-                          z: float = 2.576, min_files: int = 30, seed: int = 17,
-                          max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-                          listings_path: str | None = None) -> DataFrame:
-    """Estimate cogs_adoption from a random sample of the listing files.
-
-    Whole files are the sampling units, so only the sampled files are read. Files
-    are drawn at random in growing batches; after each batch the ratio estimate
-    and its confidence interval are computed from per-file totals, which accounts
-    for rows of one token being clustered in some files. Sampling stops once the
-    half-width at normal quantile ``z`` (2.576 = 99%) is within ``abs_error`` and at
-    least ``min_files`` files were read; when every file has been read the result
-    is exact. ``sample_rows`` is the number of qualifying rows used.
-
-    Files are sampled from ``listings_path`` (Parquet with the listings columns);
-    without it, ``listings`` is read whole and the result is exact.
+                          subscriptions: DataFrame, sample_rows: int = 20_000,
+                          seed: int = 17) -> DataFrame:
+    """Estimate cogs_adoption from a random sample of listing rows.
+
+    Rows are drawn one by one before the join, so neither the layout of the files nor a token
+    that holds many rows biases the estimate. The rate grows tenfold until the sample has
+    ``sample_rows`` qualifying rows or every row is in it. With 20,000 rows the estimate is within
+    0.01 of the exact rate with 99% confidence, whatever that rate is.
     """
-    import random
-
-    spark = listings.sparkSession
-    keys = bounded_broadcast(qualifying_tokens(tokens, sales, subscriptions), max_broadcast_keys)
-
-    def qualifying(frame: DataFrame) -> DataFrame:
-        return active_listings(frame).select("token_id", cogs().alias("cogs")) \
-            .join(keys, "token_id", "left_semi")
-
-    files = []
-    if listings_path is not None:
-        files = sorted(spark.read.schema(listings.schema).parquet(listings_path).inputFiles())
-    random.Random(seed).shuffle(files)
-    schema = "cogs_adoption double, sample_rows bigint"
-    if len(files) <= min_files:
-        return qualifying(listings).agg(
-            F.try_divide(F.sum(F.when(F.col("cogs") > 0, 1).otherwise(0)).cast("double"),
-                         F.count(F.lit(1)).cast("double")).alias("cogs_adoption"),
-            F.count(F.lit(1)).alias("sample_rows"))
-
-    totals = [0, 0.0, 0.0, 0.0, 0.0, 0.0]
-    used = 0
-    step = min_files
-    while used < len(files):
-        batch = files[used:used + step]
-        used += len(batch)
-        stats = _file_stats(qualifying(spark.read.schema(listings.schema).parquet(*batch)))
-        totals = [a + b for a, b in zip(totals, stats)]
-        # Files without qualifying rows still count as sampled units (y = x = 0).
-        n = used
-        if ratio_half_width(n, len(files), *totals[1:], z=z) <= abs_error:
+    keys = qualifying_tokens(tokens, sales, subscriptions)
+    drawn = active_listings(listings).select("token_id", cogs().alias("cogs"), F.rand(seed).alias("_draw"))
+    for rate in (0.001, 0.01, 0.1, 1.0):
+        found = drawn.where(F.col("_draw") < rate).join(keys, "token_id", "left_semi").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("cogs") > 0).alias("positive")).first()
+        if found["n"] >= sample_rows:
             break
-        step = used
-    y, x = totals[1], totals[2]
-    rate = x / y if y > 0 else None
-    return spark.createDataFrame([(rate, int(y))], schema)
+    share = found["positive"] / found["n"] if found["n"] else None
+    return listings.sparkSession.createDataFrame([(share, found["n"])],
+                                                 "cogs_adoption double, sample_rows bigint")

@@ -92,7 +92,8 @@ def token_snapshot_row(tokens: DataFrame, status: str, as_of: dt.date | str | No
                        session_tz: str = DEFAULT_SESSION_TZ,
                        report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
     """The one-row published snapshot for ``status`` ('active' or 'inactive')."""
-    counts = _status_measures(token_holder_pairs(tokens))
+    rows = tokens.where(F.col("status") == F.lit(status == "active"))
+    counts = _status_measures(token_holder_pairs(rows))
     return _snapshot_from_measures(counts, status, as_of, session_tz, report_tz)
 
 

@@ -8,6 +8,7 @@ only that day) and registers its tables in the catalog.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,9 @@ def checked_sources(spark: SparkSession, sources: SourceSet | str,
     mismatch stops the job before anything is written.
     """
     if isinstance(sources, SourceSet):
+        present = [n for n in names if n in sources.names()]
+        require_declared_schemas({n: sources.table(n).schema for n in present},
+                                 {n: schemas.SOURCES[n] for n in present})
         return sources
     found = parquet_schemas(spark, sources, names)
     require_declared_schemas(found, {n: schemas.SOURCES[n] for n in names})
@@ -132,7 +136,7 @@ def run_user_property_job(spark: SparkSession, sources: SourceSet | str, as_of=N
                           report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
     """Compute and publish the ``user_property`` row for ``as_of``.
 
-    With ``staging_dir`` every source is first copied once (see
+    With ``staging_dir`` every source is first copied once, to a new folder under it for this run (see
     :func:`sellerkpi.sources.staging.stage_sources`), so all metrics read one
     consistent copy even when the sources are live databases. Raises
     :class:`EmptyCohortError` without writing when a rate is NULL. Returns the
@@ -140,7 +144,7 @@ def run_user_property_job(spark: SparkSession, sources: SourceSet | str, as_of=N
     """
     src = checked_sources(spark, sources)
     if staging_dir is not None:
-        src = stage_sources(src, staging_dir)
+        src = stage_sources(src, f"{staging_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
     day_of = resolve_as_of(as_of)
     snapshot = user_property_snapshot(src, day_of, session_tz, report_tz).cache()
     try:

@@ -14,7 +14,7 @@ from sellerkpi.functions.columns import utc_date
 from sellerkpi.functions.stamp import snapshot_stamp_columns
 from sellerkpi.operators import adoption, cogs, cohorts, keywords, monthly, sets, tokens
 from sellerkpi.operators.snapshot import user_property_snapshot as _user_property_snapshot
-from sellerkpi.plans.jobs import run_token_snapshot_job, run_user_property_job
+from sellerkpi.plans.jobs import checked_sources, run_token_snapshot_job, run_user_property_job
 from sellerkpi.session import new_work_dir
 from sellerkpi.sources import quality, staging
 from sellerkpi.sources.tables import SourceSet
@@ -188,9 +188,8 @@ def listing_cogs_gaps(spark, source_dir) -> DataFrame:
 
 
 def sampled_cogs_adoption(spark, source_dir) -> DataFrame:
-    """The COGS rate estimated from a random sample of listing files (±0.01 at 99%)."""
-    return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir),
-                                      listings_path=f"{source_dir.rstrip('/')}/listings.parquet")
+    """The COGS rate estimated from a random sample of listing rows (±0.01 at 99%)."""
+    return cogs.sampled_cogs_adoption(*_cogs_inputs(spark, source_dir))
 
 
 def listing_preview(spark, source_dir) -> DataFrame:
@@ -320,5 +319,5 @@ def source_schema_check(spark, source_dir) -> DataFrame:
 def source_staging_extract(spark, source_dir, staging_dir=None) -> DataFrame:
     """Stage every source once as Parquet; rows staged per source."""
     target = staging_dir or new_work_dir(spark, "staging")
-    staged = staging.stage_sources(_src(spark, source_dir), target)
+    staged = staging.stage_sources(checked_sources(spark, source_dir), target)
     return staging.staged_row_counts(staged)

@@ -2,12 +2,12 @@
 
 Jobs that must write intermediate or published data without an explicit path
 use a fresh folder under the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``), never a machine-local temporary folder.
+(``spark.checkpoint.dir``), or under the warehouse where that is unset, never a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,14 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session: a local folder is shared by all its executors.
-        folder = tempfile.mkdtemp(prefix="sellerkpi-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-    )
+    # The warehouse is shared by all executors too.
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -54,3 +48,13 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def finished_bases(spark: SparkSession, path: str) -> list[int]:
+    """The N of every finished folder ``upto=N`` in ``path``, those with a ``_SUCCESS`` file."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return [int(n.partition("=")[2]) for n in names
+            if n.startswith("upto=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]

@@ -110,15 +110,6 @@ def jdbc_query_scan(spark: SparkSession, connection: JdbcConnection, query: str,
     return spark.read.format("jdbc").options(**opts).load()
 
 
-# Paid subscriptions joined to tokens and accounts, run at the main database; the
-# PostgreSQL text of the original job with our relation names.
-PAID_CLIENT_TOKENS_QUERY = """SELECT s.client_id, m.token_id
-FROM plan_subscriptions AS s
-LEFT JOIN auth_tokens AS m ON s.client_id = m.client_id
-LEFT JOIN accounts AS c ON c.client_id = s.client_id
-WHERE m.token_id IS NOT NULL AND s.plan_id NOT LIKE '%Free%'"""
-
-
 @dataclass(frozen=True)
 class SplitPlan:
     """How to split one source read: key column, key bounds and range count."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +51,25 @@ def require_declared_schemas(found: Mapping[str, T.StructType],
         raise SchemaMismatch(f"sources do not match their declared schemas: {detail}")
 
 
+def _partly_missing(table: DataFrame) -> set[str]:
+    """Columns that some file of a Parquet table lacks."""
+    files = table.inputFiles()
+    if len(files) < 2:
+        return set()
+    rows = table.sparkSession.createDataFrame([(f,) for f in files], "file string")
+
+    def columns(frames):
+        for frame in frames:
+            for file in frame["file"]:
+                store, path = fs.FileSystem.from_uri(file)
+                with store.open_input_file(path) as stream:
+                    yield pd.DataFrame({"name": pq.read_schema(stream).names})
+
+    counts = rows.repartition(min(len(files), 200)).mapInPandas(columns, "name string").groupBy("name").count()
+    found = {r["name"] for r in counts.where(F.col("count") == len(files)).collect()}
+    return set(table.columns) - found
+
+
 def parquet_schemas(spark: SparkSession, directory: str,
                     names=tuple(schemas.SOURCES)) -> dict[str, T.StructType]:
     """Stored schemas of ``<directory>/<name>.parquet`` (footer metadata only).
@@ -60,7 +82,9 @@ def parquet_schemas(spark: SparkSession, directory: str,
     base = directory.rstrip("/")
 
     def stored(name: str) -> T.StructType:
-        return spark.read.parquet(f"{base}/{name}.parquet").schema
+        # Footers are read on the executors; files that disagree on a type raise here.
+        merged = spark.read.option("mergeSchema", "true").parquet(f"{base}/{name}.parquet")
+        return T.StructType([f for f in merged.schema if f.name not in _partly_missing(merged)])
 
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
         found = list(pool.map(stored, names))

@@ -3,7 +3,8 @@
 Each source is read once with its declared schema and written to
 ``<staging_dir>/<name>``. A table whose copy is complete (its ``_SUCCESS``
 marker exists) is skipped, so rerunning an interrupted extract neither loses nor
-repeats rows: unfinished tables are rewritten whole with overwrite mode.
+repeats rows: unfinished tables are rewritten whole with overwrite mode. So a folder belongs
+to one run; a later run that must see new data needs a folder of its own.
 """
 
 from __future__ import annotations

@@ -61,7 +61,7 @@ class SourceSet:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SourceSet":
         """Sources given as DataFrames (conformed to the declared schemas)."""
         loaders = {
-            name: (lambda d=df, s=schemas.SOURCES[name]: conform(d, s, fill_missing=True))
+            name: (lambda d=df, s=schemas.SOURCES[name]: conform(d, s))
             for name, df in frames.items()
         }
         return cls(spark, loaders, description="frames")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerkpi.session import ensure_dir, path_exists
+from sellerkpi.session import ensure_dir, finished_bases, path_exists
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,11 @@ def _versions(spark: SparkSession, layout: StreamLayout, name: str,
     changes_dir, base_dir = layout.changes(name), layout.base(name)
     changes = spark.read.schema(_with_long(schema, "batch_id")).parquet(changes_dir) \
         if path_exists(spark, changes_dir) else None
-    if not path_exists(spark, base_dir):
+    upto = max(finished_bases(spark, base_dir), default=None)
+    if upto is None:
         return changes
-    bases = spark.read.schema(_with_long(schema, "upto")).parquet(base_dir)
-    upto = bases.select(F.max("upto")).scalar()
-    base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    base = spark.read.schema(schema).parquet(f"{base_dir}/upto={upto}").withColumn(
+        "batch_id", F.lit(upto).cast("long"))
     if changes is None:
         return base
     return base.unionByName(changes.where(F.col("batch_id") > upto))
@@ -105,8 +105,8 @@ def compact_changelog(spark: SparkSession, layout: StreamLayout, name: str,
     """Write the current table of change log ``name`` as a new base; return its batch id.
 
     Safe while the stream runs: the base covers batches up to the last one found
-    at the start, and later batches are read on top of it. Rerunning it rewrites
-    the same base folder. Returns None when nothing has been written yet.
+    at the start, and later batches are read on top of it. Readers ignore a base until it is
+    finished, and a finished base is never written again. Returns None when nothing has been written yet.
     """
     changes_dir = layout.changes(name)
     if not path_exists(spark, changes_dir):
@@ -115,6 +115,8 @@ def compact_changelog(spark: SparkSession, layout: StreamLayout, name: str,
         .agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
+    if upto in finished_bases(spark, layout.base(name)):
+        return int(upto)
     versions = _versions(spark, layout, name, schema).where(F.col("batch_id") <= upto)
     values = [f.name for f in schema.fields if f.name not in keys]
     if values:

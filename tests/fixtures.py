@@ -5,12 +5,14 @@ The rows are made up for the tests; the expected values were worked out by hand.
 
 import datetime as dt
 
-from sellerkpi.sources.tables import SourceSet
+from sellerkpi.schemas import SOURCES
+from sellerkpi.sources.tables import SourceSet, conform
 
 D = dt.date
 
 
-def golden_sources(spark) -> SourceSet:
+def golden_frames(spark) -> dict:
+    """The made-up tables; columns that no metric reads are NULL."""
     frames = {
         "auth_tokens": spark.createDataFrame(
             [(1, 1, "a", "EU", True), (2, 1, "b", "EU", True), (3, 1, "c", "NA", True),
@@ -45,4 +47,8 @@ def golden_sources(spark) -> SourceSet:
             [(10, 100), (10, 101), (11, 100), (11, None), (13, 102), (14, 100), (14, 103),
              (99, 104)], "product_id bigint, phrase_id bigint"),
     }
-    return SourceSet.from_frames(spark, frames)
+    return {name: conform(frame, SOURCES[name], fill_missing=True) for name, frame in frames.items()}
+
+
+def golden_sources(spark) -> SourceSet:
+    return SourceSet.from_frames(spark, golden_frames(spark))

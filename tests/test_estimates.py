@@ -93,29 +93,24 @@ def _many_file_listings(spark, positive_rule):
     return (listings, toks, sales, subs), path
 
 
-def test_sampling_reads_a_fraction_of_many_files(spark):
+def test_sampling_a_table_of_many_files(spark):
     args, path = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
+    work = f"{path}-others"
+    for name, frame in zip(("tokens", "sales", "subscriptions"), args[1:]):
+        frame.write.parquet(f"{work}/{name}")
+    others = [spark.read.parquet(f"{work}/{n}") for n in ("tokens", "sales", "subscriptions")]
     assert len(args[0].inputFiles()) > 100
     exact = cogs.cogs_adoption(*args).first()[0]
-    row = cogs.sampled_cogs_adoption(*args, listings_path=path).first()
-    assert 0 < row["sample_rows"] < 400_000
+    row = cogs.sampled_cogs_adoption(args[0], *others).first()
+    assert 20_000 <= row["sample_rows"] < 400_000
     assert abs(row["cogs_adoption"] - exact) <= 0.01
 
 
-def test_sampling_reads_everything_when_files_differ_widely(spark):
-    # Shares of 0 or 1 per file: no sample small enough meets the bound.
-    args, path = _many_file_listings(spark, lambda token: token % 2 == 0)
+def test_sampling_with_a_large_token_in_files_of_its_own(spark):
+    # Shares of 0 or 1 per file.
+    args, _ = _many_file_listings(spark, lambda token: token % 2 == 0)
     exact = cogs.cogs_adoption(*args).first()[0]
-    row = cogs.sampled_cogs_adoption(*args, listings_path=path).first()
-    assert row["sample_rows"] == 400_000
-    assert row["cogs_adoption"] == pytest.approx(exact)
-
-
-def test_ratio_half_width():
-    # Every sampled file has the same share: no spread, so the interval is 0.
-    assert cogs.ratio_half_width(10, 100, 100.0, 50.0, 1000.0, 250.0, 500.0, 2.576) == 0.0
-    assert cogs.ratio_half_width(100, 100, 1.0, 1.0, 1.0, 1.0, 1.0, 2.576) == 0.0
-    assert cogs.ratio_half_width(1, 100, 10.0, 5.0, 100.0, 25.0, 50.0, 2.576) == float("inf")
+    assert abs(cogs.sampled_cogs_adoption(*args).first()["cogs_adoption"] - exact) <= 0.01
 
 
 def test_listing_preview_rows_come_from_listings(src):
@@ -131,12 +126,3 @@ def test_listing_preview_rows_come_from_listings(src):
         for c, v in zip(listings.columns, row):
             cond = cond & F.col(c).eqNullSafe(F.lit(v))
         assert listings.where(cond).count() >= n
-
-
-def test_sampling_without_a_path_reads_everything(spark):
-    args, _ = _many_file_listings(spark, lambda token: F.xxhash64(F.col("id")) % 3 == 0)
-    filtered = args[0].where(F.col("token_id") != 1)
-    exact = cogs.cogs_adoption(filtered, *args[1:]).first()[0]
-    row = cogs.sampled_cogs_adoption(filtered, *args[1:]).first()
-    assert row["sample_rows"] == filtered.count()
-    assert row["cogs_adoption"] == pytest.approx(exact)

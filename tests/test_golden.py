@@ -119,13 +119,19 @@ def test_snapshot_stamp(spark, as_of, session_tz, expected):
     assert tuple(row) == expected
 
 
-def test_semi_join_without_broadcast_gives_the_same_rows(src):
+def test_semi_join_without_broadcast_gives_the_same_rows(spark, src):
     t = src.table
     args = (t("listings"), t("auth_tokens"), t("monthly_sales"), t("plan_subscriptions"))
-    broadcast = cogs.paid_seller_listings(*args)
-    shuffled = cogs.paid_seller_listings(*args, max_broadcast_keys=0)
-    assert sorted(map(tuple, broadcast.collect()), key=str) == \
-        sorted(map(tuple, shuffled.collect()), key=str)
+    broadcast = cogs.paid_seller_listings(*args).collect()
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        shuffled = cogs.paid_seller_listings(*args).collect()
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert sorted(map(tuple, broadcast), key=str) == sorted(map(tuple, shuffled), key=str)
 
 
 def test_shared_token_counts_for_each_client_but_once_in_the_rate(spark):

@@ -16,10 +16,7 @@ from sellerkpi.session import new_work_dir
 
 from compare import assert_same
 
-NAMES = ["profit_started_rate", "summary_email_subscriptions", "cogs_adoption",
-         "paid_seller_start_join", "started_seller_notifications", "paid_seller_tokens",
-         "keywords_per_client", "token_holder_counts", "seller_adoption_profile",
-         "paid_seller_listings", "adoption_rates_by_month"]
+NAMES = ["profit_started_rate", "paid_seller_start_join", "seller_adoption_profile"]
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,7 @@ def test_staged_user_property_job_equals_direct_read(spark, data_dir):
                                    staging_dir=f"{work}/stage").collect()
     assert len(direct) == 1 and direct == staged
     assert direct[0]["date"] == dt.date(2025, 1, 9)
-    assert path_exists(spark, f"{work}/stage/listings/_SUCCESS")
+    assert spark.read.parquet(f"{work}/stage/*/listings").count() > 0
 
 
 def test_empty_cohort_is_not_published(spark, data_dir):
@@ -72,3 +72,28 @@ def test_token_job_writes_nothing_when_a_table_points_elsewhere(spark, data_dir)
     with pytest.raises(ValueError):
         run_token_snapshot_job(spark, source_dir, "2025-01-10", f"{work}/out", db)
     assert not path_exists(spark, f"{work}/out/active_mws_tokens")
+
+
+def test_each_run_stages_anew(spark):
+    """With one staging folder, the second day's job sees the second day's source."""
+    from fixtures import golden_frames
+
+    work = new_work_dir(spark, "staging-days")
+    frames = golden_frames(spark)
+    first = run_user_property_job(spark, SourceSet.from_frames(spark, frames), "2025-01-10",
+                                  f"{work}/out", staging_dir=f"{work}/stage").first()
+    frames["listings"] = frames["listings"].withColumn("product_cost", F.lit(None).cast("double"))
+    second = run_user_property_job(spark, SourceSet.from_frames(spark, frames), "2025-01-11",
+                                   f"{work}/out2", staging_dir=f"{work}/stage").first()
+    assert first["cogs_adoption"] > 0 and second["cogs_adoption"] == 0
+
+
+def test_a_file_without_a_declared_column_stops_the_job(spark, data_dir):
+    from sellerkpi.sources.quality import parquet_schemas
+
+    work = new_work_dir(spark, "partly-missing")
+    tokens = spark.read.parquet(f"{data_dir}/sf0.001/auth_tokens.parquet")
+    tokens.write.parquet(f"{work}/auth_tokens.parquet")
+    tokens.drop("region").write.mode("append").parquet(f"{work}/auth_tokens.parquet")
+    found = parquet_schemas(spark, work, ("auth_tokens",))["auth_tokens"]
+    assert set(tokens.columns) - set(found.names) == {"region"}

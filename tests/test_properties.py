@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sellerkpi.operators import adoption, cohorts
-from sellerkpi.sources.tables import SourceSet
+from sellerkpi.schemas import SOURCES
+from sellerkpi.sources.tables import SourceSet, conform
 
 CLIENT = st.one_of(st.none(), st.integers(1, 4))
 PLAN = st.sampled_from(["Gold", "Free", "freemium", "Pro_FREE", None])
@@ -32,7 +33,8 @@ def _sources(spark, s, a, m, n):
         "notification_settings": spark.createDataFrame(
             n, "client_id bigint, daily int, weekly int, monthly int"),
     }
-    return SourceSet.from_frames(spark, frames)
+    return SourceSet.from_frames(spark, {
+        name: conform(frame, SOURCES[name], fill_missing=True) for name, frame in frames.items()})
 
 
 def _literal_rates(spark, src):

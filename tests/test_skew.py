@@ -34,7 +34,7 @@ def test_hot_token_semi_join_is_split(spark):
         sales = spark.createDataFrame([(7, dt.date(2024, 12, 1), 10.0)],
                                       "client_id bigint, purchase_month date, gross_sales double")
         subs = spark.createDataFrame([(7, "Gold")], "client_id bigint, plan_id string")
-        rows = cogs.paid_seller_listings(listings, toks, sales, subs, max_broadcast_keys=0)
+        rows = cogs.paid_seller_listings(listings, toks, sales, subs)
         got = rows.count()
         rows.collect()
         plan = rows._jdf.queryExecution().executedPlan().toString()

@@ -105,12 +105,13 @@ def test_bounds_query_text():
 
 
 def test_split_query_scan_wraps_the_text_unchanged():
-    from sellerkpi.sources.jdbc import PAID_CLIENT_TOKENS_QUERY, SplitPlan
+    from sellerkpi.sources.jdbc import SplitPlan
     # A made-up address; nothing connects to it.
     conn = JdbcConnection("jdbc:postgresql://db.example/main")
-    opts = query_scan_options(conn, PAID_CLIENT_TOKENS_QUERY, 100, "token_id",
+    query = "SELECT token_id, region FROM auth_tokens"
+    opts = query_scan_options(conn, query, 100, "token_id",
                               SplitPlan(1, 10_000, 8))
-    assert opts["dbtable"] == f"({PAID_CLIENT_TOKENS_QUERY}) AS q"
+    assert opts["dbtable"] == f"({query}) AS q"
     assert "query" not in opts and opts["partitionColumn"] == "token_id"
     assert opts["numPartitions"] == "8" and opts["fetchsize"] == "100"
 

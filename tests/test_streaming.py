@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerkpi.operators import cogs, cohorts, keywords, tokens
-from sellerkpi.session import new_work_dir
+from sellerkpi.session import ensure_dir, new_work_dir
 from sellerkpi.sources.tables import SourceSet
 from sellerkpi.streaming import kpis
 from sellerkpi.streaming.changelog import StreamLayout
@@ -114,6 +114,17 @@ def test_compaction_keeps_the_current_table(spark, src):
     assert _sorted(kpis.current_token_counts(spark, layout)) == _sorted(tokens.status_counts(rows))
 
 
+def test_an_unfinished_base_is_ignored(spark, src):
+    work = new_work_dir(spark, "t-stream-unfinished")
+    layout, feed = StreamLayout(f"{work}/state"), f"{work}/in"
+    rows = src.table("auth_tokens")
+    _append(rows, feed)
+    kpis.start_token_counts(spark, feed, layout, 1).awaitTermination()
+    # What a reader meets while the first base is being written.
+    ensure_dir(spark, f"{layout.base('token_pairs')}/upto=0/_temporary/0")
+    assert _sorted(kpis.current_token_counts(spark, layout)) == _sorted(tokens.status_counts(rows))
+
+
 def test_replayed_batch_is_not_counted_twice(spark, src):
     work = new_work_dir(spark, "t-stream-replay")
     layout, feed = StreamLayout(f"{work}/state"), f"{work}/in"
