@@ -1,16 +1,15 @@
 """Near-duplicate groups by similarity sketches, banding and exact verification.
 
 Equal shingle sets fold into one class first. Classes that share a band of their sketches are
-candidates. In a bucket each class is compared with one member at a time, as long as this joins groups
-and many pairs are left. The pairs still in different groups are then compared one by one, so no
-pair that a band brings together is lost, while a bucket of many copies costs a few comparisons
-per member. Links are confirmed on the
+candidates. In a bucket each class is first compared with a single member, which joins most copies. The
+pairs still in different groups then meet in memory, so no pair that a band brings together is
+lost, while a bucket of many copies costs a few comparisons per member. Links are confirmed on the
 full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,15 +27,27 @@ COORDINATES, BAND = 256, 6
 #: Pairs whose sketches agree in fewer coordinates than this many standard deviations below the
 #: threshold are not compared in full (probability of losing a link: 3e-6).
 DEVIATIONS = 4.5
-#: Members of a bucket that meet in one task, and pairs per member from which on a bucket's members are
-#: compared with single ones first.
-MEET, MANY = 2_000, 50
+#: Bits that hold the parity of a set's elements. Two sets differ in at least as many elements as
+#: their parities differ in bits, so this rules pairs out without ever losing a link.
+PARITY = 2_048
+#: Members of a bucket that meet in one task, and pairs per member from which on comparing all members with
+#: another single one is worth its own pass.
+MEET, MANY = 2_000, 1_000
 
 SKETCH = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its elements falls on each of ``PARITY`` places, as packed bits."""
+    rows = np.zeros((len(bounds) - 1, PARITY // 8), np.uint8)
+    place = (mixed(shingles, 3) % np.uint64(PARITY)).astype(np.int64)
+    owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    np.bitwise_xor.at(rows.reshape(-1), owner * rows.shape[1] + place // 8, (1 << place % 8).astype(np.uint8))
+    return rows
+
+
 def sketched(docs: DataFrame, width: int) -> DataFrame:
-    """Set size, set digest, band keys and a byte per sketch coordinate, for each row."""
+    """Set size, set digest, band keys, and a byte per sketch coordinate with the parity bits, for each row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +62,7 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
                 digest = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
                 n = np.diff(bounds)
                 keys = [b if n[i] else [] for i, b in enumerate(bands.view(np.int64).tolist())]
-                low = mixed(values).astype(np.uint8)
+                low = np.hstack([mixed(values).astype(np.uint8), parities(shingles, bounds)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(n)), pa.array(n, pa.int64()),
                     pa.array([d.tobytes() for d in digest], pa.binary()),
@@ -62,28 +73,37 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH)
 
 
+def _unpacked(sketches: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, COORDINATES + PARITY // 8)
+
+
 def _least_matches(percent: int) -> float:
     """Fewest equal bytes in the sketches of two sets that may be similar enough."""
     expected = percent / 100 + (1 - percent / 100) / 256
     return COORDINATES * expected - DEVIATIONS * np.sqrt(COORDINATES * expected * (1 - expected))
 
 
+def _agreeing(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each sketch of ``x`` has enough equal coordinates with the same row of ``y``."""
+    return (x[:, :COORDINATES] == y[:, :COORDINATES]).sum(axis=1) >= _least_matches(percent)
+
+
 def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose set sizes and sketches allow the wanted similarity."""
-    least = _least_matches(percent)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
-                        .reshape(-1, COORDINATES) for c in (2, 3))
-                yield batch.select([0, 1]).filter(pa.array((x == y).sum(axis=1) >= least))
+                x, y = (_unpacked(batch.column(c).to_pylist()) for c in (2, 3))
+                differ = np.bitwise_count(x[:, COORDINATES:] ^ y[:, COORDINATES:]).sum(axis=1, dtype=np.int64)
+                close = differ * (100 + percent) <= batch.column(4).to_numpy() * (100 - percent)
+                yield batch.select([0, 1]).filter(pa.array(close & _agreeing(x, y, percent)))
 
     sides = [sketches.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"),
                              F.col("sketch").alias(f"sketch_{k}")) for k in ("a", "b")]
     return (pairs.join(sides[0], "a").join(sides[1], "b")
             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", "sketch_a", "sketch_b").mapInArrow(near, "a long, b long"))
+            .select("a", "b", "sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")).mapInArrow(near, "a long, b long"))
 
 
 def _promising_within(apart: DataFrame, sizes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -91,21 +111,27 @@ def _promising_within(apart: DataFrame, sizes: DataFrame, sketches: DataFrame, p
 
     Members meet in memory, in blocks of about ``MEET`` each, so only promising pairs become rows.
     """
-    least = _least_matches(percent)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         ids, component, n, block = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
-        sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, COORDINATES)
+        sketch = _unpacked(group["sketch"])
         crossing = group["low"].iloc[0] != group["high"].iloc[0]
-        parts = [np.zeros((0, 2), np.int64)]
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            ok = (component[rest] != component[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
+        bits = np.unpackbits(sketch[:, COORDINATES:], axis=1).astype(np.float32)
+        odd, parts = bits.sum(axis=1), [np.zeros((0, 2), np.int64)]
+        for start in range(0, len(ids), 256):
+            rows = slice(start, start + 256)
+            differ = odd[rows, None] + odd - 2 * (bits[rows] @ bits.T)
+            close = (differ * (100 + percent) <= (n[rows, None] + n) * (100 - percent)) \
+                & (component[rows, None] != component)
             if crossing:
-                ok &= block[rest] != block[i]
-            at = np.flatnonzero(ok) + i + 1
-            at = at[(sketch[at] == sketch[i]).sum(axis=1) >= least]
-            parts.append(np.column_stack([np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])]))
+                close &= block[rows, None] != block
+            x, y = np.nonzero(close)
+            x += start
+            x, y = x[x < y], y[x < y]
+            for at in range(0, len(x), 50_000):
+                i, j = x[at:at + 50_000], y[at:at + 50_000]
+                good = _agreeing(sketch[i], sketch[j], percent)
+                parts.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])])[good])
         return pd.DataFrame(np.concatenate(parts), columns=["a", "b"])
 
     blocks = F.ceil(F.col("n") / MEET)
@@ -166,8 +192,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = confirmed(_promising(members.where("doc_id <> centre").select(
         F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, percent))
-    groups, turn, more = connected_components(links), 0, True
-    while more:
+    groups, turn, before = connected_components(links), 0, None
+    while True:
         labelled = members.select("band", "doc_id").join(
             groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
@@ -177,21 +203,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         waiting, left = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first()
         if not waiting:
             break
-        turn += 1
         apart = stored(labelled.join(sizes.select("band"), "band", "left_semi"), "near-buckets")
-        found = None
-        if left > MANY * waiting:
-            # Large buckets: compare their members with another one of them first.
+        # Another pass with single members pays while there are many pairs and the last one halved them.
+        again = left > MANY * waiting and (before is None or 2 * left <= before)
+        if again:
+            turn, before = turn + 1, left
             centre = apart.groupBy("band").agg(F.min_by(
                 F.struct(F.col("doc_id").alias("a"), F.col("component").alias("its")),
                 F.xxhash64("doc_id", F.lit(turn))).alias("centre")).select("band", "centre.*")
-            found = confirmed(_promising(apart.join(centre, "band").where("component <> its").select(
-                F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), sketches, percent))
-            more = not found.isEmpty()
-        if found is None or not more:
-            found, more = confirmed(_promising_within(apart, sizes, sketches, percent)), False
-        links = links.union(found)
-        groups = connected_components(links)
+            pairs = _promising(apart.join(centre, "band").where("component <> its").select(
+                F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), sketches, percent)
+        else:
+            pairs = _promising_within(apart, sizes, sketches, percent)
+        found = confirmed(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+        if not again:
+            break
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         F.col("content").alias("_content"), F.col("n_shingles").alias("_n"),

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from sellerkpi.llm.exact_dedup import exact_duplicates
 from sellerkpi.llm.id_files import KeyIndex, Shard, read_id_files, write_id_files
 from sellerkpi.llm.licences import TEMPLATES, scan_licences
-from sellerkpi.llm.near_dedup import near_duplicates
+from sellerkpi.llm.near_dedup import near_duplicates, parities
 from sellerkpi.llm.neighbours import nearest_neighbours
 from sellerkpi.llm.packing import pack_documents
 from sellerkpi.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
@@ -208,3 +208,13 @@ def test_empty_tables(spark):
                   scan_licences(none), quality_scores(none, labels), read_id_files(spark, folder),
                   nearest_neighbours(vectors, F.lit(True))):
         assert frame.count() == 0
+
+
+def test_parities_never_differ_in_more_bits_than_the_sets_in_elements():
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**63, 900).astype(np.uint64)
+    for extra in (0, 1, 40, 3_000):
+        other = np.concatenate([common, rng.integers(0, 2**63, extra).astype(np.uint64)])
+        x, y, empty = parities(np.concatenate([common, other]), np.array([0, 900, 1_800 + extra, 1_800 + extra]))
+        assert np.bitwise_count(x ^ y).sum() <= extra
+        assert not empty.any()
