@@ -79,7 +79,12 @@ def status_counts_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def token_counts(tokens: DataFrame) -> DataFrame:
     """Per status: tokens with an auth token, and token rows in EU, NA and FE."""
-    return status_counts(tokens).select("status", "tokens", "eu_tokens", "na_tokens", "fe_tokens")
+    # Rows need no grouping by holder for plain sums, so only one partial sum per task is shuffled.
+    rows = tokens.where(F.col("status").isNotNull()).select(
+        "status", "client_id", "region", F.lit(1).alias("token_rows"),
+        F.col("auth_token").isNotNull().cast("int").alias("auth_rows"))
+    return status_counts_from_pairs(rows).select(
+        "status", "tokens", "eu_tokens", "na_tokens", "fe_tokens")
 
 
 def token_holder_counts(tokens: DataFrame) -> DataFrame:
