@@ -138,13 +138,12 @@ def discover_split(spark: SparkSession, connection: JdbcConnection, table: str,
 
 
 def split_from_bounds(lo: int | None, hi: int | None, rows: int | None,
-                      rows_per_partition: int = 1_000_000,
-                      max_partitions: int = 10_000) -> SplitPlan | None:
+                      rows_per_partition: int = 1_000_000) -> SplitPlan | None:
     """Ranges for a key between ``lo`` and ``hi`` holding ``rows`` rows: about
-    ``rows_per_partition`` rows each, at most ``max_partitions`` ranges."""
+    ``rows_per_partition`` rows each, however many ranges that takes."""
     if lo is None or hi is None:
         return None
-    parts = max(1, min(max_partitions, -(-int(rows or 0) // rows_per_partition)))
+    parts = max(1, -(-int(rows or 0) // rows_per_partition))
     return SplitPlan(int(lo), int(hi) + 1, parts)
 
 

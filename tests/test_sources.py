@@ -121,4 +121,4 @@ def test_split_from_bounds():
     assert split_from_bounds(1, 5_000_000, 3_500_000) == SplitPlan(1, 5_000_001, 4)
     assert split_from_bounds(10, 10, 1) == SplitPlan(10, 11, 1)
     assert split_from_bounds(None, None, 0) is None
-    assert split_from_bounds(0, 10**12, 10**13).num_partitions == 10_000
+    assert split_from_bounds(0, 10**12, 10**11).num_partitions == 100_000
