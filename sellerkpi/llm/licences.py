@@ -1,16 +1,18 @@
 """Find licence names and licence texts in documents.
 
 Names are found as phrases. Licence texts are found by an exact set-similarity join of text blocks
-(lines) with templates: a block matches if it holds at least ``THRESHOLD`` of a template's distinct words.
+with templates. A block is any run of words, across line ends, that is at most 1 / ``THRESHOLD`` times as long
+as the template; it matches if it holds at least ``THRESHOLD`` of the template's distinct words.
 Words are ordered by how many documents of the corpus use them, rarest first. A matching
-block must then share a word of the template's short prefix, be long enough, and keep enough words
-behind the first one shared; only blocks that pass are counted in full.
+block must then hold a word of the template's short prefix, behind which enough words remain. So only
+the surroundings of such words are looked at, and only those with enough of the template's words in full.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,27 +82,67 @@ class Templates:
     def __init__(self, templates: list[tuple[str, str]], frequency: dict[str, int], threshold: float):
         self.rows, self.prefix = [], {}
         for label, text in templates:
-            words = sorted(set(words_of(text)), key=lambda w: (frequency.get(w, 0), w))
+            counts = Counter(words_of(text))
+            words = sorted(counts, key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(threshold * len(words) - 1e-9)
-            for place, word in enumerate(words[:len(words) - needed + 1]):
-                self.prefix.setdefault(word, []).append((len(self.rows), place))
-            self.rows.append((label, frozenset(words), needed))
+            for word in words[:len(words) - needed + 1]:
+                self.prefix.setdefault(word, []).append(len(self.rows))
+            self.rows.append((label, counts, needed, math.ceil(counts.total() / threshold - 1e-9)))
         self.probe = "|".join(sorted(map(re.escape, self.prefix), key=len, reverse=True))
 
-    def matches(self, block: str) -> dict[str, float]:
-        """The labels of the templates that ``block`` holds, each with the share of words held."""
-        words, found = set(words_of(block)), {}
-        first = {}
-        for word in words & self.prefix.keys():
-            for row, place in self.prefix[word]:
-                first[row] = min(place, first.get(row, place))
-        for row, place in first.items():
-            label, template, needed = self.rows[row]
-            if len(words) >= needed and len(template) - place >= needed:
-                shared = len(words & template)
-                if shared >= needed:
-                    found[label] = max(found.get(label, 0.0), shared / len(template))
-        return found
+    def matches(self, words: list[str]) -> list[tuple[int, int, str, float]]:
+        """The blocks of ``words`` that hold a template, in order.
+
+        Each is (first word, word after the last, label, share of the template's words held). Blocks of
+        one template do not overlap.
+        """
+        near, found = {}, []
+        for at, word in enumerate(words):
+            for row in self.prefix.get(word, ()):
+                near.setdefault(row, []).append(at)
+        for row, places in near.items():
+            label, counts, needed, longest = self.rows[row]
+            areas = []
+            for at in places:
+                low, high = max(0, at - longest + 1), min(len(words), at + longest)
+                if high - low >= needed and len(counts.keys() & set(words[low:high])) >= needed:
+                    if areas and low <= areas[-1][1]:
+                        areas[-1][1] = high
+                    else:
+                        areas.append([low, high])
+            for low, high in areas:
+                found += [(first, last, label, held / len(counts))
+                          for first, last, held in _blocks(words, low, high, counts, needed, longest)]
+        return sorted(found)
+
+
+def _blocks(words: list[str], low: int, high: int, counts: Counter, needed: int,
+            longest: int) -> Iterator[tuple[int, int, int]]:
+    """(first word, word after the last, distinct words held) of the matching blocks in ``words[low:high]``.
+
+    Of overlapping blocks the one that holds most words stays, then the one closest to the template's length.
+    """
+    start, stop, best = low, high, None
+    while start < stop:
+        seen, held, covered = Counter(), 0, 0
+        for at in range(start, min(start + longest, high) if words[start] in counts else start):
+            word = words[at]
+            if word in counts:
+                seen[word] += 1
+                held += seen[word] == 1
+                covered += seen[word] <= counts[word]
+                if held >= needed:
+                    if best is None:
+                        stop = min(stop, start + longest)
+                    best = max(best or (0,), (held, covered, start - at, -start))
+        start += 1
+        if start == stop and best:
+            held, _, length, first = best
+            first, last = -first, -first - length + 1
+            yield from _blocks(words, low, first, counts, needed, longest)
+            yield first, last, held
+            low = start = last
+            stop, best = high, None
 
 
 def word_frequencies(docs: DataFrame, words: set[str]) -> dict[str, int]:
@@ -130,12 +172,11 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     Returns doc_id, n_words, n_base (places of all ``PHRASES``), first_word and last_word (smallest and
     largest word number at which one starts, else NULL), base_labels, labels (also those of
     templates; sorted, joined by commas, empty if none) and score (1 for a name, else the largest
-    share of a template's words held by a line, 0 if none matches). NULL counts as the
+    share of a template's words held by a block, 0 if none matches). NULL counts as the
     empty text; repeated rows and NULL ids keep their rows; other columns are ignored.
     """
     frequency = word_frequencies(docs, {w for _, t in templates for w in words_of(t)})
     index = Templates(templates, frequency, threshold)
-    least = min((needed for _, _, needed in index.rows), default=1)
     labels = list(PHRASES.values())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +202,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                             places.append(len(_WORD.findall(text, 0, hit.start())))
                             base.add(labels[hit.lastindex - 1])
                         if likely[i]:
-                            for line in text.split("\n"):
-                                if line.count(" ") + 1 >= least:
-                                    for label, share in index.matches(line).items():
-                                        found[label] = max(share, found.get(label, 0.0))
+                            for _, _, label, share in index.matches(_WORD.findall(text)):
+                                found[label] = max(share, found.get(label, 0.0))
                     rows.append((int(counts[i]), len(places), min(places, default=None), max(places, default=None),
                                  ",".join(sorted(base)), ",".join(sorted(base | found.keys())),
                                  1.0 if base else max(found.values(), default=0.0)))

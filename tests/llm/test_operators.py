@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from sellerkpi.llm.exact_dedup import exact_duplicates
 from sellerkpi.llm.id_files import KeyIndex, Shard, read_id_files, write_id_files
-from sellerkpi.llm.licences import TEMPLATES, scan_licences
+from sellerkpi.llm.licences import TEMPLATES, Templates, scan_licences, words_of
 from sellerkpi.llm.near_dedup import near_duplicates, parities
 from sellerkpi.llm.neighbours import nearest_neighbours
 from sellerkpi.llm.packing import pack_documents
@@ -167,6 +168,24 @@ def test_licence_names_and_texts(spark):
     assert tuple(rows[2])[1:6] == (8, 2, 2, 6, "mit") and rows[3]["score"] == 1 and rows[1]["n_words"] == 0
 
 
+def test_licence_texts_are_found_across_line_ends(spark):
+    texts = [f"# Copyright 2020 the authors\n#\n{textwrap.indent(textwrap.fill(t, 72), '# ')}\n\nimport this" for _, t in TEMPLATES]
+    scattered = " ".join(w + " and so on" * 5 for w in TEMPLATES[0][1].split())
+    frame = spark.createDataFrame(list(enumerate([*texts, scattered])), "doc_id long, text string")
+    rows = scan_licences(frame).orderBy("doc_id").collect()
+    assert [label in r["labels"].split(",") for r, (label, _) in zip(rows, TEMPLATES)] == [True] * len(TEMPLATES)
+    assert rows[-1]["labels"] == ""
+
+
+def test_licence_blocks_are_told_apart():
+    mit, bsd = words_of(TEMPLATES[0][1]), words_of(TEMPLATES[2][1])
+    words = ["the", *mit, *mit[:-3], *mit, "of", *bsd, "x"]
+    ends = np.cumsum([1, len(mit), len(mit) - 3, len(mit)]).tolist()
+    found = Templates(TEMPLATES, {}, 0.8).matches(words)
+    assert [f[:3] for f in found] == [*((a, b, "mit") for a, b in zip(ends, ends[1:])), (ends[-1] + 1, len(words) - 1, "bsd")]
+    assert [f[3] == 1 for f in found] == [True, False, True, True]
+
+
 def test_neighbours_find_nine_of_ten(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((40, 16))[rng.integers(0, 40, 1500)] + 0.5 * rng.standard_normal((1500, 16))
