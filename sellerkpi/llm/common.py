@@ -13,14 +13,14 @@ from sellerkpi.session import new_work_dir
 BLOCK_ROWS = 200_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation. The files
     stay until the shared folder is cleaned, since returned frames read them lazily.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

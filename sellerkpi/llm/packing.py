@@ -3,7 +3,8 @@
 Documents are cut into pieces of at most one sequence. Only the histogram of piece lengths,
 at most one row per length, reaches the driver. There the lengths are placed longest first,
 each into the emptiest sequences that still have room. The plan goes back as ranges of ranks,
-and each piece finds its sequence by its length and its rank among pieces of that length.
+and each piece finds its sequence by its length and its rank among pieces of that length. Ranks
+are taken without the token ids, which then move once, spread evenly.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from .common import numbered, stored
 from .tokens import tokenizer_text, word_tokenizer
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, _check long"
 PLAN = "_length long, _first long, _last long, _sequence long, _offset long"
 
 
@@ -51,7 +52,10 @@ def plan_packs(counts: dict[int, int], size: int) -> list[tuple[int, int, int, i
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
-    """Cut each document's ids, with ``end_id`` after them, into pieces of up to ``size``."""
+    """Cut each document's ids, with ``end_id`` after them, into pieces of up to ``size``.
+
+    ``_check`` is a checksum of a piece's ids, to order pieces by without reading them.
+    """
     spec = tokenizer_text(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,30 +69,33 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
                     for start in range(0, len(whole), size):
                         piece = whole[start:start + size]
                         rows.append((doc_ids[first + i], start, len(piece),
-                                     zlib.crc32(piece), len(whole)))
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                                     piece.tobytes(), len(whole), zlib.crc32(piece)))
+                names = ["doc_id", "start", "length", "ids", "doc_tokens", "_check"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)], names)
+                    [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for c, n in zip(zip(*rows), names)], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0) -> DataFrame:
-    """One row per piece of ``docs`` (doc_id, text) with its place in a sequence.
+    """One row per piece of ``docs`` (doc_id, text) with its token ids and its place in a sequence.
 
-    Columns: doc_id, start (ids of the document before the piece), length, ids_crc32 (of the
-    ids as little-endian 32-bit numbers), doc_tokens, sequence_id, offset. A NULL or empty text
+    Columns: doc_id, start (ids of the document before the piece), length, ids (as
+    little-endian 32-bit numbers), doc_tokens, sequence_id, offset. A NULL or empty text
     is one piece that holds ``end_id`` alone. Repeated rows and NULL ids are packed like any
     others, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, size, end_id), "packing-pieces")
+    # Half the bytes of most ids are zero, which zstd makes use of and snappy does not.
+    pieces = stored(token_pieces(docs, tokenizer, size, end_id).withColumn(
+        "_piece", F.monotonically_increasing_id()), "packing-pieces", "zstd")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(plan_packs(counts, size), PLAN)
-    ranked = numbered(pieces, ["length"], ["doc_id", "start", "ids_crc32"], sum(counts.values()), "_rank")
+    ranked = numbered(pieces.select("_piece", "doc_id", "start", "length", "_check"), ["length"],
+                      ["doc_id", "start", "_check"], sum(counts.values()), "_rank")
     # The plan has a few rows per distinct length, of which there are at most ``size``.
     placed = ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length"))
-                         & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
-    return placed.select(*pieces.columns,
-                         (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
-                         F.col("_offset").alias("offset"))
+                         & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last"))).select(
+        "_piece", (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
+        F.col("_offset").alias("offset"))
+    return pieces.join(placed, "_piece").drop("_piece", "_check")

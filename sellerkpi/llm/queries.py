@@ -38,8 +38,10 @@ def _tokenizer(name: str) -> str:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens."""
-    return pack_documents(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    """Pack all documents into sequences of 1,024 tokens; a checksum stands for each piece's ids."""
+    pieces = pack_documents(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

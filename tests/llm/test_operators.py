@@ -71,7 +71,7 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
 
 
 def test_packing_places_every_id_once(docs):
-    pieces = pack_documents(docs, BYTE, 128).collect()
+    pieces = pack_documents(docs, BYTE, 128).withColumn("ids_crc32", F.crc32("ids")).collect()
     library = Tokenizer.from_file(BYTE)
     texts = {r["doc_id"]: np.array([*library.encode(r["text"] or "").ids, 0], "<u4") for r in docs.collect()}
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
@@ -80,6 +80,7 @@ def test_packing_places_every_id_once(docs):
         by_sequence[p["sequence_id"]].append((p["offset"], p["length"]))
         ids = texts[p["doc_id"]]
         assert p["doc_tokens"] == len(ids)
+        assert np.frombuffer(p["ids"], "<u4").tolist() == ids[p["start"]:p["start"] + p["length"]].tolist()
         assert zlib.crc32(ids[p["start"]:p["start"] + p["length"]].tobytes()) == p["ids_crc32"]
     assert by_doc.keys() == texts.keys()
     for spans, size in [*((s, len(texts[d])) for d, s in by_doc.items()), *((s, None) for s in by_sequence.values())]:
