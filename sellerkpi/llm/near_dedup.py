@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -34,7 +34,10 @@ PARITY = 2_048
 #: another single one is worth its own pass.
 MEET, MANY = 2_000, 1_000
 
-SKETCH = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"
+#: Tasks that name the members of one large group.
+PARTS = 16
+
+SKETCH = "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary, text_id binary"
 
 
 def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -46,8 +49,15 @@ def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return rows
 
 
-def sketched(docs: DataFrame, width: int) -> DataFrame:
+def _text_id() -> Column:
+    """A digest of a row's id and text together, by which its text is found again."""
+    name = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
+    return F.unhex(F.md5(F.concat(name, F.lit(":"), F.col("text")).cast("binary")))
+
+
+def sketched(docs: DataFrame, width: int, key: str | None = None) -> DataFrame:
     """Set size, set digest, band keys, and a byte per sketch coordinate with the parity bits, for each row."""
+    keys = [key] if key else []
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,16 +71,18 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
                         for s in (1, 2)]
                 digest = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
                 n = np.diff(bounds)
-                keys = [b if n[i] else [] for i, b in enumerate(bands.view(np.int64).tolist())]
+                filled = [b if n[i] else [] for i, b in enumerate(bands.view(np.int64).tolist())]
                 low = np.hstack([mixed(values).astype(np.uint8), parities(shingles, bounds)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(n)), pa.array(n, pa.int64()),
                     pa.array([d.tobytes() for d in digest], pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(filled, pa.list_(pa.int64())),
                     pa.array([r.tobytes() for r in low], pa.binary()),
-                ], ["doc_id", "n_shingles", "content", "bands", "sketch"])
+                    *(c.slice(first, len(n)) for c in batch.columns[2:]),
+                ], ["doc_id", "n_shingles", "content", "bands", "sketch", "text_id", *keys])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), "text", _text_id().alias("text_id"), *keys).mapInArrow(
+        sketch, ", ".join([SKETCH, *(f"`{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)]))
 
 
 def _unpacked(sketches: Iterable[bytes]) -> np.ndarray:
@@ -99,7 +111,7 @@ def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
                 close = differ * (100 + percent) <= batch.column(4).to_numpy() * (100 - percent)
                 yield batch.select([0, 1]).filter(pa.array(close & _agreeing(x, y, percent)))
 
-    sides = [sketches.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"),
+    sides = [sketches.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"),
                              F.col("sketch").alias(f"sketch_{k}")) for k in ("a", "b")]
     return (pairs.join(sides[0], "a").join(sides[1], "b")
             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
@@ -113,7 +125,7 @@ def _promising_within(apart: DataFrame, sizes: DataFrame, sketches: DataFrame, p
     """
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        ids, component, n, block = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
+        ids, component, n, block = (group[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
         sketch = _unpacked(group["sketch"])
         crossing = group["low"].iloc[0] != group["high"].iloc[0]
         bits = np.unpackbits(sketch[:, COORDINATES:], axis=1).astype(np.float32)
@@ -135,11 +147,11 @@ def _promising_within(apart: DataFrame, sizes: DataFrame, sketches: DataFrame, p
         return pd.DataFrame(np.concatenate(parts), columns=["a", "b"])
 
     blocks = F.ceil(F.col("n") / MEET)
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    own = F.pmod(F.xxhash64("node"), blocks)
     meeting = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.least(other, F.col("block")).alias("low"), F.greatest(other, F.col("block")).alias("high"))))
     rows = apart.join(sizes.select("band", "n"), "band").withColumn("block", own).withColumn("at", meeting)
-    return rows.join(sketches, "doc_id").select("band", "at.*", "block", "doc_id", "component", "n_shingles", "sketch") \
+    return rows.join(sketches, "node").select("band", "at.*", "block", "node", "component", "n_shingles", "sketch") \
         .groupBy("band", "low", "high").applyInPandas(meet, "a long, b long")
 
 
@@ -158,45 +170,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                     keep[i] = 100 * common >= percent * (len(x) + len(y) - common)
                 yield batch.select([0, 1]).filter(pa.array(keep))
 
-    left, right = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    left, right = (texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}"))
                    for k in ("a", "b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b") \
         .mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str | None = None) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) that near-duplicate links join.
 
     Two texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of
     ``percent``/100 or more. Returns doc_id, n_shingles, component_id (the smallest doc_id that links
-    reach) and kept (doc_id = component_id), one row per row. Texts without words, and
-    NULL, are linked with nothing, as are rows without an id (their component_id is NULL and they
-    are kept). Rows that share an id are kept or dropped together. Other columns are ignored.
+    reach, NULL if no row reached has one) and kept, one row per row. Of each group exactly one row is
+    kept, one with the smallest doc_id. Texts without words, and NULL, are linked with nothing and
+    kept. Rows may share an id or have none; each is linked by its own text. ``key`` names a column of
+    ``docs`` to return as well; other columns are ignored.
     """
-    rows = stored(sketched(docs, width), "near-sketches")
-    filled = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    one_each = filled.join(classes.select("class_id").distinct(), F.col("doc_id") == F.col("class_id"), "left_semi") \
-        .dropDuplicates(["doc_id"])
-    banded = one_each.select("doc_id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    rows = stored(sketched(docs, width, key).withColumn("node", F.monotonically_increasing_id()), "near-sketches")
+    # Each set of shingles is compared once, by one of its rows.
+    least = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id", "node")
+    classes = rows.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
+        F.min("node").alias("class_id"), F.min(least).alias("least"))
+    one_each = rows.join(classes.select("class_id"), F.col("node") == F.col("class_id"), "left_semi")
+    banded = one_each.select("node", F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(centres.drop("n"), "band"), "near-buckets")
-    sketches = stored(one_each.select("doc_id", "n_shingles", "sketch").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi"), "near-sketches")
+    sketches = stored(one_each.select("node", "text_id", "n_shingles", "sketch").join(
+        members.select("node").distinct(), "node", "left_semi"), "near-sketches")
 
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
-        sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    texts = stored(docs.select(_text_id().alias("text_id"), "text").join(
+        sketches.select("text_id", "node"), "text_id").dropDuplicates(["text_id"]).select("node", "text"), "near-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return stored(_confirmed(pairs.distinct(), texts, width, percent), "near-links")
 
-    links = confirmed(_promising(members.where("doc_id <> centre").select(
-        F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, percent))
+    links = confirmed(_promising(members.where("node <> centre").select(
+        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), sketches, percent))
     groups, turn, before = connected_components(links), 0, None
     while True:
-        labelled = members.select("band", "doc_id").join(
-            groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
+        labelled = members.select("band", "node").join(
+            groups, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
         sizes = stored(labelled.groupBy("band", "component").count().groupBy("band").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("inner"),
             F.count("*").alias("components")).where("components > 1"), "near-buckets")
@@ -209,10 +223,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if again:
             turn, before = turn + 1, left
             centre = apart.groupBy("band").agg(F.min_by(
-                F.struct(F.col("doc_id").alias("a"), F.col("component").alias("its")),
-                F.xxhash64("doc_id", F.lit(turn))).alias("centre")).select("band", "centre.*")
+                F.struct(F.col("node").alias("a"), F.col("component").alias("its")),
+                F.xxhash64("node", F.lit(turn))).alias("centre")).select("band", "centre.*")
             pairs = _promising(apart.join(centre, "band").where("component <> its").select(
-                F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), sketches, percent)
+                F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), sketches, percent)
         else:
             pairs = _promising_within(apart, sizes, sketches, percent)
         found = confirmed(pairs)
@@ -223,10 +237,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             break
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        F.col("content").alias("_content"), F.col("n_shingles").alias("_n"),
-        F.coalesce("component", "class_id").alias("_component"))
-    joined = rows.join(named, (F.col("content") == F.col("_content")) & (F.col("n_shingles") == F.col("_n"))
-                       & F.col("doc_id").isNotNull(), "left")
-    component = F.coalesce("_component", "doc_id")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.col("doc_id").eqNullSafe(component).alias("kept"))
+        F.col("content").alias("_content"), F.col("n_shingles").alias("_n"), "class_id", "component", "least")
+    # A large group's name is given out from several places at once.
+    first = named.where("component is not null").groupBy("component").agg(F.min("least").alias("first")) \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    named = named.withColumn("_part", F.pmod(F.xxhash64("class_id"), F.lit(PARTS))).join(
+        first, ["component", "_part"], "left").select("_content", "_n", F.coalesce("first", "least").alias("_first"))
+    joined = rows.join(named, (F.col("content") == F.col("_content")) & (F.col("n_shingles") == F.col("_n")), "left")
+    return joined.select("doc_id", "n_shingles", F.when(F.col("_first").isNull(), F.col("doc_id")).otherwise(
+        F.col("_first.doc_id")).alias("component_id"),
+        F.coalesce(F.col("node") == F.col("_first.node"), F.lit(True)).alias("kept"), *([key] if key else []))

@@ -141,6 +141,14 @@ def test_near_duplicates_equal_brute_force(docs, width):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_link_each_text_of_a_shared_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(5, one), (5, two), (3, one + " end"), (4, two + " end"), (None, three), (None, three + " end"), (7, two), (7, two)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy", F.col("text")), key="copy")
+    assert sorted(((r["copy"][0], r["doc_id"], r["component_id"]) for r in got.collect() if r["kept"]), key=str) == [
+        ("a", 3, 3), ("b", 4, 4), ("c", None, None)]
+
+
 def test_id_files_round_trip(spark, docs):
     folder = f"file://{new_work_dir(spark, 'id-files').removeprefix('file:')}"
     write_id_files(docs, WORD, folder, 1, 3)
