@@ -1,6 +1,6 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, sf_dir). All but the last return the rows of ``docs`` that stay, with their
+Each stage takes (spark, docs, sf_dir), with ``docs`` as read from Parquet files. All but the last return the rows of ``docs`` that stay, with their
 columns unchanged. ``run`` writes each stage's result to the cluster's shared folder and reads it
 back, so a lost executor never costs more than one stage.
 """
@@ -20,26 +20,33 @@ from sellerkpi.llm.quality import quality_scores
 from sellerkpi.llm.queries import HELD_OUT
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_row``: the file and the place in it that a row was read from, which no other row shares."""
+    return docs.withColumn("_row", F.concat_ws(":", "_metadata.row_index", "_metadata.file_path"))
+
+
 def _only(docs: DataFrame, stay: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``stay``; rows that share an id stay together."""
-    ids = stay.select(F.col("doc_id").alias("_stays"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_stays"]), "left_semi")
+    """The rows of ``docs`` that are in ``stay``, whatever ids they have."""
+    return docs.join(stay.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _only(docs, quality_scores(docs, labels, f"not ({HELD_OUT})").where("predicted = 1"))
+    docs = _keyed(docs)
+    return _only(docs, quality_scores(docs, labels, f"not ({HELD_OUT})", key="_row").where("predicted = 1"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    docs = _keyed(docs)
+    return _only(docs, exact_duplicates(docs, key="_row").where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _only(docs, near_duplicates(docs, width=5, percent=80).where("kept"))
+    docs = _keyed(docs)
+    return _only(docs, near_duplicates(docs, width=5, percent=80, key="_row").where("kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,15 +88,19 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true",
-                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                   sample_rows: int = SAMPLE_ROWS, key: str | None = None) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text): doc_id, score (0 to 1) and predicted (0 or 1).
 
     ``labels`` (doc_id, quality) names trusted positives by quality 1. Its other rows serve only to
     estimate the class prior, the share of positives. ``training`` is an SQL condition on
     doc_id for the rows to learn from. The fit uses at most ``sample_rows`` positive and as many unlabelled
     rows, drawn by a hash of the id; every text is scored. NULL and empty texts are scored like
-    any text; repeated rows and NULL ids keep their rows; other columns are ignored.
+    any text; repeated rows and NULL ids keep their rows. ``key`` names a column of ``docs`` to return
+    as well; other columns are ignored.
     """
+    keys = [key] if key else []
+    carried = "".join(f", `{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
@@ -107,11 +111,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true",
                 rows = text_features(batch.column(1).slice(first, last - first)).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first),
-                     pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "features"])
+                     pa.array([r.tobytes() for r in rows], pa.binary()),
+                     *(c.slice(first, last - first) for c in batch.columns[2:])], ["doc_id", "features", *keys])
                 first = last
 
-    rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, features binary"), "quality-features")
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text", *keys).mapInArrow(
+        describe, "doc_id long, features binary" + carried), "quality-features")
     known = labels.select(F.col("doc_id").cast("long"), "quality").where(training).where("quality is not null")
     share = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
 
@@ -128,7 +133,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true",
             x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, FEATURES)
             z = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -500, 500)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(z), pa.array((z >= 0.5).astype(np.int32))],
-                ["doc_id", "score", "predicted"])
+                [batch.column(0), pa.array(z), pa.array((z >= 0.5).astype(np.int32)), *batch.columns[2:]],
+                ["doc_id", "score", "predicted", *keys])
 
-    return rows.mapInArrow(score, "doc_id long, score double, predicted int")
+    return rows.mapInArrow(score, "doc_id long, score double, predicted int" + carried)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from sellerkpi.llm.common import stored
 from sellerkpi.llm.exact_dedup import exact_duplicates
 from sellerkpi.llm.id_files import KeyIndex, Shard, read_id_files, write_id_files
 from sellerkpi.llm.licences import TEMPLATES, Templates, scan_licences, words_of
@@ -149,6 +151,17 @@ def test_near_duplicates_link_each_text_of_a_shared_id(spark):
         ("a", 3, 3), ("b", 4, 4), ("c", None, None)]
 
 
+def test_pipeline_tells_rows_apart_that_share_an_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (1, two), (None, three), (None, three), (None, two), (2, one + " end")]
+    folder = new_work_dir(spark, "repeated-rows")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(folder)
+    docs = stored(corpus_pipeline.without_copies(spark, spark.read.parquet(folder), ""), "repeated-rows")
+    assert sorted(r["text"] for r in docs.collect()) == sorted([one, one + " end", two, three])
+    left = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert left.columns == ["doc_id", "text"] and sorted(r["text"] for r in left.collect()) == [one, two, three]
+
+
 def test_id_files_round_trip(spark, docs):
     folder = f"file://{new_work_dir(spark, 'id-files').removeprefix('file:')}"
     write_id_files(docs, WORD, folder, 1, 3)
