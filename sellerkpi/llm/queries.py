@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from sellerkpi.session import new_work_dir
 
+from .chat_repair import DELETE, INSERT, repair_conversations
+from .chat_tree import format_conversations, read_conversations
+from .clusters import cluster_vectors, described_clusters
 from .common import stored
 from .exact_dedup import exact_duplicates
 from .id_files import read_id_files, write_id_files
 from .licences import scan_licences
 from .near_dedup import near_duplicates
 from .neighbours import nearest_neighbours
+from .ordered import streamed_digests
 from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
 from .quality import quality_scores
@@ -98,3 +102,47 @@ def document_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector."""
     return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def clustered_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors in 16 clusters after three rounds, with the clusters' inertia."""
+    return described_clusters(*cluster_vectors(_table(spark, sf_dir, "embeddings")))
+
+
+def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on conv_id, NULL matching NULL."""
+    right = right.withColumnRenamed("conv_id", "_conv")
+    return left.join(right, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format ``conversations`` as prefix trees, read them back and describe what was read."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    turns = stored(read_conversations(format_conversations(conversations, tokenizer), tokenizer), "chat-read")
+    sizes = turns.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"), F.coalesce(F.sum(F.char_length("learnt")), F.lit(0)).cast("long").alias("loss_chars"),
+        F.sum(F.char_length("formatted")).cast("long").alias("formatted_chars"))
+    digests = streamed_digests(turns.select(
+        "conv_id", "position", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("turns_sha256"),
+        F.col("learnt").alias("loss_sha256")), "conv_id", ["position"], ["turns_sha256", "loss_sha256"])
+    return _beside(sizes, digests).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair ``turns`` and describe, for every conv_id of ``conversations``, what was wrong and the result."""
+    edits, costs = repair_conversations(turns)
+    missing = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    gaps = turns.groupBy("conv_id").agg(F.coalesce(missing, F.lit(0)).cast("long").alias("gaps"))
+    faults = edits.where(F.col("edit") != INSERT).groupBy("conv_id").agg(
+        *(F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")))
+    digests = streamed_digests(edits.where(F.col("edit") != DELETE).select(
+        "conv_id", "place", "step", F.concat("role", F.lit(":"), "text").alias("repaired_sha256")),
+        "conv_id", ["place", "step"], ["repaired_sha256"], b"\n")
+    out = conversations.select(F.col("conv_id").cast("long")).distinct()
+    for part in (gaps, faults, costs, digests):
+        out = _beside(out, part)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return out.select("conv_id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts),
+                      F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
