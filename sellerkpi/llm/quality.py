@@ -2,8 +2,8 @@
 
 The classifier never sees a negative example. It minimises the non-negative unbiased risk: the loss of
 the positives, plus the loss of the unlabelled texts as negatives less the share that the positives
-among them cause, which is kept from falling below zero. The class prior is estimated
-from the labels.
+among them cause, which is kept from falling below zero. The class prior, the share of positives among unlabelled
+texts, is estimated from the same two samples.
 """
 
 from __future__ import annotations
@@ -17,45 +17,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
-from .shingles import SLICE_BYTES
 
 #: Most rows of each kind, positive and unlabelled, that the classifier is fitted on.
 SAMPLE_ROWS = 20_000
+#: Bytes of text described at once. Longer texts are read in parts.
+PART_BYTES = 1 << 19
 
 #: Kinds of UTF-8 bytes: other, lower case, upper case, digit, space, line end, then marks.
-_KINDS = np.zeros(256, np.int64)
+_KINDS = np.zeros(256, np.uint8)
 for _kind, _members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                   b"0123456789", b" \t", b"\n\r", b".,;:", b"!?", b"'\"()-")):
     _KINDS[list(_members)] = _kind + 1
 _KINDS[128:] = 9
 KINDS = 10
-#: Pairs of neighbouring bytes by kind, then length, word length, repeated words, distinct words.
-FEATURES = KINDS * KINDS + 4
+#: Hashed groups of three neighbouring bytes beyond ASCII, which tell texts in other scripts apart.
+GRAMS = 16
+#: Pairs of neighbouring bytes by kind, groups, then length, word length, repeated words, distinct words.
+FEATURES = KINDS * KINDS + GRAMS + 4
 
+_SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_RANDOM = np.random.default_rng(11).integers(0, 2 ** 64, (16, 256), np.uint64)
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` numbers per text; NULL counts as empty."""
-    texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), ""), pa.array([""], pa.large_string())])
-    n = len(texts) - 1
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
-    kinds = _KINDS[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]]
-    sizes = np.diff(offsets)
-    owner = np.repeat(np.arange(n), sizes)
+
+def _count(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of pairs and groups for each text of a part, and its words as digests with their owners."""
+    n = len(offsets) - 1
+    owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(offsets))
+    kinds = _KINDS[data]
     inside = owner[1:] == owner[:-1]
-    pairs = np.bincount((owner[1:] * KINDS * KINDS + kinds[:-1] * KINDS + kinds[1:])[inside],
+    pairs = np.bincount((owner[1:] * (KINDS * KINDS) + kinds[:-1] * np.int32(KINDS) + kinds[1:])[inside],
                         minlength=n * KINDS * KINDS).reshape(n, -1)
-    lists = pc.ascii_split_whitespace(texts).slice(0, n)
-    words = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-    bounds = lists.offsets.to_numpy().astype(np.int64)
-    n_words = np.diff(bounds)
-    of = np.repeat(np.arange(n), n_words)
-    again = np.bincount(of[1:][(of[1:] == of[:-1]) & (words[1:] == words[:-1])], minlength=n)
-    distinct = np.bincount(np.unique(of << 32 | words) >> 32, minlength=n)
-    some = np.maximum(1, n_words)
-    return np.column_stack([np.sqrt(pairs / np.maximum(1, sizes)[:, None]), np.log1p(sizes) / 10,
+    far = data >= 128
+    at = np.flatnonzero(far[:-2] & far[1:-1] & far[2:] & (owner[2:] == owner[:-2]))
+    group = (_RANDOM[0][data[at]] + _RANDOM[1][data[at + 1]] + _RANDOM[2][data[at + 2]]) % np.uint64(GRAMS)
+    groups = np.bincount(owner[at] * GRAMS + group.astype(np.int32), minlength=n * GRAMS).reshape(n, -1)
+    black = ~_SPACES[data]
+    first = black.copy()
+    first[1:] &= ~(black[:-1] & inside)
+    starts = np.flatnonzero(first)
+    at = np.arange(len(data), dtype=np.int32)
+    place = at - np.maximum.accumulate(np.where(first, at, 0))
+    digests = np.where(black, _RANDOM[place & 15, data] * (place.astype(np.uint64) * np.uint64(2) + np.uint64(1)), np.uint64(0))
+    words = np.add.reduceat(digests, starts) if len(starts) else np.empty(0, np.uint64)
+    return np.column_stack([pairs, groups]), owner[starts], words
+
+
+def text_features(texts: pa.Array, part_bytes: int = PART_BYTES) -> np.ndarray:
+    """One row of ``FEATURES`` numbers per text; NULL counts as empty. Memory follows ``part_bytes``, not the texts."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    n = len(texts)
+    if not n:
+        return np.empty((0, FEATURES))
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    counts = np.zeros((n, KINDS * KINDS + GRAMS))
+    n_words, again, distinct = np.zeros(n), np.zeros(n), np.zeros(n)
+    row = 0
+    while row < n:
+        last = int(np.searchsorted(offsets, offsets[row] + part_bytes, "right")) - 1
+        if last > row:
+            found, owner, words = _count(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
+            counts[row:last] = found
+            n_words[row:last] = np.bincount(owner, minlength=last - row)
+            again[row:last] = np.bincount(owner[1:][(owner[1:] == owner[:-1]) & (words[1:] == words[:-1])], minlength=last - row)
+            order = np.lexsort((words, owner))
+            new = np.ones(len(words), bool)
+            new[1:] = (owner[order][1:] != owner[order][:-1]) | (words[order][1:] != words[order][:-1])
+            distinct[row:last] = np.bincount(owner[order][new], minlength=last - row)
+            row = last
+            continue
+        # A long text: parts end at white space if there is any, and the next part begins with its last byte.
+        start, end, known, before = offsets[row], offsets[row + 1], np.empty(0, np.uint64), None
+        while start < end:
+            stop = min(start + part_bytes, end)
+            if stop < end:
+                spaces = np.flatnonzero(_SPACES[data[start + 2:stop]])
+                stop = start + 3 + spaces[-1] if len(spaces) else stop
+            found, _, words = _count(data[start:stop], np.array([0, stop - start]))
+            counts[row] += found[0]
+            n_words[row] += len(words)
+            again[row] += (words[1:] == words[:-1]).sum() + (len(words) > 0 and before == words[0])
+            before = words[-1] if len(words) else before
+            known = np.union1d(known, words)
+            start = stop - 1 if stop < end else end
+        distinct[row] = len(known)
+        row += 1
+    sizes, some = np.diff(offsets), np.maximum(1, n_words)
+    return np.column_stack([np.sqrt(counts / np.maximum(1, sizes)[:, None]), np.log1p(sizes) / 10,
                             np.log1p(sizes / some), again / some, distinct / np.sqrt(some) / 10])
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, turns: int = 3) -> float:
+    """The share of positives among ``unlabelled``, from best bin estimation.
+
+    A classifier learns from one half of the rows to tell the two samples apart. In the other half, the highest scores are nearly all
+    positives. So the share sought is what part of the unlabelled rows scores so high, over the same part of the positives,
+    at the threshold where this ratio, with its margin of error, is least. Each turn learns anew with the share found last.
+    Without rows of both kinds it is 0.5.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    prior = 0.5
+    for _ in range(turns):
+        weights = fit_positive_unlabelled(positive[::2], unlabelled[::2], prior)
+        p, u = (np.sort(x[1::2] @ weights[:-1] + weights[-1]) for x in (positive, unlabelled))
+        share_p = 1 - np.arange(len(p)) / len(p)
+        share_u = 1 - np.searchsorted(u, p) / len(u)
+        margin = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(u))
+        best = np.argmin((share_u + margin) / share_p)
+        prior = float(min(1.0, share_u[best] / share_p[best]))
+    return prior
+
+
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
                             steps: int = 1500, rate: float = 0.02) -> np.ndarray:
     """Weights (the last is the intercept) of least non-negative unbiased risk.
@@ -91,9 +165,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true",
                    sample_rows: int = SAMPLE_ROWS, key: str | None = None) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text): doc_id, score (0 to 1) and predicted (0 or 1).
 
-    ``labels`` (doc_id, quality) names trusted positives by quality 1. Its other rows serve only to
-    estimate the class prior, the share of positives. ``training`` is an SQL condition on
-    doc_id for the rows to learn from. The fit uses at most ``sample_rows`` positive and as many unlabelled
+    ``labels`` (doc_id, quality) names trusted positives by quality 1; its other rows are not used. ``training`` is an
+    SQL condition on doc_id for the rows to learn from. The fit uses at most ``sample_rows`` positive and as many unlabelled
     rows, drawn by a hash of the id; every text is scored. NULL and empty texts are scored like
     any text; repeated rows and NULL ids keep their rows. ``key`` names a column of ``docs`` to return
     as well; other columns are ignored.
@@ -103,30 +176,25 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true",
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-            first = 0
-            while first < batch.num_rows:
-                done = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
-                rows = text_features(batch.column(1).slice(first, last - first)).astype(np.float32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first),
-                     pa.array([r.tobytes() for r in rows], pa.binary()),
-                     *(c.slice(first, last - first) for c in batch.columns[2:])], ["doc_id", "features", *keys])
-                first = last
+            rows = text_features(batch.column(1)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary()), *batch.columns[2:]],
+                ["doc_id", "features", *keys])
 
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text", *keys).mapInArrow(
         describe, "doc_id long, features binary" + carried), "quality-features")
-    known = labels.select(F.col("doc_id").cast("long"), "quality").where(training).where("quality is not null")
-    share = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    known = labels.select(F.col("doc_id").cast("long"), "quality").where(training).where("quality = 1")
 
     def sample(some: DataFrame) -> np.ndarray:
-        drawn = some.orderBy(F.xxhash64("doc_id"), "features").limit(sample_rows).select("features").collect()
-        return np.frombuffer(b"".join(r[0] for r in drawn), np.float32).reshape(-1, FEATURES).astype(float)
-
-    positive = known.where("quality = 1").select("doc_id").distinct()
-    weights = fit_positive_unlabelled(sample(rows.join(positive, "doc_id", "left_semi")),
-                                      sample(rows.where(training)), 0.5 if share is None else share)
+        # Rows are drawn where they are, so little more than the sample travels.
+        draw = F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 30))
+        share = min(1.0, 1.1 * sample_rows / max(1, some.count()))
+        drawn = some.where(draw < int(share * (1 << 30))).orderBy(draw, "features").limit(sample_rows).select("features").collect()
+        return np.frombuffer(b"".join(r[0] for r in drawn), np.float32).reshape(-1, FEATURES)
+
+    positive = sample(rows.join(known.select("doc_id").distinct(), "doc_id", "left_semi"))
+    unlabelled = sample(rows.where(training))
+    weights = fit_positive_unlabelled(positive, unlabelled, estimated_prior(positive, unlabelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

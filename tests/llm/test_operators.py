@@ -8,6 +8,7 @@ import hashlib
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -26,7 +27,7 @@ from sellerkpi.llm.near_dedup import near_duplicates, parities
 from sellerkpi.llm.neighbours import nearest_neighbours
 from sellerkpi.llm.packing import pack_documents
 from sellerkpi.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
-from sellerkpi.llm.quality import quality_scores
+from sellerkpi.llm.quality import quality_scores, text_features
 from sellerkpi.llm.sharding import shard_documents
 from sellerkpi.llm.token_counts import count_tokens
 from sellerkpi.llm.tokens import WordTokenizer, tokenizer_text
@@ -238,6 +239,36 @@ def test_quality_on_held_out_rows(spark):
     assert len(rows) == 601 and all(0 <= r["score"] <= 1 for r in rows) and np.mean(right) > 0.95
 
 
+def test_quality_is_learnt_from_positives_alone(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdeinost"), 5)) for _ in range(200)]
+    good = [i % 3 > 0 for i in range(900)]
+    texts = [" ".join(w if g else w.upper() + "!!" for w in rng.choice(words, 60)) for g in good]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(i, 1) for i in range(0, 900, 2) if good[i]], "doc_id long, quality int")
+    rows = quality_scores(frame, trusted).collect()
+    assert np.mean([r["predicted"] == good[r["doc_id"]] for r in rows]) > 0.95
+
+
+def test_text_features():
+    texts = pa.array([*ODD, None, "春眠不覺曉處處聞啼鳥", "白日依山盡黃河入海流", "one two two " * 400])
+    whole = text_features(texts)
+    assert np.isfinite(whole).all() and (whole[-2] != whole[-3]).any()
+    assert np.allclose(text_features(texts.slice(3), 700)[:, :-3], whole[3:, :-3], atol=0.05)
+    assert np.allclose(text_features(texts.slice(len(texts) - 1), 700), whole[-1:])
+    tracemalloc.start()
+    text_features(pa.array(["a long text of words " * 2_000_000]))
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_pipeline_keeps_columns_named_like_its_key(spark):
+    folder = new_work_dir(spark, "clash")
+    spark.createDataFrame([(1, "a b", 5), (2, "a  b", 6)], "doc_id long, text string, _row long").write.parquet(folder)
+    left = corpus_pipeline.without_copies(spark, spark.read.parquet(folder), "")
+    assert left.columns == ["doc_id", "text", "_row"] and left.first()["_row"] == 6
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
