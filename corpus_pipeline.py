@@ -1,13 +1,17 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, sf_dir), with ``docs`` as read from Parquet files. All but the last return the rows of ``docs`` that stay, with their
-columns unchanged. ``run`` writes each stage's result to the cluster's shared folder and reads it
-back, so a lost executor never costs more than one stage.
+Each stage takes (spark, docs, sf_dir), with ``docs`` as read from Parquet files. All but the last return the rows of
+``docs`` that stay, with their columns unchanged. ``run`` writes each stage's result to the cluster's shared folder and
+reads it back, so a lost executor never costs more than one stage.
+
+Rows are told apart by where they are stored, so rows that are repeated or share an id, or have none, are decided on one by one.
+NULL texts count as empty, and empty texts are equal to each other. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +24,32 @@ from sellerkpi.llm.quality import quality_scores
 from sellerkpi.llm.queries import HELD_OUT
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``_row``: the file and the place in it that a row was read from, which no other row shares."""
-    return docs.withColumn("_row", F.concat_ws(":", "_metadata.row_index", "_metadata.file_path"))
-
+def _kept(docs: DataFrame, decide: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` returns, given the rows and the name of their key.
 
-def _only(docs: DataFrame, stay: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are in ``stay``, whatever ids they have."""
-    return docs.join(stay.select("_row"), "_row", "left_semi").drop("_row")
+    The key is the file and the place in it that a row was read from, under a name that ``docs`` lacks.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    rows = docs.withColumn(key, F.concat_ws(":", "_metadata.row_index", "_metadata.file_path"))
+    return rows.join(decide(rows, key).select(key), key, "left_semi").drop(key)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, learnt from the labels of ``sf_dir``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    docs = _keyed(docs)
-    return _only(docs, quality_scores(docs, labels, f"not ({HELD_OUT})", key="_row").where("predicted = 1"))
+    return _kept(docs, lambda rows, key: quality_scores(rows, labels, f"not ({HELD_OUT})", key=key).where("predicted = 1"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    docs = _keyed(docs)
-    return _only(docs, exact_duplicates(docs, key="_row").where("kept"))
+    """Keep one document of each group of texts that are equal but for white space."""
+    return _kept(docs, lambda rows, key: exact_duplicates(rows, key=key).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    docs = _keyed(docs)
-    return _only(docs, near_duplicates(docs, width=5, percent=80, key="_row").where("kept"))
+    return _kept(docs, lambda rows, key: near_duplicates(rows, width=5, percent=80, key=key).where("kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
