@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
 from .components import connected_components
-from .shingles import mixed, shingle_sets, similarity_sketches
+from .shingles import SLICE_BYTES, mixed, shingle_sets, similarity_sketches
 
 #: Coordinates of a sketch, and of one band. A pair of similarity 0.8 shares none of the 42 bands
 #: with a probability of 3e-6.
@@ -160,8 +161,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            sizes = np.cumsum(sum(pc.binary_length(whole.column(c)).to_numpy(zero_copy_only=False) for c in (2, 3)))
+            at = end = 0
+            while end < whole.num_rows:
+                at, end = end, max(end + 1, int(np.searchsorted(sizes, (sizes[end - 1] if end else 0) + SLICE_BYTES, "right")))
+                batch = whole.slice(at, end - at)
                 keep = np.zeros(batch.num_rows, bool)
                 sets = [[s[b[i]:b[i + 1]] for _, s, b in shingle_sets(batch.column(c), width)
                          for i in range(len(b) - 1)] for c in (2, 3)]

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+#: Bytes of text whose words are held at once.
+SLICE_BYTES = 2 << 20
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
