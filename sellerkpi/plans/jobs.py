@@ -69,20 +69,18 @@ def _output(spark: SparkSession, output_dir: str | None, database: str | None,
 
 def checked_sources(spark: SparkSession, sources: SourceSet | str,
                     names=tuple(schemas.SOURCES)) -> SourceSet:
-    """A SourceSet; for a Parquet folder, after checking the stored schemas of ``names``.
+    """A SourceSet, after checking the schemas of ``names``.
 
-    Reading with a declared schema silently yields NULLs for a missing column, so
-    stored schemas are compared with the declarations first (footers only) and a
+    Reading with a declared schema silently yields NULLs for a missing column. So for Parquet files, given as a
+    folder or as a SourceSet, the stored schemas are compared with the declared ones (footers only), and a
     mismatch stops the job before anything is written.
     """
-    if isinstance(sources, SourceSet):
-        present = [n for n in names if n in sources.names()]
-        require_declared_schemas({n: sources.table(n).schema for n in present},
-                                 {n: schemas.SOURCES[n] for n in present})
-        return sources
-    found = parquet_schemas(spark, sources, names)
+    src = as_source_set(spark, sources)
+    names = [n for n in names if n in src.names()]
+    found = parquet_schemas(spark, src.directory, names) if src.directory is not None \
+        else {n: src.table(n).schema for n in names}
     require_declared_schemas(found, {n: schemas.SOURCES[n] for n in names})
-    return as_source_set(spark, sources)
+    return src
 
 
 def _token_rows(published: DataFrame, status: str, day) -> DataFrame:

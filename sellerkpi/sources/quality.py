@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,23 +49,27 @@ def require_declared_schemas(found: Mapping[str, T.StructType],
         raise SchemaMismatch(f"sources do not match their declared schemas: {detail}")
 
 
+def _file_columns(spark: SparkSession, file: str) -> set[str]:
+    """Column names in a Parquet file's footer, read through Hadoop's file systems as Spark reads it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return {f.getName() for f in reader.getFileMetaData().getSchema().getFields()}
+    finally:
+        reader.close()
+
+
 def _partly_missing(table: DataFrame) -> set[str]:
     """Columns that some file of a Parquet table lacks."""
     files = table.inputFiles()
     if len(files) < 2:
         return set()
-    rows = table.sparkSession.createDataFrame([(f,) for f in files], "file string")
-
-    def columns(frames):
-        for frame in frames:
-            for file in frame["file"]:
-                store, path = fs.FileSystem.from_uri(file)
-                with store.open_input_file(path) as stream:
-                    yield pd.DataFrame({"name": pq.read_schema(stream).names})
-
-    counts = rows.repartition(min(len(files), 200)).mapInPandas(columns, "name string").groupBy("name").count()
-    found = {r["name"] for r in counts.where(F.col("count") == len(files)).collect()}
-    return set(table.columns) - found
+    with ThreadPoolExecutor(max_workers=min(32, len(files))) as pool:
+        found = pool.map(lambda file: _file_columns(table.sparkSession, file), files)
+        return set(table.columns) - set.intersection(*found)
 
 
 def parquet_schemas(spark: SparkSession, directory: str,
@@ -77,8 +79,6 @@ def parquet_schemas(spark: SparkSession, directory: str,
     The tables are inspected concurrently: each inference is a small independent
     Spark job, and the scheduler runs jobs from several threads side by side.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     base = directory.rstrip("/")
 
     def stored(name: str) -> T.StructType:

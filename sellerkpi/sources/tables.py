@@ -41,11 +41,13 @@ class SourceSet:
     """Named source DataFrames, created lazily and at most once each."""
 
     def __init__(self, spark: SparkSession, loaders: Mapping[str, Callable[[], DataFrame]],
-                 description: str = ""):
+                 description: str = "", directory: str | None = None):
         self.spark = spark
         self._loaders = dict(loaders)
         self._frames: dict[str, DataFrame] = {}
         self.description = description
+        #: Folder of the stored tables that are read with declared schemas; None for other sources.
+        self.directory = directory
 
     @classmethod
     def parquet(cls, spark: SparkSession, directory: str) -> "SourceSet":
@@ -55,7 +57,7 @@ class SourceSet:
             name: (lambda p=f"{base}/{name}.parquet", s=schema: read_declared(spark, p, s))
             for name, schema in schemas.SOURCES.items()
         }
-        return cls(spark, loaders, description=f"parquet:{base}")
+        return cls(spark, loaders, description=f"parquet:{base}", directory=base)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SourceSet":

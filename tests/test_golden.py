@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sellerkpi.operators import adoption, cogs, cohorts, keywords, tokens
+from sellerkpi.operators import adoption, cogs, cohorts, keywords, monthly, tokens
 from sellerkpi.operators.snapshot import user_property_snapshot
+from sellerkpi.plans.jobs import run_token_snapshot_job
 
 from fixtures import golden_sources
 
@@ -152,3 +153,45 @@ def test_shared_token_counts_for_each_client_but_once_in_the_rate(spark):
     assert profile == {1: (2, 1), 2: (3, 2)}
     rate = cogs.cogs_adoption(listings, toks, sales, subs).first()[0]
     assert rate == pytest.approx(2 / 3)
+
+
+def _set(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_cohort_rows(src):
+    t, feb = src.table, dt.date(2024, 2, 1)
+    sales, subs, accounts = t("monthly_sales"), t("plan_subscriptions"), t("accounts")
+    paid = {(1, "Gold"), (1, "Silver"), (2, "Gold"), (3, "freemium"), (7, "Gold"), (8, "Gold"), (None, "Gold")}
+    assert _set(cohorts.recent_sellers(sales)) == {(c, feb) for c in (1, 2, 3, 4, 5, 7, 8, None)}
+    assert _set(cohorts.paid_sellers(sales, subs)) == {(c, feb, p) for c, p in paid}
+    assert _set(cohorts.seller_plan_join(sales, subs)) == {(c, feb, p) for c, p in paid | {(4, None), (5, None)}}
+    assert _set(cohorts.not_started_sellers(sales, subs, accounts).select("client_id", "plan_id")) == {
+        (2, "Gold"), (None, "Gold")}
+    assert _set(cohorts.started_paid_clients(accounts, subs)) == {
+        (c, True, p) for c, p in paid - {(2, "Gold"), (None, "Gold")} | {(6, "Gold")}}
+    assert _set(adoption.seller_adoption_profile(sales, subs, accounts, t("notification_settings"))) == {
+        (1, 2, 1, 1, 1), (2, 1, 0, 1, 1), (3, 1, 1, 1, 1), (7, 1, 1, 1, 0), (8, 1, 1, 0, 0), (None, 1, 0, 0, 0)}
+
+
+def test_token_snapshots(src):
+    stamp = (2024, 2, dt.date(2024, 2, 29))
+    toks = src.table("auth_tokens")
+    assert tuple(tokens.active_token_snapshot(toks, "2024-03-01").first()) == (5, 4, 2, 1, 1, 1, 2, 2, *stamp)
+    assert tuple(tokens.inactive_token_snapshot(toks, "2024-03-01").first()) == (2, 2, 1, 1, 0, 0, 0, 0, *stamp)
+
+
+def test_token_job_publishes_these_counts(spark, src):
+    rows = {r["snapshot"]: (r["tokens"], r["holders"], r["eu_tokens"], r["na_holders"])
+            for r in run_token_snapshot_job(spark, src, "2024-03-01").collect()}
+    assert rows == {"active": (5, 4, 2, 2), "inactive": (2, 2, 1, 0)}
+
+
+def test_histogram_token_profile_and_monthly_rates(src):
+    t = src.table
+    assert _set(keywords.keyword_count_histogram(t("tracked_products"), t("tracked_keywords"))) == {(0, 1), (1, 1), (2, 2)}
+    assert _set(cogs.token_cogs_profile(t("listings"), t("auth_tokens"), t("monthly_sales"), t("plan_subscriptions"))) == {
+        (1, 2, 1), (3, 1, 0), (6, 1, 1), (7, 1, 1)}
+    rates = monthly.adoption_rates_by_month(t("monthly_sales"), t("plan_subscriptions"), t("accounts"),
+                                            t("notification_settings"), t("listings"), t("auth_tokens"))
+    assert _set(rates) == {(dt.date(2024, 1, 1), 1.0, 0.0, None), (dt.date(2024, 2, 1), 7 / 9, 5 / 7, 3 / 5)}

@@ -1,4 +1,4 @@
-"""One client holding a third of the large tables: results equal the reference SQL.
+"""One client holding a third of the large tables: results equal plain counts.
 
 The hot client holds a third of tokens, sales rows, tracked products and (through
 one token) listings. Its subscription, account and settings rows stay few, since
@@ -6,19 +6,14 @@ the literal merge rows grow with their product.
 """
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from sellerkpi.plans import reports
-from sellerkpi.reference import reference_sql
 from sellerkpi.schemas import SOURCES
 from sellerkpi.session import new_work_dir
 
-from compare import assert_same
-
-NAMES = ["profit_started_rate", "paid_seller_start_join", "seller_adoption_profile"]
-
-
 @pytest.fixture(scope="module")
 def hot_dir(spark):
     """Made-up extracts: client 1 owns a third of the large tables, with repeats and NULLs."""
@@ -84,8 +79,19 @@ def hot_dir(spark):
     return work
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_hot_client_matches_reference_sql(spark, hot_dir, name):
-    local = hot_dir[len("file:"):] if hot_dir.startswith("file:") else hot_dir
-    df = getattr(reports, name)(spark, hot_dir)
-    assert_same(df, local, reference_sql(name))
+def test_hot_client_in_the_seller_profile_and_its_rate(spark, hot_dir):
+    rows = {n: spark.read.parquet(f"{hot_dir}/{n}.parquet").collect()
+            for n in ("monthly_sales", "plan_subscriptions", "accounts", "notification_settings")}
+    latest = max(r["purchase_month"] for r in rows["monthly_sales"])
+    sellers = {r["client_id"] for r in rows["monthly_sales"]
+               if r["purchase_month"] == latest and r["gross_sales"] > 0}
+    paid = Counter(r["client_id"] for r in rows["plan_subscriptions"] if "Free" not in r["plan_id"])
+    started = Counter(r["client_id"] for r in rows["accounts"] if r["profits_started"])
+    settings = Counter(r["client_id"] for r in rows["notification_settings"])
+    on = Counter(r["client_id"] for r in rows["notification_settings"] if r["weekly"] is None or r["daily"])
+    want = {(c, paid[c], started[c], settings[c], on[c]) for c in sellers if paid[c]}
+    assert {tuple(r) for r in reports.seller_adoption_profile(spark, hot_dir).collect()} == want
+    matched, total = sum(k * k * c for _, k, c, _, _ in want), sum(k * max(k * c, 1) for _, k, c, _, _ in want)
+    assert reports.profit_started_rate(spark, hot_dir).first()[0] == pytest.approx(matched / total)
+    merged = reports.paid_seller_start_join(spark, hot_dir)
+    assert (merged.where("profits_started").count(), merged.count()) == (matched, total)

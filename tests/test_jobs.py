@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sellerkpi import schemas
 from sellerkpi.plans.jobs import EmptyCohortError, run_token_snapshot_job, run_user_property_job
 from sellerkpi.session import new_work_dir, path_exists
+from sellerkpi.sources.quality import SchemaMismatch
 from sellerkpi.sources.staging import stage_sources, staged_row_counts
 from sellerkpi.sources.tables import SourceSet
 
@@ -97,3 +98,16 @@ def test_a_file_without_a_declared_column_stops_the_job(spark, data_dir):
     tokens.drop("region").write.mode("append").parquet(f"{work}/auth_tokens.parquet")
     found = parquet_schemas(spark, work, ("auth_tokens",))["auth_tokens"]
     assert set(tokens.columns) - set(found.names) == {"region"}
+
+
+@pytest.mark.parametrize("form", [str, SourceSet.parquet])
+def test_a_missing_column_stops_both_jobs(spark, data_dir, form):
+    work = new_work_dir(spark, "missing-column")
+    for name in schemas.SOURCES:
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.drop("region").write.parquet(f"{work}/in/{name}.parquet")
+    sources = f"{work}/in" if form is str else form(spark, f"{work}/in")
+    for job, dataset in ((run_token_snapshot_job, "active_mws_tokens"), (run_user_property_job, "user_property")):
+        with pytest.raises(SchemaMismatch, match="auth_tokens.region"):
+            job(spark, sources, "2025-01-10", f"{work}/out")
+        assert not path_exists(spark, f"{work}/out/{dataset}")
