@@ -93,6 +93,12 @@ class PieceEncoder(WordEncoder):
         self.spelling = np.frombuffer(b"".join(spellings), np.uint8)
         self.spelling_starts = np.concatenate([[0], np.cumsum([len(x) for x in spellings])])
         self.joined = any(re.search(f"[^{SPACE}]{SPACE}", t) for t in texts)
+        # Models of other kinds, and those that normalise texts, would get wrong ids.
+        probes = [*("".join(texts[i::199]) for i in range(10)), "Ａ ﬁ ½  two  spaces ", "cafe\u0301\tİ"]
+        for first, ids, bounds in self.encode(pa.array(probes)):
+            for i, probe in enumerate(probes[first:first + len(bounds) - 1]):
+                if ids[bounds[i]:bounds[i + 1]].tolist() != library.encode(probe):
+                    raise ValueError("the model is not a BPE model that takes texts as they are")
 
     def words_of(self, texts: pa.Array) -> pa.Array:
         cut = pc.replace_substring(texts, " ", SPACE)

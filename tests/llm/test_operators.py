@@ -73,6 +73,14 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
         _rows(docs.select("doc_id", F.coalesce("text", F.lit("")))), key=str)
 
 
+def test_pieces_refuse_other_kinds_of_models():
+    model = open(PIECE, "rb").read()
+    # Field 3 of the second message (the trainer's settings) is the kind of model: 2 is BPE, 1 unigram.
+    at = model.rindex(b"\x18\x02")
+    with pytest.raises(ValueError, match="not a BPE model"):
+        PieceEncoder(model[:at] + b"\x18\x01" + model[at + 2:])
+
+
 def test_packing_places_every_id_once(docs):
     pieces = pack_documents(docs, BYTE, 128).withColumn("ids_crc32", F.crc32("ids")).collect()
     library = Tokenizer.from_file(BYTE)
