@@ -137,17 +137,40 @@ def sampled_cogs_adoption(listings: DataFrame, tokens: DataFrame, sales: DataFra
     """Estimate cogs_adoption from a random sample of listing rows.
 
     Rows are drawn one by one before the join, so neither the layout of the files nor a token
-    that holds many rows biases the estimate. The rate grows tenfold until the sample has
-    ``sample_rows`` qualifying rows or every row is in it. With 20,000 rows the estimate is within
-    0.01 of the exact rate with 99% confidence, whatever that rate is.
+    that holds many rows biases the estimate. The first rate follows from the number of listings; it grows
+    by what was missing until the sample has ``sample_rows`` qualifying rows or every row is in it. With 20,000 rows
+    the estimate is within 0.01 of the exact rate with 99% confidence, whatever that rate is.
     """
-    keys = qualifying_tokens(tokens, sales, subscriptions)
+    keys = qualifying_tokens(tokens, sales, subscriptions).cache()
     drawn = active_listings(listings).select("token_id", cogs().alias("cogs"), F.rand(seed).alias("_draw"))
-    for rate in (0.001, 0.01, 0.1, 1.0):
-        found = drawn.where(F.col("_draw") < rate).join(keys, "token_id", "left_semi").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("cogs") > 0).alias("positive")).first()
-        if found["n"] >= sample_rows:
-            break
+    rate = min(1.0, 4 * sample_rows / max(1, listings.count()))
+    try:
+        while True:
+            found = drawn.where(F.col("_draw") < rate).join(keys, "token_id", "left_semi").agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("cogs") > 0).alias("positive")).first()
+            if found["n"] >= sample_rows or rate == 1:
+                break
+            rate = min(1.0, rate * max(2, 1.5 * sample_rows / max(1, found["n"])))
+    finally:
+        keys.unpersist()
     share = found["positive"] / found["n"] if found["n"] else None
     return listings.sparkSession.createDataFrame([(share, found["n"])],
                                                  "cogs_adoption double, sample_rows bigint")
+
+
+def cogs_fill_candidates(listings: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Products for which a client entered costs on some listing rows and lacks them on active ones.
+
+    One row per (client_id, asin): unpriced_rows (active rows without a positive cost of goods) and both costs of its
+    latest priced row, active or not; ties go to the higher product cost, then the higher shipping cost. Listings are
+    folded per token and product first, so a client with very many listings is spread over tasks, and the latest row
+    comes out of the same aggregation as the counts.
+    """
+    unpriced = F.count_if(~(cogs() > 0) & F.coalesce("is_active", F.lit(False)))
+    latest = F.max(F.when(cogs() > 0, F.struct("updated_at", "product_cost", "shipping_cost")))
+    per_token = listings.where(F.col("token_id").isNotNull()).groupBy("token_id", "asin").agg(
+        unpriced.alias("unpriced_rows"), latest.alias("latest"))
+    found = per_token.join(client_tokens(tokens), "token_id").groupBy("client_id", "asin").agg(
+        F.sum("unpriced_rows").alias("unpriced_rows"), F.max("latest").alias("latest"))
+    return found.where((F.col("unpriced_rows") > 0) & F.col("latest").isNotNull()).select(
+        "client_id", "asin", "unpriced_rows", "latest.product_cost", "latest.shipping_cost")

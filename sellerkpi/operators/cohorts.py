@@ -107,9 +107,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def seller_plan_join(sales: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Recent sellers left-joined to paid subscriptions, NULL client matching NULL."""
-    joined = null_safe_join(recent_sellers(sales), paid_subscriptions(subscriptions), "left")
-    return joined.select("l.client_id", "l.purchase_month", "r.plan_id")
+    """Recent sellers left-joined to paid subscriptions, NULL client matching NULL.
+
+    Subscriptions are counted per client and plan before the join, so the rows of one client never meet in a task.
+    """
+    joined = null_safe_join(recent_sellers(sales), _paid_plan_counts(subscriptions), "left").select(
+        "l.client_id", "l.purchase_month", "r.plan_id", F.coalesce("r.plan_rows", F.lit(1)).alias("_n"))
+    return repeat_rows(joined, "_n").select("client_id", "purchase_month", "plan_id")
 
 
 def paid_sellers(sales: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -194,15 +198,14 @@ def paid_seller_tokens(subscriptions: DataFrame, tokens: DataFrame, accounts: Da
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
 
-    Rows first expand into chunks of at most ``chunk`` copies; the chunk rows --
-    about one per input row unless a count is large -- are hash-partitioned on
-    all their columns, so the chunks of one very large count are generated by
-    many tasks, and no array holds more than ``chunk`` elements.
+    Most counts are small, and their rows are repeated where they are. A larger count is cut into chunks of ``chunk``
+    copies, which are dealt to many tasks.
     """
     n = F.col(count_col)
-    chunks = df.where(n >= 1).withColumn(
+    small = df.where((n >= 1) & (n <= chunk)).withColumn("_copies", n)
+    large = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
-    spread = chunks.repartition(*[F.col(c) for c in chunks.columns])
-    size = F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))) \
-        .drop("_chunk", "_copy")
+    spread = large.repartition(*[F.col(c) for c in large.columns]).withColumn(
+        "_copies", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)).drop("_chunk")
+    return small.unionByName(spread).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))).drop("_copies", "_copy")

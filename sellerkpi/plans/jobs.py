@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +21,23 @@ from sellerkpi.functions.stamp import (
     snapshot_date,
     today_utc,
 )
+from sellerkpi.operators.client_properties import client_properties
+from sellerkpi.operators.replay import user_property_history
 from sellerkpi.operators.snapshot import user_property_snapshot
 from sellerkpi.operators.tokens import snapshots_from_measures, status_measures
-from sellerkpi.plans.publish import check_table_location, publish_snapshot
-from sellerkpi.session import new_work_dir
+from sellerkpi.plans.publish import (
+    check_table_location,
+    publish_snapshot,
+    read_snapshots,
+)
+from sellerkpi.session import new_work_dir, path_exists
 from sellerkpi.sources.quality import parquet_schemas, require_declared_schemas
 from sellerkpi.sources.staging import stage_sources
 from sellerkpi.sources.tables import SourceSet, as_source_set
 
 TOKEN_DATASETS = {"active": "active_mws_tokens", "inactive": "inactive_mws_tokens"}
 USER_PROPERTY_DATASET = "user_property"
+CLIENT_PROPERTY_DATASET = "client_property"
 
 
 class EmptyCohortError(RuntimeError):
@@ -158,3 +165,38 @@ def run_user_property_job(spark: SparkSession, sources: SourceSet | str, as_of=N
     finally:
         snapshot.unpersist()
     return published.where(F.col("date") == snapshot_date(day_of, session_tz, report_tz))
+
+
+def run_user_property_backfill(spark: SparkSession, sources: SourceSet | str, as_of: Sequence[dt.date | str],
+                               output_dir: str | None = None, database: str | None = None,
+                               session_tz: str = DEFAULT_SESSION_TZ, report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    """Publish the ``user_property`` rows of past run dates that are not published yet.
+
+    Days already published stay as they are and are not computed again. A run date on which a rate has an empty cohort
+    is skipped. Returns the published rows of the wanted dates.
+    """
+    src = checked_sources(spark, sources)
+    out, db = _output(spark, output_dir, database, "user-property")
+    path = f"{out}/{USER_PROPERTY_DATASET}"
+    wanted = spark.createDataFrame([(resolve_as_of(d),) for d in as_of], "as_of date").distinct().withColumn(
+        "date", snapshot_date(F.col("as_of"), session_tz, report_tz))
+    missing = wanted if not path_exists(spark, path) else wanted.join(
+        read_snapshots(spark, path, schemas.USER_PROPERTY_SNAPSHOT), "date", "left_anti")
+    dates = [r["as_of"] for r in missing.collect()]
+    if dates:
+        publish_snapshot(user_property_history(src, dates, session_tz, report_tz), schemas.USER_PROPERTY_SNAPSHOT,
+                         path, f"{db}.{USER_PROPERTY_DATASET}")
+    return spark.table(f"{db}.{USER_PROPERTY_DATASET}").join(F.broadcast(wanted.select("date")), "date", "left_semi") \
+        .select(*schemas.USER_PROPERTY_SNAPSHOT.fieldNames())
+
+
+def run_client_property_job(spark: SparkSession, sources: SourceSet | str, as_of=None, output_dir: str | None = None,
+                            database: str | None = None, session_tz: str = DEFAULT_SESSION_TZ,
+                            report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    """Publish one ``client_property`` row per client for ``as_of``, in place of that day's rows; returns them."""
+    src = checked_sources(spark, sources)
+    day_of = resolve_as_of(as_of)
+    out, db = _output(spark, output_dir, database, "client-property")
+    published = publish_snapshot(client_properties(src, day_of, session_tz, report_tz), schemas.CLIENT_PROPERTIES,
+                                 f"{out}/{CLIENT_PROPERTY_DATASET}", f"{db}.{CLIENT_PROPERTY_DATASET}")
+    return published.where(F.col("date") == snapshot_date(day_of, session_tz, report_tz))

@@ -7,16 +7,35 @@ where noted (size checks and the sampling pilot read single numbers).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerkpi.functions.columns import utc_date
 from sellerkpi.functions.stamp import snapshot_stamp_columns
-from sellerkpi.operators import adoption, cogs, cohorts, keywords, monthly, sets, tokens
+from sellerkpi.operators import (
+    adoption,
+    cogs,
+    cohorts,
+    keywords,
+    monthly,
+    plan_changes,
+    retention,
+    sets,
+    summaries,
+    tokens,
+)
 from sellerkpi.operators.snapshot import user_property_snapshot as _user_property_snapshot
-from sellerkpi.plans.jobs import checked_sources, run_token_snapshot_job, run_user_property_job
+from sellerkpi.plans.jobs import (
+    checked_sources,
+    run_client_property_job,
+    run_token_snapshot_job,
+    run_user_property_backfill,
+    run_user_property_job,
+)
 from sellerkpi.session import new_work_dir
-from sellerkpi.sources import quality, staging
+from sellerkpi.sources import orphans, quality, staging
 from sellerkpi.sources.tables import SourceSet
 
 
@@ -321,3 +340,64 @@ def source_staging_extract(spark, source_dir, staging_dir=None) -> DataFrame:
     target = staging_dir or new_work_dir(spark, "staging")
     staged = staging.stage_sources(checked_sources(spark, source_dir), target)
     return staging.staged_row_counts(staged)
+
+
+# --- history and drill-downs -------------------------------------------------------------------
+
+def _month_ends(src: SourceSet) -> list[dt.date]:
+    """The day after each month from the first to the last one that has sales."""
+    first, last = src.table("monthly_sales").agg(F.min("purchase_month"), F.max("purchase_month")).first()
+    if first is None:
+        return []
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in months]
+
+
+def user_property_backfill_job(spark, source_dir, as_of=None, output_dir=None, database=None) -> DataFrame:
+    """Publish the missing user-property rows of past run dates (default: the day after each month with sales)."""
+    dates = as_of or _month_ends(_src(spark, source_dir))
+    return run_user_property_backfill(spark, source_dir, dates, output_dir, database)
+
+
+def client_property_job(spark, source_dir, as_of=None, output_dir=None, database=None) -> DataFrame:
+    """Publish one row per client with its properties, for the day of the latest sales load unless told otherwise."""
+    if as_of is None:
+        as_of = _src(spark, source_dir).table("monthly_sales").agg(F.max(utc_date("loaded_at"))).first()[0]
+    return run_client_property_job(spark, source_dir, as_of, output_dir, database)
+
+
+def seller_retention_by_month(spark, source_dir) -> DataFrame:
+    """Per month in which sellers first sold: how many of them sell in each later month."""
+    return retention.seller_retention_by_month(_src(spark, source_dir).table("monthly_sales"))
+
+
+def plan_change_history(spark, source_dir) -> DataFrame:
+    """Clients that went from free to paid plans or back, with the dates."""
+    return plan_changes.plan_change_history(_src(spark, source_dir).table("plan_subscriptions"))
+
+
+def cogs_fill_candidates(spark, source_dir) -> DataFrame:
+    """Listings without cost of goods for which the client entered costs elsewhere."""
+    t = _src(spark, source_dir).table
+    return cogs.cogs_fill_candidates(t("listings"), t("auth_tokens"))
+
+
+def orphan_quarantine_job(spark, source_dir, output_dir=None) -> DataFrame:
+    """Set aside the rows that joins lose for a missing or unknown key, and count them per source."""
+    return orphans.quarantine_orphans(checked_sources(spark, source_dir), output_dir or new_work_dir(spark, "quarantine"))
+
+
+def cohort_overlaps(spark, source_dir, summary_dir=None) -> DataFrame:
+    """Store a summary of each cohort and estimate the size of every combination from them."""
+    path = summary_dir or new_work_dir(spark, "cohort-summaries")
+    summaries.cohort_summaries(_src(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return summaries.cohort_overlaps(spark.read.parquet(path))
+
+
+def keyword_quantiles(spark, source_dir, days=None, summary_dir=None) -> DataFrame:
+    """Store a summary of keyword counts per day (default: month ends) and answer quarters from them."""
+    src, path = _src(spark, source_dir), summary_dir or new_work_dir(spark, "keyword-summaries")
+    days = days or [d - dt.timedelta(days=1) for d in _month_ends(src)]
+    summaries.keyword_summaries(src.table("tracked_products"), src.table("tracked_keywords"), days) \
+        .write.mode("overwrite").parquet(path)
+    return summaries.keyword_quantiles(spark.read.parquet(path))

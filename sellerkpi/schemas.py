@@ -91,3 +91,7 @@ USER_PROPERTY_SNAPSHOT = _schema(
     ("profit_started_rate", DOUBLE), ("cogs_adoption", DOUBLE),
     ("summary_email_subscriptions", DOUBLE), ("avg_keyword", DOUBLE), *STAMP_FIELDS,
 )
+CLIENT_PROPERTIES = _schema(
+    ("client_id", LONG), ("paid", BOOL), ("recent_seller", BOOL), ("profits_started", BOOL), ("summary_email", BOOL),
+    ("active_tokens", LONG), ("active_listings", LONG), ("cogs_listings", LONG), ("keywords", LONG), *STAMP_FIELDS,
+)

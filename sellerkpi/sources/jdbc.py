@@ -154,8 +154,8 @@ def jdbc_sources(spark: SparkSession, connections: Mapping[str, JdbcConnection],
     """A SourceSet reading each source from its database (``main``, ``sales``, ``listings``).
 
     ``tables`` maps a source name to its table name at the database (default: the
-    same name); ``splits`` gives range splits for large sources, on the numeric
-    key in :data:`sellerkpi.schemas.SPLIT_COLUMN`.
+    same name). Each source is read in ranges of the numeric key in
+    :data:`sellerkpi.schemas.SPLIT_COLUMN`: those in ``splits``, or else those that follow from one small query of the key's bounds.
     """
     tables = dict(tables or {})
     splits = dict(splits or {})
@@ -163,10 +163,10 @@ def jdbc_sources(spark: SparkSession, connections: Mapping[str, JdbcConnection],
     def loader(name: str):
         def load() -> DataFrame:
             conn = connections[schemas.SOURCE_DATABASE[name]]
-            plan = splits.get(name)
+            table, column = tables.get(name, name), schemas.SPLIT_COLUMN[name]
+            plan = splits.get(name) or discover_split(spark, conn, table, column)
             return jdbc_table_scan(
-                spark, conn, tables.get(name, name), schemas.SOURCES[name],
-                schemas.SPLIT_COLUMN[name] if plan else None,
+                spark, conn, table, schemas.SOURCES[name], column if plan else None,
                 plan.lower if plan else None, plan.upper if plan else None,
                 plan.num_partitions if plan else None, fetch_size)
         return load

@@ -122,3 +122,27 @@ def test_split_from_bounds():
     assert split_from_bounds(10, 10, 1) == SplitPlan(10, 11, 1)
     assert split_from_bounds(None, None, 0) is None
     assert split_from_bounds(0, 10**12, 10**11).num_partitions == 100_000
+
+
+def test_databases_are_read_in_ranges_unless_told_otherwise(spark, monkeypatch):
+    """Without a database: the bounds query and the reader are replaced."""
+    from sellerkpi.sources import jdbc
+
+    asked, scans = [], {}
+
+    def query(session, connection, text, *rest):
+        asked.append(text)
+        return spark.createDataFrame([(5, 99, 2_500_000)], "lo long, hi long, n long")
+
+    def scan(session, connection, table, schema, column, lower, upper, parts, fetch_size):
+        scans[table] = (column, lower, upper, parts)
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(jdbc, "jdbc_query_scan", query)
+    monkeypatch.setattr(jdbc, "jdbc_table_scan", scan)
+    places = {n: jdbc.JdbcConnection("jdbc:none") for n in ("main", "sales", "listings")}
+    src = jdbc.jdbc_sources(spark, places, {"listings": "shop.listings"}, {"accounts": jdbc.SplitPlan(1, 9, 2)})
+    for name in ("listings", "accounts"):
+        src.table(name)
+    assert scans == {"shop.listings": ("token_id", 5, 100, 3), "accounts": ("client_id", 1, 9, 2)}
+    assert len(asked) == 1 and "shop.listings" in asked[0]
