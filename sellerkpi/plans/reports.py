@@ -17,12 +17,15 @@ from sellerkpi.functions.stamp import snapshot_stamp_columns
 from sellerkpi.operators import (
     adoption,
     cogs,
+    cohort_changes,
     cohorts,
+    dropout,
     keywords,
     monthly,
     plan_changes,
     retention,
     sets,
+    suggestions,
     summaries,
     tokens,
 )
@@ -35,7 +38,7 @@ from sellerkpi.plans.jobs import (
     run_user_property_job,
 )
 from sellerkpi.session import new_work_dir
-from sellerkpi.sources import orphans, quality, staging
+from sellerkpi.sources import erasure, orphans, quality, staging
 from sellerkpi.sources.tables import SourceSet
 
 
@@ -401,3 +404,50 @@ def keyword_quantiles(spark, source_dir, days=None, summary_dir=None) -> DataFra
     summaries.keyword_summaries(src.table("tracked_products"), src.table("tracked_keywords"), days) \
         .write.mode("overwrite").parquet(path)
     return summaries.keyword_quantiles(spark.read.parquet(path))
+
+
+def seller_cohort_completeness(spark, source_dir) -> DataFrame:
+    """How complete each month's seller cohort was after each load day."""
+    return cohort_changes.seller_cohort_completeness(_src(spark, source_dir).table("monthly_sales"))
+
+
+def profit_start_drivers(spark, source_dir) -> DataFrame:
+    """Each month's profit-start rate by the sellers who stayed in, joined or left the cohort."""
+    t = _src(spark, source_dir).table
+    return cohort_changes.profit_start_drivers(t("monthly_sales"), t("plan_subscriptions"), t("accounts"))
+
+
+def keyword_suggestions(spark, source_dir) -> DataFrame:
+    """Up to ten phrases per tracked product that other trackers of the same product use."""
+    t = _src(spark, source_dir).table
+    return suggestions.keyword_suggestions(t("tracked_products"), t("tracked_keywords"))
+
+
+def seller_dropout_job(spark, source_dir, output_dir=None) -> DataFrame:
+    """Write how likely the latest month's sellers are to stop, and return the judged scores of the month before.
+
+    The scores for the customer team (client_id, score) go to ``<output_dir>/purchase_month=<latest>``, in a new folder of the
+    shared work folder unless told otherwise. The scores returned were made in the same way from the months before the
+    latest one, whose sales then tell who dropped out.
+    """
+    base = (output_dir or new_work_dir(spark, "seller-dropout")).rstrip("/")
+    sales = checked_sources(spark, source_dir).table("monthly_sales")
+    # One value per calendar month.
+    months = sorted(r[0] for r in sales.select("purchase_month").distinct().collect() if r[0])
+    sellers = dropout.seller_months(sales)
+    history = new_work_dir(spark, "seller-months")
+    sellers.write.parquet(history)
+    sellers = spark.read.schema(sellers.schema).parquet(history)
+    if months:
+        dropout.dropout_scores(sellers, months, months[-1]).drop("dropped") \
+            .write.mode("overwrite").parquet(f"{base}/purchase_month={months[-1]}")
+    if len(months) < 2:
+        return spark.createDataFrame([], "client_id bigint, score double, dropped boolean")
+    return dropout.dropout_scores(sellers, months, months[-2])
+
+
+def client_erasure_job(spark, source_dir, clients=None, output_dir=None) -> DataFrame:
+    """Stage the tables without the given clients (default: those without an account) and report what was erased."""
+    sources = checked_sources(spark, source_dir)
+    return erasure.erase_clients(sources, erasure.departed_clients(sources) if clients is None else clients,
+                                 output_dir or new_work_dir(spark, "erasure"))
