@@ -48,9 +48,10 @@ def exact_duplicates(docs: DataFrame, key: str | None = None) -> DataFrame:
         if shared else F.lit(None).cast("string")
     rows = rows.select("doc_id", "n_chars", "text_sha256", "row", *keys,
                        F.struct(recipe.alias("ids"), F.coalesce(doubt, F.lit("")).alias("doubt")).alias("recipe"))
-    groups = rows.groupBy("recipe").agg(
+    # Stored first, the groups are a plain table, and Spark can split the rows of a very large group in the join.
+    groups = stored(rows.groupBy("recipe").agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id"), F.col("row"))).alias("keep"))
+        F.min(F.struct(-F.col("n_chars"), F.col("doc_id"), F.col("row"))).alias("keep")), "dedup-groups")
     return rows.join(groups, "recipe").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", *keys)
