@@ -45,6 +45,12 @@ TEMPLATES = [
             "GNU General Public License as published by the Free Software Foundation"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under the Creative Commons Attribution 4.0 International License"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation"),
+    ("cc0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+            "neighboring rights to this software to the public domain worldwide"),
 ]
 #: Least share of a template's words that a block must hold.
 THRESHOLD = 0.8
@@ -55,8 +61,9 @@ _LOWER = {c: c + 32 for c in range(65, 91)}
 _NAMES = re.compile("|".join(
     rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])({(_GAP + '+').join(p.split())})(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])" for p in PHRASES))
 
-RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
-          "base_labels string, labels string, score double")
+_MATCH = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("label", pa.string()), ("share", pa.float64())])
+RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
+          "labels string, score double, matches array<struct<first: long, last: long, label: string, share: double>>")
 
 
 def words_of(text: str) -> list[str]:
@@ -116,6 +123,17 @@ class Templates:
         return sorted(found)
 
 
+def closest(matches: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
+    """Of ``matches`` that overlap, the one that holds the largest share of its template, then the longest."""
+    kept = []
+    for match in matches:
+        if not kept or match[0] >= kept[-1][1]:
+            kept.append(match)
+        elif (match[3], match[1] - match[0]) > (kept[-1][3], kept[-1][1] - kept[-1][0]):
+            kept[-1] = match
+    return kept
+
+
 def _blocks(words: list[str], low: int, high: int, counts: Counter, needed: int,
             longest: int) -> Iterator[tuple[int, int, int]]:
     """(first word, word after the last, distinct words held) of the matching blocks in ``words[low:high]``.
@@ -171,8 +189,10 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Returns doc_id, n_words, n_base (places of all ``PHRASES``), first_word and last_word (smallest and
     largest word number at which one starts, else NULL), base_labels, labels (also those of
-    templates; sorted, joined by commas, empty if none) and score (1 for a name, else the largest
-    share of a template's words held by a block, 0 if none matches). NULL counts as the
+    templates; sorted, joined by commas, empty if none), score (1 for a name, else the largest
+    share of a template's words held by a block, 0 if none matches) and matches: the blocks, each with
+    its first word, the word after its last, its label and that share. Licences share much of their wording, so
+    of overlapping blocks the closest one counts. NULL counts as the
     empty text; repeated rows and NULL ids keep their rows; other columns are ignored.
     """
     frequency = word_frequencies(docs, {w for _, t in templates for w in words_of(t)})
@@ -195,22 +215,24 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     if index.probe else np.zeros(len(texts), bool)
                 rows = []
                 for i in range(len(texts)):
-                    base, found, places = set(), {}, []
+                    base, matches, places = set(), [], []
                     if named[i] or likely[i]:
-                        text = texts[i].as_py()
+                        text, before, done = texts[i].as_py(), 0, 0
                         for hit in _NAMES.finditer(text) if named[i] else ():
-                            places.append(len(_WORD.findall(text, 0, hit.start())))
+                            before, done = before + len(_WORD.findall(text, done, hit.start())), hit.start()
+                            places.append(before)
                             base.add(labels[hit.lastindex - 1])
                         if likely[i]:
-                            for _, _, label, share in index.matches(_WORD.findall(text)):
-                                found[label] = max(share, found.get(label, 0.0))
+                            matches = closest(index.matches(_WORD.findall(text)))
                     rows.append((int(counts[i]), len(places), min(places, default=None), max(places, default=None),
-                                 ",".join(sorted(base)), ",".join(sorted(base | found.keys())),
-                                 1.0 if base else max(found.values(), default=0.0)))
+                                 ",".join(sorted(base)), ",".join(sorted(base | {m[2] for m in matches})),
+                                 1.0 if base else max((m[3] for m in matches), default=0.0),
+                                 [dict(zip(("first", "last", "label", "share"), m)) for m in matches]))
                 columns = list(zip(*rows))
-                kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+                kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(_MATCH)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(texts)), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                    ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                    ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
+                     "matches"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, RESULT)

@@ -82,8 +82,8 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Licence names and licence texts found in each document."""
-    return scan_licences(_table(spark, sf_dir, "documents"))
+    """Licence names and licence texts found in each document, without the places of the texts."""
+    return scan_licences(_table(spark, sf_dir, "documents")).drop("matches")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from sellerkpi.llm.id_files import KeyIndex, Shard, read_id_files, write_id_file
 from sellerkpi.llm.licences import TEMPLATES, Templates, scan_licences, words_of
 from sellerkpi.llm.near_dedup import near_duplicates, parities
 from sellerkpi.llm.neighbours import nearest_neighbours
-from sellerkpi.llm.packing import pack_documents
+from sellerkpi.llm.packing import pack_documents, plan_packs
 from sellerkpi.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from sellerkpi.llm.quality import quality_scores, text_features
 from sellerkpi.llm.sharding import shard_documents
@@ -103,6 +103,27 @@ def test_packing_places_every_id_once(docs):
     assert sorted(by_sequence) == list(range(len(by_sequence)))
 
 
+@pytest.mark.parametrize("lengths", [
+    [600] * 900, [513] * 7, range(500, 700), [700, 700, 700, 1], [341, 683, 513] * 200, [1024, 1], [1] * 5000, [1010] * 300,
+    np.random.default_rng(2).lognormal(5, 1.5, 3000).clip(1, 1024).astype(int)])
+def test_packing_plan_pads_little(lengths):
+    plan = plan_packs(dict(collections.Counter(map(int, lengths))), 1024)
+    pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
+    for length, first, last, start, part, sequence, offset in plan:
+        for i in range(last - first):
+            pieces[length, first + i].append((start, part))
+            sequences[sequence + i].append((offset, part))
+    assert len(pieces) == len(lengths) and sorted(sequences) == list(range(len(sequences)))
+    for spans, size in [*((s, length) for (length, _), s in pieces.items()), *((s, None) for s in sequences.values())]:
+        end = 0
+        for start, part in sorted(spans):
+            assert start == end
+            end += part
+        assert end == size if size else end <= 1024
+    # Up to a sixty-fourth of each sequence stays empty, and the last one may be short.
+    assert len(sequences) <= sum(lengths) / (1024 - 16) + 1
+
+
 def test_token_counts_come_from_the_cache_the_second_time(spark, docs):
     cache, library = new_work_dir(spark, "count-cache"), Tokenizer.from_file(BYTE)
     want = sorted((str(r["doc_id"]), len((r["text"] or "").encode()), len(library.encode(r["text"] or "").ids))
@@ -208,6 +229,20 @@ def test_licence_texts_are_found_across_line_ends(spark):
     assert rows[-1]["labels"] == ""
 
 
+def test_licence_names_of_a_long_text_are_counted_once(spark):
+    text = "é mit license, " * 100_000
+    row = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert tuple(row)[1:6] == (300_000, 100_000, 1, 299_998, "mit")
+
+
+def test_licence_texts_come_with_their_places(spark):
+    texts = ["Some words. " + text for _, text in TEMPLATES]
+    rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, (label, text) in zip(rows, TEMPLATES):
+        # Only the closest of the licences that share their wording.
+        assert [tuple(m) for m in row["matches"]] == [(2, 2 + len(words_of(text)), label, 1.0)]
+
+
 def test_licence_blocks_are_told_apart():
     mit, bsd = words_of(TEMPLATES[0][1]), words_of(TEMPLATES[2][1])
     words = ["the", *mit, *mit[:-3], *mit, "of", *bsd, "x"]
