@@ -12,6 +12,7 @@ store that ``pyarrow.fs`` knows.
 from __future__ import annotations
 
 import io
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from .shingles import mixed
 from .tokens import tokenizer_text, word_tokenizer
 
 SHARD = "shard int, file string, n_docs long, n_ids long"
+#: Bytes of text whose ids one shard holds on average.
+SHARD_BYTES = 64 << 20
 #: Bytes of ids read at once when a whole shard is read.
 READ_BYTES = 16 << 20
 
@@ -116,12 +119,14 @@ class Shard:
         return None if at < 0 else self.read(self.offsets[at], self.offsets[at + 1])
 
 
-def write_id_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, shards: int) -> DataFrame:
+def write_id_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write the ids of ``docs`` (doc_id, text), each text's followed by ``end_id``, to ``folder``.
 
-    Returns the list of shards, which is also kept in ``folder``. NULL counts as the empty text,
-    whose only id is ``end_id``. Rows without an id come first and are reached by reading
-    the shard through; repeated ids are all kept. Other columns are ignored.
+    Returns the list of shards, which is also kept in ``folder``. There are as many as give each about
+    ``shard_bytes`` bytes of text. NULL counts as the empty text, whose only id is ``end_id``. Rows without an id
+    come first and are reached by reading their shards through. Repeated ids are all kept; different texts of one id
+    may lie in neighbouring shards. Other columns are ignored.
     """
     spec = tokenizer_text(tokenizer)
 
@@ -150,7 +155,9 @@ def write_id_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, sh
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = rows.repartitionByRange(max(1, math.ceil(size / shard_bytes)), *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, SHARD).write.parquet(f"{folder}/shards")
     return docs.sparkSession.read.schema(SHARD).parquet(f"{folder}/shards")
 

@@ -16,7 +16,7 @@ from sellerkpi.session import new_work_dir
 from .chat_repair import DELETE, INSERT, repair_conversations
 from .chat_tree import format_conversations, read_conversations
 from .clusters import cluster_vectors, described_clusters
-from .common import stored
+from .common import stored, text_or_empty
 from .exact_dedup import exact_duplicates
 from .id_files import read_id_files, write_id_files
 from .licences import scan_licences
@@ -26,7 +26,7 @@ from .ordered import streamed_digests
 from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
 from .quality import quality_scores
-from .sharding import shard_documents
+from .sharding import shard_documents, write_shards
 from .token_counts import count_tokens
 
 #: Documents whose labels are kept for measuring; the classifier never learns from them.
@@ -60,8 +60,12 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents dealt to 24 shards of equal size."""
-    return shard_documents(_table(spark, sf_dir, "documents"), 24)
+    """All documents written to 24 shards of equal row counts, and what each shard holds."""
+    placed = write_shards(shard_documents(_table(spark, sf_dir, "documents"), 24), new_work_dir(spark, "shards"))
+    text = text_or_empty()
+    return placed.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
+                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,8 +98,7 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids to binary files and list what the files hold."""
     folder = new_work_dir(spark, "id-files")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_id_files(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), folder, 1, shards)
+    write_id_files(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), folder, 1)
     return read_id_files(spark, folder)
 
 

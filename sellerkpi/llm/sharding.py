@@ -14,8 +14,6 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import text_or_empty
-
 #: Equal arcs of the ring; rows of one arc are ranked together.
 CELLS = 16_384
 #: Points that each shard owns.
@@ -52,22 +50,29 @@ def fill_shards(counts: dict[int, int], shards: int) -> list[tuple[int, int, int
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) a shard and a slot in it.
 
-    Returns doc_id, size (UTF-8 bytes plus 8), text_crc32, law (``rows``: shard sizes differ by at
-    most one row), shard, slot (from 0 without gaps) and grown_shard (always NULL under this
-    law). NULL counts as the empty text. Repeated rows and rows without an id share an arc and
-    take slots like any others; other columns are ignored.
+    Returns doc_id, text, shard and slot (from 0 without gaps). Shard sizes differ by at most one row. A
+    text stays as it is, NULL too. Repeated rows and rows without an id share an arc and take slots like any
+    others; other columns are ignored. ``write_shards`` stores the result shard by shard.
     """
     arc = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
     counts = {r["arc"]: r["count"] for r in docs.groupBy(arc.alias("arc")).count().collect()}
     quotas = docs.sparkSession.createDataFrame(fill_shards(counts, shards), QUOTAS)
-    text = text_or_empty()
-    rows = docs.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), arc.alias("arc"))
-    order = Window.partitionBy("arc").orderBy(F.xxhash64("doc_id"), "doc_id", "text_crc32", "size")
+    rows = docs.select("doc_id", "text", arc.alias("arc"), F.xxhash64("doc_id").alias("_place"),
+                       F.xxhash64("text").alias("_digest"))
+    order = Window.partitionBy("arc").orderBy("_place", "doc_id", "_digest")
     ranked = rows.withColumn("_rank", F.row_number().over(order) - 1)
     # At most one row per arc and one per shard filled, whatever the size of ``docs``.
     placed = ranked.join(F.broadcast(quotas), (F.col("arc") == F.col("_arc"))
                          & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                         (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"),
-                         F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", "text", "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
+
+
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of ``shard_documents`` to ``folder``, a subfolder ``shard=N`` for each shard; returns them read back.
+
+    Rows are brought together by shard first, so that a shard is few files; Spark splits large shards over
+    tasks. An empty table gives an empty folder and no rows.
+    """
+    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(folder)
+    stored = placed.sparkSession.read.schema(placed.schema).parquet(folder)
+    return stored.select(*placed.columns)

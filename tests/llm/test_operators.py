@@ -28,7 +28,7 @@ from sellerkpi.llm.neighbours import nearest_neighbours
 from sellerkpi.llm.packing import pack_documents, plan_packs
 from sellerkpi.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 from sellerkpi.llm.quality import quality_scores, text_features
-from sellerkpi.llm.sharding import shard_documents
+from sellerkpi.llm.sharding import shard_documents, write_shards
 from sellerkpi.llm.token_counts import count_tokens
 from sellerkpi.llm.tokens import WordTokenizer, tokenizer_text
 from sellerkpi.session import new_work_dir
@@ -144,8 +144,12 @@ def test_exact_duplicates_ignore_white_space_only(docs):
     assert set(_rows(exact_duplicates(docs))) == want
 
 
-def test_shards_are_level_and_slots_have_no_gaps(docs):
-    rows = shard_documents(docs, 7).collect()
+def test_shards_are_level_and_slots_have_no_gaps(spark, docs):
+    folder = new_work_dir(spark, "shards")
+    rows = write_shards(shard_documents(docs, 7), folder).collect()
+    assert collections.Counter((r["doc_id"], r["text"]) for r in rows) == \
+        collections.Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    assert spark.read.parquet(f"{folder}/shard=3").count() == sum(r["shard"] == 3 for r in rows)
     slots = collections.defaultdict(list)
     for r in rows:
         slots[r["shard"]].append(r["slot"])
@@ -194,7 +198,8 @@ def test_pipeline_tells_rows_apart_that_share_an_id(spark):
 
 def test_id_files_round_trip(spark, docs):
     folder = f"file://{new_work_dir(spark, 'id-files').removeprefix('file:')}"
-    write_id_files(docs, WORD, folder, 1, 3)
+    size = sum(len((r["text"] or "").encode()) for r in docs.collect())
+    assert write_id_files(docs, WORD, folder, 1, size // 3 + 1).count() == 3
     library, start = Tokenizer.from_file(WORD), 0
     got = {r["doc_id"]: r for r in read_id_files(spark, folder).collect()}
     for r in sorted(docs.collect(), key=lambda r: -1 if r["doc_id"] is None else r["doc_id"]):
@@ -317,8 +322,9 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     folder = f"file://{new_work_dir(spark, 'no-ids').removeprefix('file:')}"
-    write_id_files(none, WORD, folder, 1, 2)
-    for frame in (pack_documents(none, BYTE), exact_duplicates(none), shard_documents(none, 3), near_duplicates(none),
+    write_id_files(none, WORD, folder, 1)
+    for frame in (pack_documents(none, BYTE), exact_duplicates(none), shard_documents(none, 3),
+                  write_shards(shard_documents(none, 3), new_work_dir(spark, "shards")), near_duplicates(none),
                   count_tokens(none, BYTE, new_work_dir(spark, "no-counts")), encode_pieces(none, PIECE),
                   scan_licences(none), quality_scores(none, labels), read_id_files(spark, folder),
                   nearest_neighbours(vectors, F.lit(True))):
