@@ -75,19 +75,24 @@ def _output(spark: SparkSession, output_dir: str | None, database: str | None,
 
 
 def checked_sources(spark: SparkSession, sources: SourceSet | str,
-                    names=tuple(schemas.SOURCES)) -> SourceSet:
+                    names=tuple(schemas.SOURCES), staging_dir: str | None = None) -> SourceSet:
     """A SourceSet, after checking the schemas of ``names``.
 
     Reading with a declared schema silently yields NULLs for a missing column. So for Parquet files, given as a
     folder or as a SourceSet, the stored schemas are compared with the declared ones (footers only), and a
     mismatch stops the job before anything is written.
+
+    Live sources are then copied once, so that everything a run computes comes from the same rows. The copy goes to a
+    new folder under ``staging_dir``, or else under the shared folder. Given a ``staging_dir``, other sources are copied too.
     """
     src = as_source_set(spark, sources)
     names = [n for n in names if n in src.names()]
     found = parquet_schemas(spark, src.directory, names) if src.directory is not None \
         else {n: src.table(n).schema for n in names}
     require_declared_schemas(found, {n: schemas.SOURCES[n] for n in names})
-    return src
+    if staging_dir is not None:
+        return stage_sources(src, f"{staging_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}", names)
+    return stage_sources(src, new_work_dir(spark, "staged-sources"), names) if src.live else src
 
 
 def _token_rows(published: DataFrame, status: str, day) -> DataFrame:
@@ -141,15 +146,12 @@ def run_user_property_job(spark: SparkSession, sources: SourceSet | str, as_of=N
                           report_tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
     """Compute and publish the ``user_property`` row for ``as_of``.
 
-    With ``staging_dir`` every source is first copied once, to a new folder under it for this run (see
-    :func:`sellerkpi.sources.staging.stage_sources`), so all metrics read one
-    consistent copy even when the sources are live databases. Raises
+    With ``staging_dir``, and always for live databases, every source is first copied once (see
+    :func:`checked_sources`), so all metrics read one consistent copy. Raises
     :class:`EmptyCohortError` without writing when a rate is NULL. Returns the
     published row of the day.
     """
-    src = checked_sources(spark, sources)
-    if staging_dir is not None:
-        src = stage_sources(src, f"{staging_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
+    src = checked_sources(spark, sources, staging_dir=staging_dir)
     day_of = resolve_as_of(as_of)
     snapshot = user_property_snapshot(src, day_of, session_tz, report_tz).cache()
     try:

@@ -172,4 +172,4 @@ def jdbc_sources(spark: SparkSession, connections: Mapping[str, JdbcConnection],
         return load
 
     return SourceSet(spark, {name: loader(name) for name in schemas.SOURCES},
-                     description="jdbc")
+                     description="jdbc", live=True)

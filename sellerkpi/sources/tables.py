@@ -41,13 +41,15 @@ class SourceSet:
     """Named source DataFrames, created lazily and at most once each."""
 
     def __init__(self, spark: SparkSession, loaders: Mapping[str, Callable[[], DataFrame]],
-                 description: str = "", directory: str | None = None):
+                 description: str = "", directory: str | None = None, live: bool = False):
         self.spark = spark
         self._loaders = dict(loaders)
         self._frames: dict[str, DataFrame] = {}
         self.description = description
         #: Folder of the stored tables that are read with declared schemas; None for other sources.
         self.directory = directory
+        #: Whether the sources may change between two reads, as databases in use do. Jobs copy them first.
+        self.live = live
 
     @classmethod
     def parquet(cls, spark: SparkSession, directory: str) -> "SourceSet":

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerkpi import schemas
-from sellerkpi.plans.jobs import EmptyCohortError, run_token_snapshot_job, run_user_property_job
+from sellerkpi.plans.jobs import EmptyCohortError, checked_sources, run_token_snapshot_job, run_user_property_job
 from sellerkpi.session import new_work_dir, path_exists
 from sellerkpi.sources.quality import SchemaMismatch
 from sellerkpi.sources.staging import stage_sources, staged_row_counts
@@ -89,6 +89,19 @@ def test_each_run_stages_anew(spark):
     assert first["cogs_adoption"] > 0 and second["cogs_adoption"] == 0
 
 
+def test_live_sources_are_copied_once_before_a_run(spark, data_dir):
+    stored = SourceSet.parquet(spark, f"{data_dir}/sf0.001")
+    loaders = {name: (lambda n=name: stored.table(n)) for name in schemas.SOURCES}
+    names = ("auth_tokens", "accounts")
+    copied = checked_sources(spark, SourceSet(spark, loaders, live=True), names)
+    assert copied.names() == list(names)
+    for name in names:
+        assert all("/staged-sources-" in file for file in copied.table(name).inputFiles())
+        assert copied.table(name).exceptAll(stored.table(name)).isEmpty()
+        assert copied.table(name).count() == stored.table(name).count()
+    assert checked_sources(spark, stored, names) is stored
+
+
 def test_a_file_without_a_declared_column_stops_the_job(spark, data_dir):
     from sellerkpi.sources.quality import parquet_schemas
 

@@ -146,3 +146,4 @@ def test_databases_are_read_in_ranges_unless_told_otherwise(spark, monkeypatch):
         src.table(name)
     assert scans == {"shop.listings": ("token_id", 5, 100, 3), "accounts": ("client_id", 1, 9, 2)}
     assert len(asked) == 1 and "shop.listings" in asked[0]
+    assert src.live
