@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import math
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,21 @@ def fill_shards(counts: dict[int, int], shards: int) -> list[tuple[int, int, int
     return quotas
 
 
+def arc_tasks(quotas: list[tuple[int, int, int, int, int]], shards: int, tasks: int) -> list[tuple[int, int]]:
+    """(arc, task) for each arc: about ``tasks`` tasks, each with arcs whose rows start on the same shard."""
+    first = {arc: shard for arc, low, _, shard, _ in quotas if low == 0}
+    rows = Counter()
+    for arc, low, high, _, _ in quotas:
+        rows[arc] += high - low
+    whole, done, per, dealt = Counter(), Counter(), math.ceil(tasks / shards), []
+    for arc, shard in first.items():
+        whole[shard] += rows[arc]
+    for arc, shard in first.items():
+        dealt.append((arc, shard * per + done[shard] * per // whole[shard]))
+        done[shard] += rows[arc]
+    return dealt
+
+
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) a shard and a slot in it.
 
@@ -56,11 +73,16 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """
     arc = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
     counts = {r["arc"]: r["count"] for r in docs.groupBy(arc.alias("arc")).count().collect()}
-    quotas = docs.sparkSession.createDataFrame(fill_shards(counts, shards), QUOTAS)
+    spark, filled = docs.sparkSession, fill_shards(counts, shards)
+    quotas = spark.createDataFrame(filled, QUOTAS)
+    tasks = spark.createDataFrame(
+        arc_tasks(filled, shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), "arc int, _task int")
     rows = docs.select("doc_id", "text", arc.alias("arc"), F.xxhash64("doc_id").alias("_place"),
                        F.xxhash64("text").alias("_digest"))
-    order = Window.partitionBy("arc").orderBy("_place", "doc_id", "_digest")
-    ranked = rows.withColumn("_rank", F.row_number().over(order) - 1)
+    # Rows of one shard travel together, so the texts are shuffled once and a shard is written as few files.
+    dealt = rows.join(F.broadcast(tasks), "arc").repartition("_task")
+    order = Window.partitionBy("_task", "arc").orderBy("_place", "doc_id", "_digest")
+    ranked = dealt.withColumn("_rank", F.row_number().over(order) - 1)
     # At most one row per arc and one per shard filled, whatever the size of ``docs``.
     placed = ranked.join(F.broadcast(quotas), (F.col("arc") == F.col("_arc"))
                          & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
@@ -70,9 +92,8 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
     """Write the rows of ``shard_documents`` to ``folder``, a subfolder ``shard=N`` for each shard; returns them read back.
 
-    Rows are brought together by shard first, so that a shard is few files; Spark splits large shards over
-    tasks. An empty table gives an empty folder and no rows.
+    An empty table gives an empty folder and no rows.
     """
-    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(folder)
+    placed.write.partitionBy("shard").parquet(folder)
     stored = placed.sparkSession.read.schema(placed.schema).parquet(folder)
     return stored.select(*placed.columns)

@@ -149,6 +149,8 @@ def test_shards_are_level_and_slots_have_no_gaps(spark, docs):
     rows = write_shards(shard_documents(docs, 7), folder).collect()
     assert collections.Counter((r["doc_id"], r["text"]) for r in rows) == \
         collections.Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    plan = shard_documents(docs, 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the texts move once
     assert spark.read.parquet(f"{folder}/shard=3").count() == sum(r["shard"] == 3 for r in rows)
     slots = collections.defaultdict(list)
     for r in rows:
