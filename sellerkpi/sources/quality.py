@@ -49,27 +49,21 @@ def require_declared_schemas(found: Mapping[str, T.StructType],
         raise SchemaMismatch(f"sources do not match their declared schemas: {detail}")
 
 
-def _file_columns(spark: SparkSession, file: str) -> set[str]:
-    """Column names in a Parquet file's footer, read through Hadoop's file systems as Spark reads it."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-        path, spark.sparkContext._jsc.hadoopConfiguration())
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
-    try:
-        return {f.getName() for f in reader.getFileMetaData().getSchema().getFields()}
-    finally:
-        reader.close()
-
-
-def _partly_missing(table: DataFrame) -> set[str]:
-    """Columns that some file of a Parquet table lacks."""
-    files = table.inputFiles()
-    if len(files) < 2:
-        return set()
-    with ThreadPoolExecutor(max_workers=min(32, len(files))) as pool:
-        found = pool.map(lambda file: _file_columns(table.sparkSession, file), files)
-        return set(table.columns) - set.intersection(*found)
+def _columns_of_every_file(spark: SparkSession, path: str) -> set[str]:
+    """Column names that all files of the Parquet table at ``path`` hold.
+
+    One call reads all footers in parallel, through Hadoop's file systems as Spark reads them. Of each file only the schema's
+    text comes to Python; columns are then listed once per different schema.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(
+        conf, folder.getFileSystem(conf).getFileStatus(folder), True)
+    found = {}
+    for footer in footers:
+        schema = footer.getParquetMetadata().getFileMetaData().getSchema()
+        found.setdefault(schema.toString(), schema)
+    return set.intersection(*({f.getName() for f in schema.getFields()} for schema in found.values()))
 
 
 def parquet_schemas(spark: SparkSession, directory: str,
@@ -83,8 +77,12 @@ def parquet_schemas(spark: SparkSession, directory: str,
 
     def stored(name: str) -> T.StructType:
         # Footers are read on the executors; files that disagree on a type raise here.
-        merged = spark.read.option("mergeSchema", "true").parquet(f"{base}/{name}.parquet")
-        return T.StructType([f for f in merged.schema if f.name not in _partly_missing(merged)])
+        path = f"{base}/{name}.parquet"
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+        if len(merged.inputFiles()) < 2:
+            return merged.schema
+        everywhere = _columns_of_every_file(spark, path)
+        return T.StructType([f for f in merged.schema if f.name in everywhere])
 
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
         found = list(pool.map(stored, names))

@@ -113,6 +113,19 @@ def test_a_file_without_a_declared_column_stops_the_job(spark, data_dir):
     assert set(tokens.columns) - set(found.names) == {"region"}
 
 
+def test_the_schema_check_opens_each_table_once(spark, data_dir, monkeypatch):
+    """However many columns a table has, its files are opened once."""
+    from sellerkpi.sources.quality import parquet_schemas
+
+    work, listed = new_work_dir(spark, "footers"), []
+    tokens = spark.read.parquet(f"{data_dir}/sf0.001/auth_tokens.parquet")
+    tokens.repartition(3).write.parquet(f"{work}/auth_tokens.parquet")
+    kind = type(tokens)
+    monkeypatch.setattr(kind, "inputFiles", lambda self, f=kind.inputFiles: listed.append(1) or f(self))
+    found = parquet_schemas(spark, work, ("auth_tokens",))["auth_tokens"]
+    assert found.names == tokens.columns and len(listed) == 1
+
+
 @pytest.mark.parametrize("form", [str, SourceSet.parquet])
 def test_a_missing_column_stops_both_jobs(spark, data_dir, form):
     work = new_work_dir(spark, "missing-column")
