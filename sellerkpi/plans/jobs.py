@@ -80,16 +80,21 @@ def checked_sources(spark: SparkSession, sources: SourceSet | str,
 
     Reading with a declared schema silently yields NULLs for a missing column. So for Parquet files, given as a
     folder or as a SourceSet, the stored schemas are compared with the declared ones (footers only), and a
-    mismatch stops the job before anything is written.
+    mismatch stops the job before anything is written. A SourceSet keeps reading the files that it listed first, so several
+    jobs over one set check each of its tables once.
 
     Live sources are then copied once, so that everything a run computes comes from the same rows. The copy goes to a
     new folder under ``staging_dir``, or else under the shared folder. Given a ``staging_dir``, other sources are copied too.
     """
     src = as_source_set(spark, sources)
     names = [n for n in names if n in src.names()]
-    found = parquet_schemas(spark, src.directory, names) if src.directory is not None \
-        else {n: src.table(n).schema for n in names}
-    require_declared_schemas(found, {n: schemas.SOURCES[n] for n in names})
+    unchecked = [n for n in names if n not in src.checked]
+    # Listed before the check, so that no file comes in unchecked later.
+    tables = {n: src.table(n) for n in unchecked}
+    found = parquet_schemas(spark, src.directory, unchecked) if src.directory is not None \
+        else {n: table.schema for n, table in tables.items()}
+    require_declared_schemas(found, {n: schemas.SOURCES[n] for n in unchecked})
+    src.checked.update(unchecked)
     if staging_dir is not None:
         return stage_sources(src, f"{staging_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}", names)
     return stage_sources(src, new_work_dir(spark, "staged-sources"), names) if src.live else src

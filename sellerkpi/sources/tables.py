@@ -50,6 +50,8 @@ class SourceSet:
         self.directory = directory
         #: Whether the sources may change between two reads, as databases in use do. Jobs copy them first.
         self.live = live
+        #: Sources whose stored schemas were found to be as declared.
+        self.checked: set[str] = set()
 
     @classmethod
     def parquet(cls, spark: SparkSession, directory: str) -> "SourceSet":

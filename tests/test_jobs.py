@@ -126,6 +126,19 @@ def test_the_schema_check_opens_each_table_once(spark, data_dir, monkeypatch):
     assert found.names == tokens.columns and len(listed) == 1
 
 
+def test_jobs_over_one_source_set_check_each_table_once(spark, data_dir, monkeypatch):
+    from sellerkpi.plans import jobs
+
+    read, inspect = [], jobs.parquet_schemas
+    monkeypatch.setattr(jobs, "parquet_schemas", lambda s, d, names: read.extend(names) or inspect(s, d, names))
+    sources = SourceSet.parquet(spark, f"{data_dir}/sf0.001")
+    for names in (("auth_tokens",), ("auth_tokens", "accounts"), ("accounts",)):
+        assert checked_sources(spark, sources, names) is sources
+    assert read == ["auth_tokens", "accounts"]
+    checked_sources(spark, f"{data_dir}/sf0.001", ("accounts",))
+    assert read[2:] == ["accounts"]  # a new set is checked anew
+
+
 @pytest.mark.parametrize("form", [str, SourceSet.parquet])
 def test_a_missing_column_stops_both_jobs(spark, data_dir, form):
     work = new_work_dir(spark, "missing-column")
