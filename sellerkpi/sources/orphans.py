@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerkpi.session import new_work_dir
 from sellerkpi.sources.tables import SourceSet
 
 #: For each referring table, its key and the table in which the key must occur, under the same name.
@@ -28,11 +29,36 @@ REASON = "quarantine_reason"
 NULL_KEY, UNKNOWN_KEY = "null key", "unknown key"
 
 
-def lost_rows(table: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` that a join with ``parent`` on ``key`` loses, with the reason; repeats are kept."""
-    unknown = table.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
-    return table.where(F.col(key).isNull()).withColumn(REASON, F.lit(NULL_KEY)).unionByName(
-        unknown.withColumn(REASON, F.lit(UNKNOWN_KEY)))
+#: Up to so many unknown keys are sent to every task; with more, the table's rows are shuffled.
+SENT_KEYS = 2_000_000
+#: Tasks over which the rows of one key are spread when they are shuffled.
+SPREAD = 32
+
+
+def unknown_keys(table: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys of ``table`` that no row of ``parent`` has."""
+    used = table.where(F.col(key).isNotNull()).select(key).distinct()
+    return used.join(parent.select(key).distinct(), key, "left_anti")
+
+
+def lost_rows(table: DataFrame, parent: DataFrame, key: str, sent_keys: int = SENT_KEYS) -> DataFrame:
+    """The rows of ``table`` that a join with ``parent`` on ``key`` loses, with the reason; repeats are kept.
+
+    Only keys meet the parent table. The unknown ones are stored and, up to ``sent_keys`` of them, sent to every task, so the
+    rows stay where they are read. With more, the rows are shuffled, each key's over ``SPREAD`` tasks.
+    """
+    spark, folder = table.sparkSession, new_work_dir(table.sparkSession, "unknown-keys")
+    unknown_keys(table, parent, key).write.parquet(folder)
+    keys = spark.read.schema(table.select(key).schema).parquet(folder)
+    marked = keys.withColumn("_unknown", F.lit(True))
+    if keys.count() <= sent_keys:
+        found = table.join(F.broadcast(marked), key, "left")
+    else:
+        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
+        found = table.withColumn("_part", F.monotonically_increasing_id() % SPREAD).join(
+            marked.withColumn("_part", parts), [key, "_part"], "left")
+    return found.where(F.col(key).isNull() | F.col("_unknown")).select(
+        *table.columns, F.when(F.col(key).isNull(), NULL_KEY).otherwise(UNKNOWN_KEY).alias(REASON))
 
 
 def quarantine_orphans(sources: SourceSet, output_dir: str,

@@ -48,3 +48,26 @@ def test_hot_token_semi_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_rows_without_a_parent_are_found_without_shuffling_the_table(spark):
+    """Also when tables are too large for Spark to broadcast them by itself; shuffled rows give the same."""
+    from sellerkpi.sources.orphans import NULL_KEY, REASON, UNKNOWN_KEY, lost_rows
+
+    # Made-up rows: half of them have key 0, which has a parent; key 1 has none, and some have no key.
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 == 0, 1).when(F.col("id") % 5 == 0, None).otherwise(F.col("id"))
+    table = spark.range(3000).select(F.lit("x").alias("text"), key.cast("bigint").alias("token_id"))
+    parent = spark.range(3000).where("id != 1 and id != 7").union(spark.range(1)) \
+        .withColumnRenamed("id", "token_id")
+    want = sorted([(NULL_KEY, None)] * 200 + [(UNKNOWN_KEY, 1)] * 501 + [(UNKNOWN_KEY, 7)], key=str)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = lost_rows(table, parent, "token_id")
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        for found in (sent, lost_rows(table, parent, "token_id", sent_keys=0)):
+            assert found.columns == ["text", "token_id", REASON]
+            assert sorted(((r[REASON], r["token_id"]) for r in found.collect()), key=str) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
