@@ -9,6 +9,7 @@ no farther than the radius that the windows stand for; at worst the windows cove
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -36,25 +37,28 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     norms = np.linalg.norm(vectors, axis=1)
     directions = np.random.default_rng(7).standard_normal((vectors.shape[1], PROJECTIONS))
     placed = (vectors / norms[:, None]) @ directions
-    order = np.argsort(placed, axis=0, kind="stable")
-    arrays = np.take_along_axis(placed, order, axis=0)
-    for query_id, query in zip(query_ids, queries):
-        length = np.linalg.norm(query)
-        at = (query / length) @ directions
-        low = np.array([np.searchsorted(arrays[:, j], at[j]) for j in range(PROJECTIONS)])
-        high, counts = low.copy(), np.zeros(len(ids), np.int64)
+    # Each direction's values lie together, as windows are read along one direction.
+    order = np.asfortranarray(np.argsort(placed, axis=0, kind="stable"))
+    arrays = np.asfortranarray(np.take_along_axis(placed, order, axis=0))
+    lengths = np.linalg.norm(queries, axis=1)
+    at = (queries / lengths[:, None]) @ directions
+    place = lambda values, side: np.stack(
+        [np.searchsorted(arrays[:, j], values[:, j], side) for j in range(PROJECTIONS)], axis=1)
+    centres, windows = place(at, "left"), []
+    for i, (query_id, query, length) in enumerate(zip(query_ids, queries, lengths)):
+        low = high = centres[i]
+        counts = np.zeros(len(ids), np.int64)
         scores, radius = np.full(len(ids), np.nan), RADIUS
-        while True:
-            wide, new = radius * HALF_WIDTH, []
-            for j in range(PROJECTIONS):
-                a = np.searchsorted(arrays[:, j], at[j] - wide)
-                b = np.searchsorted(arrays[:, j], at[j] + wide, "right")
-                a, b = min(a, low[j]), max(b, high[j])
-                new += [order[a:low[j], j], order[high[j]:b, j]]
-                low[j], high[j] = a, b
+        for step in itertools.count():
+            if step == len(windows):  # the first query that gets so far places this step's windows for all
+                wide = radius * HALF_WIDTH
+                windows.append((place(at - wide, "left"), place(at + wide, "right")))
+            start, end = windows[step][0][i], windows[step][1][i]
+            new = [order[a:b, j] for side in ((start, low), (high, end)) for j, (a, b) in enumerate(zip(*side))]
+            low, high = start, end
             counts += np.bincount(np.concatenate(new), minlength=len(ids))
             fresh = np.flatnonzero((counts >= COLLISIONS * PROJECTIONS) & np.isnan(scores))
-            scores[fresh] = (vectors[fresh] * query).sum(axis=1) / (norms[fresh] * length)
+            scores[fresh] = np.einsum("ij,j->i", vectors[fresh], query) / (norms[fresh] * length)
             found = np.flatnonzero(~np.isnan(scores) & (ids != query_id))
             whole = (high - low == len(ids)).all()
             if whole or len(found) >= k and \

@@ -341,3 +341,21 @@ def test_parities_never_differ_in_more_bits_than_the_sets_in_elements():
         x, y, empty = parities(np.concatenate([common, other]), np.array([0, 900, 1_800 + extra, 1_800 + extra]))
         assert np.bitwise_count(x ^ y).sum() <= extra
         assert not empty.any()
+
+
+def test_vector_windows_are_placed_for_all_queries_at_once(monkeypatch):
+    """Searches in the sorted projections do not grow in number with the queries, and the nearest are right."""
+    import numpy as np
+
+    from sellerkpi.llm.neighbours import PROJECTIONS, search_block
+
+    calls, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args, **more: calls.append(1) or search(*args, **more))
+    vectors, ids = np.random.default_rng(5).standard_normal((400, 16)), np.arange(400)
+    found = list(search_block(ids, vectors, ids[:200], vectors[:200], 3))
+    assert len(calls) < 100 * PROJECTIONS
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    cosines = unit[:200] @ unit.T
+    cosines[ids[:200], ids[:200]] = -2
+    hits = [len({*nearest} & {*np.argsort(-row)[:3]}) for (_, nearest, _), row in zip(found, cosines, strict=True)]
+    assert sum(hits) >= 0.9 * 3 * 200
