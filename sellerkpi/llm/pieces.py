@@ -37,13 +37,23 @@ STRIDE = 1 << 10
 
 def sorted_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the suffixes of ``codes``, ordered by their first ``depth`` characters."""
-    rank, step = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
+    # Characters are numbered in their order, so that one number holds as many of them as fit.
+    seen = np.zeros(int(codes.max()) + 1, bool)
+    seen[codes] = True
+    number = np.cumsum(seen)[codes]
+    bits = int(number.max()).bit_length()
+    step = min(depth, 63 // bits)
+    key = np.zeros(len(codes), np.int64)
+    for i in range(step):
+        key <<= bits
+        key[:max(0, len(codes) - i)] |= number[i:]
     while step < depth:
+        rank = np.unique(key, return_inverse=True)[1].astype(np.int64)
         after = np.zeros_like(rank)
-        after[:-step or None] = rank[step:] + 1 if step < len(rank) else 0
-        rank = np.unique(rank * (len(codes) + 2) + after, return_inverse=True)[1]
+        after[:-step] = rank[step:] + 1
+        key = rank * (len(codes) + 2) + after
         step *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(key)
 
 
 def occurrences(codes: np.ndarray, suffixes: np.ndarray, pieces: np.ndarray,
